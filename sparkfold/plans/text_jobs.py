@@ -485,3 +485,42 @@ SELECT 'label' AS kind, label AS token, label_id AS id, n FROM label_index"""
 
 def vocab_counts_from(docs: DataFrame, min_count: int = 1) -> DataFrame:
     return vocab_from_counts(word_counts(docs), min_count)
+
+
+# --- one-pass sketches --------------------------------------------------------
+
+def approx_top_words(spark: SparkSession, tables_dir: str, k: int = 100, error: float = 0.001) -> DataFrame:
+    """The k most frequent tokens from a frequent-items sketch whose count error is at most error * N."""
+    import math
+
+    tracked = max(10000, math.ceil(8 / error))
+    tokens = tokenized(spark, tables_dir).select(F.explode("tokens").alias("token"))
+    top = tokens.agg(F.expr(f"approx_top_k(token, {int(k)}, {int(tracked)})").alias("top"))
+    return top.select(F.explode("top").alias("t")).select(
+        F.col("t.item").alias("token"), F.col("t.count").cast("bigint").alias("n_est")
+    )
+
+
+def approx_distinct_words(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Per label: exact document count and a HyperLogLog estimate of its distinct tokens."""
+    docs = tokenized(spark, tables_dir)
+    n_docs = docs.groupBy("label").agg(F.count(F.lit(1)).alias("n_docs"))
+    distinct = docs.select("label", F.explode("tokens").alias("token")).groupBy("label").agg(
+        F.approx_count_distinct("token", rsd).alias("distinct_est")
+    )
+    return n_docs.join(distinct, "label", "left").select(
+        "label", "n_docs", F.coalesce("distinct_est", F.lit(0)).cast("bigint").alias("distinct_est")
+    )
+
+
+def approx_length_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Per label: document count and approximate 50th, 90th and 99th percentiles of token counts."""
+    docs = tokenized(spark, tables_dir).select("label", F.size("tokens").alias("k"))
+    q = F.percentile_approx("k", [0.5, 0.9, 0.99], accuracy)
+    return docs.groupBy("label").agg(F.count(F.lit(1)).alias("n_docs"), q.alias("q")).select(
+        "label",
+        "n_docs",
+        F.col("q")[0].cast("int").alias("p50"),
+        F.col("q")[1].cast("int").alias("p90"),
+        F.col("q")[2].cast("int").alias("p99"),
+    )

@@ -2,11 +2,13 @@
 
 Jobs that cut lineage or store results need a folder every executor can
 reach.  The cluster names it in ``spark.checkpoint.dir``; these helpers read
-that setting and never invent a machine-local one.
+that setting.  Only a local-mode session, whose executors share one disk,
+falls back to a fresh temporary folder when the setting is absent.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,9 +24,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
+            )
+        # In local mode every executor thread shares this machine's disk.
+        configured = tempfile.mkdtemp(prefix="sparkfold-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
