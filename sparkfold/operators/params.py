@@ -88,9 +88,8 @@ def tensor_stats(
         ).alias("histogram"),
     )
     rounds = averaged.select(*g).distinct()
-    prev = rounds.withColumn(
-        "prev_round", F.lag(round_col).over(Window.partitionBy(*run_cols).orderBy(round_col))
-    )
+    order = Window.partitionBy(*run_cols).orderBy(round_col) if run_cols else Window.orderBy(round_col)
+    prev = rounds.withColumn("prev_round", F.lag(round_col).over(order))
     cur = elems.join(prev, g).filter(F.col("prev_round").isNotNull())
     old = elems.select(
         *run_cols,

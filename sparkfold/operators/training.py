@@ -275,6 +275,7 @@ def loss_history_frame(spark: SparkSession, result: TrainResult) -> DataFrame:
 # --- scoring ----------------------------------------------------------------------------------
 
 SCORE_BATCH = 1024
+SEQUENCE_BATCH = 64
 
 
 def score(
@@ -311,10 +312,15 @@ def score(
                 if net.classifier:
                     probs = [None] * len(part)
                     preds = [None] * len(part)
-                    if usable.any():
-                        p = net.predict(w, prepare_inputs(net, part[usable]))
-                        idx = np.flatnonzero(usable)
-                        for j, row in zip(idx, p):
+                    idx = np.flatnonzero(usable)
+                    if net.kind == "lstm":
+                        # Similar lengths share a batch, so little padding is computed.
+                        lengths = part[input_col].map(lambda v: 0 if v is None else len(v)).to_numpy()
+                        idx = idx[np.argsort(lengths[idx], kind="stable")]
+                    for lo in range(0, len(idx), SEQUENCE_BATCH if net.kind == "lstm" else len(idx) or 1):
+                        chunk = idx[lo : lo + (SEQUENCE_BATCH if net.kind == "lstm" else len(idx))]
+                        p = net.predict(w, prepare_inputs(net, part.iloc[chunk]))
+                        for j, row in zip(chunk, p):
                             probs[j] = row.tolist()
                             preds[j] = int(np.argmax(row))
                     out["probs"] = probs
