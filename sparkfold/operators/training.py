@@ -29,9 +29,12 @@ from pyspark.sql import functions as F
 
 from ..kernels.networks import Network
 from ..kernels.updaters import Updater
+from ..session import ship_package
 from .batching import assign_batches
 
 CHUNK_VALUES = 65536
+# Worker copies holding at most this many values in total are averaged on the driver.
+DRIVER_AVERAGE_VALUES = 4_000_000
 UPDATER_TENSOR = "_updater"
 LOSS_TENSOR = "_loss"
 
@@ -165,6 +168,25 @@ def _average_group(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
+def _average_on_driver(rows: list[dict]) -> list[dict]:
+    """The same weighted means as ``_average_group``, over collected worker copies in worker order."""
+    groups: dict = {}
+    out = []
+    for r in rows:
+        if r["tensor"] == LOSS_TENSOR:
+            out.append(r)
+        else:
+            groups.setdefault((r["tensor"], r["slot"], r["chunk"]), []).append(r)
+    for (tensor, slot, chunk), items in groups.items():
+        items.sort(key=lambda r: r["worker"])
+        n = np.array([r["n"] for r in items], dtype=np.float64)
+        vals = np.stack([np.asarray(r["values"], dtype=np.float64) for r in items])
+        value = vals.max(axis=0) if slot == "step" else (vals * n[:, None]).sum(axis=0) / n.sum()
+        out.append({"tensor": tensor, "slot": slot, "chunk": chunk, "worker": len(items), "step": -1,
+                    "n": int(n.sum()), "loss": None, "values": value})
+    return out
+
+
 def _arrow_rows(table) -> list[dict]:
     """Rows of an Arrow table as dicts, with ``values`` as NumPy arrays (no per-float objects)."""
     cols = {c: table.column(c).to_pylist() for c in table.column_names if c != "values"}
@@ -207,6 +229,7 @@ def fit_averaged(
     checkpoint_dir: str | None = None,
     keep_round_weights: bool = False,
     on_epoch: Callable[[int, ModelState], list] | None = None,
+    driver_average_values: int = DRIVER_AVERAGE_VALUES,
 ) -> TrainResult:
     """Train ``network`` on ``examples`` by averaging worker copies every ``averaging_frequency`` minibatches.
 
@@ -214,8 +237,13 @@ def fit_averaged(
     Passing ``state`` (a stored model) resumes training at ``start_epoch``.
     With ``checkpoint_dir`` the averaged weights of every round are written
     there.  ``on_epoch(epoch, state)`` may return metric rows kept per epoch.
+
+    Worker copies are averaged on the driver when all of them together hold at
+    most ``driver_average_values`` values (the bound is known before training);
+    larger models are averaged by Spark per (tensor, slot, chunk) group.
     """
     spark = examples.sparkSession
+    ship_package(spark)
     sc = spark.sparkContext
     if state is None:
         weights = network.init(zero=zero_init)
@@ -223,6 +251,7 @@ def fit_averaged(
     result = TrainResult(network, state.copy(), start_epoch)
     rate = updater.learning_rate
     previous_loss = None
+    model_values = network.n_params() * (1 + len(updater.slots))
     description = network.describe()
     for epoch in range(start_epoch, start_epoch + epochs):
         batched = assign_batches(examples, id_col, batch_size, workers, averaging_frequency, seed, epoch)
@@ -237,8 +266,11 @@ def fit_averaged(
             bc = sc.broadcast(result.state)
             task = _worker_task(bc, description, updater, rate)
             out = cached.filter(F.col("round") == rnd).mapInPandas(task, WORKER_OUTPUT)
-            averaged = out.groupBy("tensor", "slot", "chunk").applyInPandas(_average_group, WORKER_OUTPUT)
-            rows = _arrow_rows(averaged.toArrow())
+            if model_values * workers <= driver_average_values:
+                rows = _average_on_driver(_arrow_rows(out.toArrow()))
+            else:
+                averaged = out.groupBy("tensor", "slot", "chunk").applyInPandas(_average_group, WORKER_OUTPUT)
+                rows = _arrow_rows(averaged.toArrow())
             bc.unpersist()
             params = [r for r in rows if r["tensor"] != LOSS_TENSOR]
             if params:
@@ -292,6 +324,7 @@ def score(
     Rows without input (null features, or no token ids) get nulls.
     """
     spark = df.sparkSession
+    ship_package(spark)
     bc = spark.sparkContext.broadcast(weights)
     description = network.describe()
     input_col = "ids" if network.kind == "lstm" else "features"

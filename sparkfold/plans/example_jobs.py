@@ -185,14 +185,15 @@ DECODED_CTE = f"""{IDX_CTE}, img AS (
   SELECT source, h, unnest(range(0, complete_count)) AS position FROM classified WHERE kind = 'images'
 ), lab AS (
   SELECT source, h AS lh, complete_count AS lc FROM classified WHERE kind = 'labels'
+), one AS (
+  SELECT source, position, substr(h, 33 + 2 * position * 784, 1568) AS px FROM img
 ), decoded AS (
-  SELECT img.source, img.position::INTEGER AS position,
-         CASE WHEN img.position < lab.lc THEN ('0x' || substr(lab.lh, 17 + 2 * img.position, 2))::INTEGER END
+  SELECT one.source, one.position::INTEGER AS position,
+         CASE WHEN one.position < lab.lc THEN ('0x' || substr(lab.lh, 17 + 2 * one.position, 2))::INTEGER END
            AS label_id,
          list_transform(range(0, 784),
-           lambda j: (('0x' || substr(img.h, 33 + 2 * (img.position * 784 + j), 2))::INTEGER::FLOAT / 255::FLOAT))
-           AS features
-  FROM img LEFT JOIN lab ON lab.source = img.source
+           lambda j: (('0x' || substr(one.px, 1 + 2 * j, 2))::INTEGER::FLOAT / 255::FLOAT)) AS features
+  FROM one LEFT JOIN lab ON lab.source = one.source
 )"""
 
 READ_IDX_IMAGES_SQL = f"""WITH {DECODED_CTE}

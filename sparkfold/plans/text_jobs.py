@@ -36,8 +36,9 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tokenized(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = documents(spark, tables_dir)
-    return docs.withColumn("tokens", tokenize("text"))
+    """Documents with their token lists, tokenized once before the numbering checkpoint."""
+    lines = read_table(spark, tables_dir, "corpus_lines")
+    return read_labeled_text(lines, derive={"tokens": tokenize("text")})
 
 
 # --- SQL building blocks -------------------------------------------------
@@ -266,12 +267,12 @@ SELECT d.doc_id, d.label, l.label_id FROM documents d LEFT JOIN label_index l ON
 
 
 def pad_sequences(spark: SparkSession, tables_dir: str, length: int = SEQUENCE_LENGTH) -> DataFrame:
-    enc = _encoded(spark, tables_dir, max_tokens=length)
+    enc = _encoded(spark, tables_dir, max_tokens=length).withColumnRenamed("ids", "_sf_ids")
     return enc.select(
         "doc_id",
-        pad_right("ids", length).alias("ids"),
-        real_mask("ids", length).alias("feature_mask"),
-        F.least(F.size("ids"), F.lit(length)).cast("int").alias("n_tokens"),
+        pad_right("_sf_ids", length).alias("ids"),
+        real_mask("_sf_ids", length).alias("feature_mask"),
+        F.least(F.size("_sf_ids"), F.lit(length)).cast("int").alias("n_tokens"),
     )
 
 
@@ -325,13 +326,13 @@ def masked_sequences(
     vocab = build_vocab(docs, min_count=1)
     index = build_label_index(docs)
     save_vocab(vocab, index, out_dir or job_folder(spark, "masked_sequences"))
-    enc = encode_labels(encode_tokens(docs, vocab, max_tokens=length), index)
+    enc = encode_labels(encode_tokens(docs, vocab, id_col="_sf_ids", max_tokens=length), index)
     return enc.select(
         "doc_id",
         "label_id",
-        F.least(F.size("ids"), F.lit(length)).cast("int").alias("n_tokens"),
-        pad_right("ids", length).alias("ids"),
-        real_mask("ids", length).alias("feature_mask"),
+        F.least(F.size("_sf_ids"), F.lit(length)).cast("int").alias("n_tokens"),
+        pad_right("_sf_ids", length).alias("ids"),
+        real_mask("_sf_ids", length).alias("feature_mask"),
     )
 
 

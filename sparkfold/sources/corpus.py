@@ -1,9 +1,9 @@
 """Labelled text corpora: lines of ``label<TAB>text`` files.
 
 A corpus arrives as a line listing ``file, line_no, line`` (one row per line
-of a text file, possibly with repeated rows).  ``number_lines`` gives every
-distinct line a stable id: its rank by (file, line_no).  ``parse_documents``
-splits each line into label and text, and ``quarantine`` lists the lines that
+of a text file, possibly with repeated rows).  ``read_labeled_text`` gives
+every distinct line a stable id, its rank by (file, line_no), and splits
+well-formed lines into label and text; ``quarantine`` lists the lines that
 cannot be parsed, so a drop policy never loses lines silently.
 """
 
@@ -25,50 +25,47 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["file", "line_no"])
 
 
-def number_lines(lines: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Distinct lines with ``id_col``: the 0-based rank by file (binary order), then line_no."""
-    return with_row_index(distinct_lines(lines), ["file", "line_no"], id_col)
+def quarantine(lines: DataFrame) -> DataFrame:
+    """Distinct malformed lines with the first reason that applies."""
+    return (
+        distinct_lines(lines.select("file", "line_no", "line"))
+        .withColumn("reason", malformed_reason("line"))
+        .filter(F.col("reason").isNotNull())
+    )
 
 
-def parse_documents(numbered: DataFrame, on_malformed: str = "drop") -> DataFrame:
-    """Well-formed lines as ``doc_id, file, line_no, label, text`` (label and text kept exactly).
+def read_labeled_text(
+    lines: DataFrame, on_malformed: str = "drop", derive: dict | None = None
+) -> DataFrame:
+    """Documents of a line listing, numbered by (file, line_no) over all distinct lines.
 
-    ``on_malformed`` is ``"drop"`` (skip them; see ``quarantine``) or ``"error"``.
+    ``derive`` maps new column names to expressions over ``label`` and
+    ``text`` (for example the token list).  They are computed before the
+    numbering checkpoint, so later stages that reuse the documents read them
+    back instead of computing them again.
     """
     if on_malformed not in ("drop", "error"):
         raise ValueError("on_malformed must be 'drop' or 'error'")
-    reason = malformed_reason("line")
-    if on_malformed == "error":
-        bad = numbered.filter(reason.isNotNull()).select("file", "line_no").limit(1).collect()
-        if bad:
-            raise MalformedLinesError(
-                f"malformed line {bad[0]['line_no']} in {bad[0]['file']}"
-            )
-    extra = [c for c in numbered.columns if c not in ("doc_id", "file", "line_no", "line")]
-    return numbered.filter(reason.isNull()).select(
-        "doc_id",
+    parsed = distinct_lines(lines.select("file", "line_no", "line")).select(
         "file",
         "line_no",
+        malformed_reason("line").alias("_sf_reason"),
         line_label("line").alias("label"),
         line_text("line").alias("text"),
-        *extra,
     )
-
-
-def quarantine(lines: DataFrame) -> DataFrame:
-    """Distinct malformed lines with the first reason that applies."""
-    return (
-        distinct_lines(lines.select("file", "line_no", "line"))
-        .withColumn("reason", malformed_reason("line"))
-        .filter(F.col("reason").isNotNull())
+    for name, expr in (derive or {}).items():
+        parsed = parsed.withColumn(name, F.when(F.col("_sf_reason").isNull(), expr))
+    numbered = with_row_index(parsed, ["file", "line_no"], "doc_id")
+    if on_malformed == "error":
+        bad = numbered.filter(F.col("_sf_reason").isNotNull()).select("file", "line_no").limit(1).collect()
+        if bad:
+            raise MalformedLinesError(f"malformed line {bad[0]['line_no']} in {bad[0]['file']}")
+    extra = list(derive or {})
+    return numbered.filter(F.col("_sf_reason").isNull()).select(
+        "doc_id", "file", "line_no", "label", "text", *extra
     )
 
 
-def read_labeled_text(lines: DataFrame, on_malformed: str = "drop") -> DataFrame:
-    """Documents of a line listing, numbered by (file, line_no) over all distinct lines."""
-    return parse_documents(number_lines(lines.select("file", "line_no", "line")), on_malformed)
-
-
 def lines_from_folder(spark: SparkSession, path: str) -> DataFrame:
     """List the lines of every text file under ``path`` as ``file, line_no, line, file_time``.
 

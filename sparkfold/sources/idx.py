@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import ship_package
+
 IMAGE_SUFFIX = "-images.idx3-ubyte"
 LABEL_SUFFIX = "-labels.idx1-ubyte"
 IMAGE_MAGIC = 2051
@@ -137,6 +139,7 @@ def decode_images(files: DataFrame, require_label: bool = True) -> DataFrame:
     With ``require_label`` images whose label is missing are dropped, else
     their ``label_id`` is null.
     """
+    ship_package(files.sparkSession)
     c = classify_files(files.select("path", "content"))
     images = c.filter(F.col("kind") == "images").select("source", "content", "complete_count")
     labels = c.filter(F.col("kind") == "labels").select(

@@ -21,6 +21,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from ..functions.arrays import argmax_lowest, is_finite
 from ..functions.text import line_label, line_text, malformed_reason
 from ..operators.metrics import is_nonfinite
+from ..session import ship_package
 from ..sources.idx import IMAGE_HEADER, LABEL_HEADER, classify_files
 from .sinks import KeyedTable, read_batches, write_batch
 
@@ -140,6 +141,7 @@ def start_decode_idx(spark, source, out_dir, checkpoint_dir, available_now=True)
 
     Unpaired files wait in state; a file seen again under the same path is ignored.
     """
+    ship_package(spark)
     files = file_stream(spark, source, IDX_FILES_SCHEMA)
     classified = classify_files(files.select("path", "content")).filter(F.col("kind") != "other").select(
         "source", "path", "kind", "content", "complete_count"

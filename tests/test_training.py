@@ -96,3 +96,19 @@ def test_scoring_fixed_dense_network_gives_xor(spark):
                                "id long, features array<double>")
     out = {r.id: r.output for r in score(df, net, weights, ["id"]).collect()}
     assert out == {0: 0.0, 1: 1.0, 2: 1.0, 3: 0.0, 4: None}
+
+
+def test_driver_and_distributed_averaging_agree(spark):
+    rng = np.random.default_rng(8)
+    rows = [(k, rng.normal(size=3).tolist(), [float(rng.normal())]) for k in range(60)]
+    df = spark.createDataFrame(rows, "id long, features array<double>, target array<double>")
+    net = Network("dense", (3,), [Layer("dense", 4, activation="relu"), Layer("output", 1, activation="identity")],
+                  "mse", seed=2)
+    settings = dict(id_col="id", epochs=2, batch_size=4, workers=3, averaging_frequency=2)
+    local = fit_averaged(df, net, Updater("adam", 0.01), **settings)
+    spread = fit_averaged(df, net, Updater("adam", 0.01), driver_average_values=0, **settings)
+    assert local.state.step == spread.state.step
+    for k in local.state.weights:
+        np.testing.assert_array_equal(local.state.weights[k], spread.state.weights[k])
+        np.testing.assert_array_equal(local.state.slots["m"][k], spread.state.slots["m"][k])
+    assert sorted(local.loss_rows) == sorted(spread.loss_rows)
