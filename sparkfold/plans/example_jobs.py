@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from ..operators.batching import assign_batches, train_test_split
 from ..operators.examples import class_balance, make_image_examples, make_vector_examples
 from ..session import job_folder
+from ..sources.examples import read_examples
+from ..sources.examples import write_examples as store_examples
 from ..sources.idx import decode_images, split_of, validate_files
 from ..sources.tables import read_table, read_versioned, write_versioned
 
@@ -111,8 +113,8 @@ def write_examples(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """Store every distinct example partitioned by split and read the stored table back."""
     examples = read_table(spark, tables_dir, "image_examples").dropDuplicates(["example_id"])
     target = f"{out_dir or job_folder(spark, 'examples')}/examples"
-    write_versioned(examples.select("example_id", "features", "label_id", "split"), target, ["split"])
-    return read_versioned(spark, target).select("example_id", "features", "label_id", "split")
+    store_examples(examples.select("example_id", "features", "label_id", "split"), target)
+    return read_examples(spark, target).select("example_id", "features", "label_id", "split")
 
 
 WRITE_EXAMPLES_SQL = """SELECT example_id, any_value(features) AS features, any_value(label_id) AS label_id,
@@ -120,12 +122,6 @@ WRITE_EXAMPLES_SQL = """SELECT example_id, any_value(features) AS features, any_
 FROM image_examples GROUP BY example_id"""
 
 
-def read_examples(spark: SparkSession, path: str, split: str | None = None) -> DataFrame:
-    """Scan stored examples; a ``split`` filter prunes to that partition folder."""
-    df = read_versioned(spark, path)
-    return df if split is None else df.filter(F.col("split") == split)
-
-
 def read_examples_split(spark: SparkSession, tables_dir: str, split: str = "test") -> DataFrame:
     folder = job_folder(spark, "examples")
     write_examples(spark, tables_dir, folder)

@@ -9,7 +9,7 @@ cannot be parsed, so a drop policy never loses lines silently.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import line_label, line_text, malformed_reason
@@ -69,16 +69,37 @@ def read_labeled_text(
 def lines_from_folder(spark: SparkSession, path: str) -> DataFrame:
     """List the lines of every text file under ``path`` as ``file, line_no, line, file_time``.
 
-    Each file is read whole so that line numbers follow the file's order.
+    Files are read in splittable blocks; only ``\\n`` ends a line, so carriage
+    returns stay in the text.  A line's number is its position in its block
+    plus the lines of the file's earlier blocks (one small row per block), so a
+    large file is never read as one row or counted in one task.
     """
-    raw = spark.read.option("wholetext", "true").text(path).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_modification_time").alias("file_time"),
-        "value",
+    raw = (
+        spark.read.option("lineSep", "\n")
+        .text(path)
+        .select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("_sf_block"),
+            F.col("_metadata.file_modification_time").alias("file_time"),
+            F.col("value").alias("line"),
+            F.monotonically_increasing_id().alias("_sf_pos"),
+        )
     )
-    body = F.regexp_replace("value", "\n$", "")
-    return raw.select(
+    blocks = raw.groupBy("file", "_sf_block").agg(
+        F.min("_sf_pos").alias("_sf_first"), F.count(F.lit(1)).alias("_sf_n")
+    )
+    earlier = F.sum("_sf_n").over(
+        Window.partitionBy("file").orderBy("_sf_block").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    starts = blocks.select("file", "_sf_block", "_sf_first", F.coalesce(earlier, F.lit(0)).alias("_sf_before"))
+    return raw.join(starts, ["file", "_sf_block"]).select(
         "file",
+        (F.col("_sf_before") + F.col("_sf_pos") - F.col("_sf_first") + 1).cast("bigint").alias("line_no"),
+        "line",
         "file_time",
-        F.posexplode(F.split(body, "\n")).alias("pos", "line"),
-    ).select("file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line", "file_time")
+    )
+
+
+def read_labeled_folder(spark: SparkSession, path: str, on_malformed: str = "error") -> DataFrame:
+    """Documents of a folder of ``label<TAB>text`` files (see ``read_labeled_text``)."""
+    return read_labeled_text(lines_from_folder(spark, path), on_malformed)

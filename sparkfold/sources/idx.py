@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ship_package
@@ -156,3 +156,17 @@ def split_of(source: Column) -> Column:
     """``train`` or ``test`` from the file name prefix; null otherwise."""
     name = F.substring_index(source, "/", -1)
     return F.when(name.startswith("train-"), "train").when(name.startswith("test-"), "test")
+
+
+def list_idx_files(spark: SparkSession, path: str) -> DataFrame:
+    """Raw files under ``path`` as ``path, modified_at, length, content`` (Spark's binary-file source)."""
+    return (
+        spark.read.format("binaryFile")
+        .load(path)
+        .select("path", F.col("modificationTime").alias("modified_at"), "length", "content")
+    )
+
+
+def read_idx_folder(spark: SparkSession, path: str, require_label: bool = True) -> DataFrame:
+    """Decode every image/label file pair under ``path`` into labelled example rows."""
+    return decode_images(list_idx_files(spark, path), require_label)
