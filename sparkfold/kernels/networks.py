@@ -229,19 +229,24 @@ class Network:
 
     # --- LSTM ----------------------------------------------------------------------
     def _lstm_forward(self, params, ids, mask):
-        """ids, mask: [B, T].  Returns output logits and the per-step cache."""
+        """ids, mask: [B, T].  Returns output logits, the per-step cache and the last state.
+
+        The input projections of all steps are one matrix product; only the
+        recurrent product runs step by step.
+        """
         emb, w, rw, b = params["0_W"], params["1_W"], params["1_RW"], params["1_b"]
         hsize = self.layers[1].n_out
         act = self.layers[1].activation or "softsign"
         r, p_i, p_f, p_o = rw[:, : 4 * hsize], rw[:, 4 * hsize], rw[:, 4 * hsize + 1], rw[:, 4 * hsize + 2]
         bsz, steps = ids.shape
+        xs = emb[ids]
+        xw = (xs.reshape(bsz * steps, -1) @ w).reshape(bsz, steps, 4 * hsize) + b
         h = np.zeros((bsz, hsize))
         c = np.zeros((bsz, hsize))
         cache = []
         for t in range(steps):
             m = mask[:, t : t + 1]
-            x = emb[ids[:, t]]
-            z = x @ w + h @ r + b
+            z = xw[:, t] + h @ r
             zi, zf, zo, zg = (z[:, k * hsize : (k + 1) * hsize] for k in range(4))
             i = L.sigmoid(zi + p_i * c)
             f = L.sigmoid(zf + p_f * c)
@@ -250,15 +255,15 @@ class Network:
             o = L.sigmoid(zo + p_o * c_new)
             sc = L.activate(act, c_new)
             h_new = o * sc
-            cache.append((x, h, c, zg, i, f, g, o, c_new, sc, m))
+            cache.append((h, c, zg, i, f, g, o, c_new, sc, m))
             h = m * h_new + (1.0 - m) * h
             c = m * c_new + (1.0 - m) * c
         z = h @ params["2_W"] + params["2_b"]
-        return z, cache, h
+        return z, (xs, cache), h
 
     def _lstm_loss_grad(self, params, inputs, targets):
         ids, mask = inputs
-        z, cache, h_last = self._lstm_forward(params, ids, mask)
+        z, (xs, cache), h_last = self._lstm_forward(params, ids, mask)
         loss, dz = self._output_loss(z, targets)
         hsize = self.layers[1].n_out
         act = self.layers[1].activation or "softsign"
@@ -268,12 +273,14 @@ class Network:
         w, rw = params["1_W"], params["1_RW"]
         r = rw[:, : 4 * hsize]
         p_i, p_f, p_o = rw[:, 4 * hsize], rw[:, 4 * hsize + 1], rw[:, 4 * hsize + 2]
+        bsz, steps = ids.shape
         dh = dz @ params["2_W"].T
         dc = np.zeros_like(dh)
-        d_r = np.zeros_like(r)
         d_p = np.zeros((3, hsize))
-        for t in range(len(cache) - 1, -1, -1):
-            x, h_prev, c_prev, zg, i, f, g, o, c, sc, m = cache[t]
+        dz_all = np.zeros((bsz, steps, 4 * hsize))
+        h_prev_all = np.zeros((bsz, steps, hsize))
+        for t in range(steps - 1, -1, -1):
+            h_prev, c_prev, zg, i, f, g, o, c, sc, m = cache[t]
             do = dh * sc
             dct = dc + dh * o * L.activate_grad(act, c, sc)
             da_o = do * o * (1.0 - o)
@@ -289,13 +296,15 @@ class Network:
             d_p[0] += (da_i * c_prev * m).sum(axis=0)
             d_p[1] += (da_f * c_prev * m).sum(axis=0)
             d_p[2] += (da_o * c * m).sum(axis=0)
-            grads["1_W"] += x.T @ dzs
-            d_r += h_prev.T @ dzs
-            grads["1_b"] += dzs.sum(axis=0)
-            np.add.at(grads["0_W"], ids[:, t], dzs @ w.T)
-            dh_prev = dzs @ r.T
-            dh = m * dh_prev + (1.0 - m) * dh
+            dz_all[:, t] = dzs
+            h_prev_all[:, t] = h_prev
+            dh = m * (dzs @ r.T) + (1.0 - m) * dh
             dc = m * dc_prev + (1.0 - m) * dc
+        flat_dz = dz_all.reshape(bsz * steps, 4 * hsize)
+        grads["1_W"] = xs.reshape(bsz * steps, -1).T @ flat_dz
+        grads["1_b"] = flat_dz.sum(axis=0)
+        d_r = h_prev_all.reshape(bsz * steps, hsize).T @ flat_dz
+        np.add.at(grads["0_W"], ids.reshape(-1), flat_dz @ w.T)
         grads["1_RW"] = np.concatenate([d_r, d_p.T], axis=1)
         return self._regularise(params, loss, grads)
 

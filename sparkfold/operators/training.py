@@ -9,8 +9,9 @@ One epoch:
    reshuffle of the input.
 3. Each round is one Spark job: the current weights and optimizer state are
    broadcast, every worker's task runs its minibatches of that round in order
-   (``mapInPandas``), and the resulting parameter chunks are averaged per
+   (``mapInArrow``), and the resulting parameter chunks are averaged per
    (tensor, slot, chunk) group, weighted by the examples each worker saw.
+   Parameters move as Arrow list arrays built straight from NumPy buffers.
    Only the averaged copy returns to the driver.
 
 The driver holds the model and small per-minibatch loss rows, never examples.
@@ -18,11 +19,14 @@ The driver holds the model and small per-minibatch loss rows, never examples.
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +36,8 @@ from ..kernels.updaters import Updater
 from ..session import ship_package
 from .batching import assign_batches
 
+LOG = logging.getLogger(__name__)
+
 CHUNK_VALUES = 65536
 # Worker copies holding at most this many values in total are averaged on the driver.
 DRIVER_AVERAGE_VALUES = 4_000_000
@@ -123,9 +129,30 @@ def prepare_targets(net: Network, pdf: pd.DataFrame):
     return np.stack([np.asarray(t, dtype=np.float64) for t in pdf["target"]])
 
 
+def _chunk_batch(tensors, slots, chunks, workers, steps, ns, losses, pieces) -> pa.RecordBatch:
+    """Worker output as one Arrow batch; ``values`` is built from NumPy buffers without per-float objects."""
+    lengths = np.array([len(p) for p in pieces], dtype=np.int64)
+    offsets = np.zeros(len(pieces) + 1, dtype=np.int32)
+    np.cumsum(lengths, out=offsets[1:])
+    flat = np.concatenate(pieces) if pieces else np.zeros(0)
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(tensors, pa.string()),
+            pa.array(slots, pa.string()),
+            pa.array(chunks, pa.int32()),
+            pa.array(workers, pa.int32()),
+            pa.array(steps, pa.int32()),
+            pa.array(ns, pa.int64()),
+            pa.array(losses, pa.float64()),
+            pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat, pa.float64())),
+        ],
+        names=["tensor", "slot", "chunk", "worker", "step", "n", "loss", "values"],
+    )
+
+
 def _worker_task(bc, description: dict, updater: Updater, rate: float):
     def run(batches):
-        frames = [b for b in batches if len(b)]
+        frames = [b.to_pandas() for b in batches if b.num_rows]
         if not frames:
             return
         net = Network.from_description(description)
@@ -134,38 +161,36 @@ def _worker_task(bc, description: dict, updater: Updater, rate: float):
         for worker, rows in pdf.groupby("worker", sort=True):
             rows = rows.sort_values("rank")
             state = start.copy()
-            losses = []
+            cols = ([], [], [], [], [], [], [], [])
             for step, batch in rows.groupby("step", sort=True):
                 loss, grads = net.loss_grad(state.weights, prepare_inputs(net, batch), prepare_targets(net, batch))
                 state.step = updater.apply(state.weights, grads, state.slots, state.step, rate)
-                losses.append((LOSS_TENSOR, "loss", 0, int(worker), int(step), len(batch), float(loss), []))
-            params = [
-                (t, s, c, int(worker), -1, len(rows), None, v)
-                for t, s, c, _, v in state.chunk_rows(as_list=False)
-            ]
-            yield pd.DataFrame(
-                losses + params, columns=["tensor", "slot", "chunk", "worker", "step", "n", "loss", "values"]
-            )
+                for col, v in zip(cols, (LOSS_TENSOR, "loss", 0, int(worker), int(step), len(batch),
+                                         float(loss), np.zeros(0))):
+                    col.append(v)
+            for t, sl, c, _, v in state.chunk_rows(as_list=False):
+                for col, x in zip(cols, (t, sl, c, int(worker), -1, len(rows), None, v)):
+                    col.append(x)
+            yield _chunk_batch(*cols)
 
     return run
 
 
-def _average_group(pdf: pd.DataFrame) -> pd.DataFrame:
+def _average_group(table: pa.Table) -> pa.Table:
     """Weighted mean of one (tensor, slot, chunk) over workers (maximum for the step counter)."""
-    if pdf["tensor"].iloc[0] == LOSS_TENSOR:
-        return pdf
-    pdf = pdf.sort_values("worker")
-    n = pdf["n"].to_numpy(dtype=np.float64)
-    vals = np.stack([np.asarray(v, dtype=np.float64) for v in pdf["values"]])
-    if pdf["slot"].iloc[0] == "step":
-        out = vals.max(axis=0)
-    else:
-        out = (vals * n[:, None]).sum(axis=0) / n.sum()
-    first = pdf.iloc[0]
-    return pd.DataFrame(
-        [(first["tensor"], first["slot"], int(first["chunk"]), len(pdf), -1, int(n.sum()), None, out)],
-        columns=pdf.columns,
-    )
+    first = table.slice(0, 1).to_pylist()[0]
+    if first["tensor"] == LOSS_TENSOR:
+        return table
+    order = np.argsort(table.column("worker").to_numpy(), kind="stable")
+    n = table.column("n").to_numpy().astype(np.float64)[order]
+    lists = table.column("values").combine_chunks()
+    flat = lists.values.to_numpy(zero_copy_only=False)
+    offsets = lists.offsets.to_numpy()
+    vals = np.stack([flat[offsets[i] : offsets[i + 1]] for i in order])
+    out = vals.max(axis=0) if first["slot"] == "step" else (vals * n[:, None]).sum(axis=0) / n.sum()
+    batch = _chunk_batch([first["tensor"]], [first["slot"]], [first["chunk"]], [len(n)], [-1],
+                         [int(n.sum())], [None], [out])
+    return pa.Table.from_batches([batch])
 
 
 def _average_on_driver(rows: list[dict]) -> list[dict]:
@@ -263,13 +288,14 @@ def fit_averaged(
         last_round = cached.agg(F.max("round")).collect()[0][0]
         epoch_loss, epoch_n = 0.0, 0
         for rnd in range(0 if last_round is None else last_round + 1):
+            started = time.time()
             bc = sc.broadcast(result.state)
             task = _worker_task(bc, description, updater, rate)
-            out = cached.filter(F.col("round") == rnd).mapInPandas(task, WORKER_OUTPUT)
+            out = cached.filter(F.col("round") == rnd).mapInArrow(task, WORKER_OUTPUT)
             if model_values * workers <= driver_average_values:
                 rows = _average_on_driver(_arrow_rows(out.toArrow()))
             else:
-                averaged = out.groupBy("tensor", "slot", "chunk").applyInPandas(_average_group, WORKER_OUTPUT)
+                averaged = out.groupBy("tensor", "slot", "chunk").applyInArrow(_average_group, WORKER_OUTPUT)
                 rows = _arrow_rows(averaged.toArrow())
             bc.unpersist()
             params = [r for r in rows if r["tensor"] != LOSS_TENSOR]
@@ -281,6 +307,7 @@ def fit_averaged(
                     if r["loss"] is not None and np.isfinite(r["loss"]):
                         epoch_loss += r["loss"] * r["n"]
                         epoch_n += r["n"]
+            LOG.info("epoch %d round %d: %.2fs", epoch, rnd, time.time() - started)
             if keep_round_weights:
                 result.round_weights.append((epoch, rnd, {k: v.copy() for k, v in result.state.weights.items()}))
             if checkpoint_dir:
