@@ -525,3 +525,46 @@ def approx_length_quantiles(spark: SparkSession, tables_dir: str, accuracy: int
         F.col("q")[1].cast("int").alias("p90"),
         F.col("q")[2].cast("int").alias("p99"),
     )
+
+
+# --- corpus hygiene --------------------------------------------------------------
+
+def label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels grouped by their case- and blank-folded form, with document counts and shares.
+
+    Shows spellings such as ``pos``, `` pos`` and ``Pos`` side by side before a
+    label index treats them as distinct classes.
+    """
+    docs = documents(spark, tables_dir)
+    counts = docs.groupBy("label").agg(F.count(F.lit(1)).alias("n_docs"))
+    folded = counts.withColumn("canonical", F.lower(F.trim(F.col("label"))))
+    total = F.sum("n_docs").over(Window.partitionBy("canonical"))
+    return folded.select(
+        "canonical", "label", "n_docs", (F.col("n_docs") / total).alias("share_of_canonical")
+    )
+
+
+LABEL_VARIANTS_SQL = f"""WITH {DOCUMENTS_CTE}, c AS (
+  SELECT label, count(*)::BIGINT AS n_docs FROM documents GROUP BY label
+)
+SELECT lower(trim(label)) AS canonical, label, n_docs,
+       n_docs / sum(n_docs) OVER (PARTITION BY lower(trim(label))) AS share_of_canonical
+FROM c"""
+
+
+def conflicting_text_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Texts that occur on several lines with more than one distinct label."""
+    docs = documents(spark, tables_dir)
+    grouped = docs.groupBy("text").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.array_sort(F.collect_set("label")).alias("labels"),
+    )
+    return grouped.filter(F.size("labels") > 1).select(
+        "text", "n_lines", F.size("labels").cast("bigint").alias("n_labels"), "labels"
+    )
+
+
+CONFLICTING_TEXT_LABELS_SQL = f"""WITH {DOCUMENTS_CTE}
+SELECT text, count(*)::BIGINT AS n_lines, count(DISTINCT label)::BIGINT AS n_labels,
+       list_sort(list(DISTINCT label)) AS labels
+FROM documents GROUP BY text HAVING count(DISTINCT label) > 1"""

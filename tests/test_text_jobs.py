@@ -31,6 +31,8 @@ CASES = [
     (tj.sequence_length_profile, tj.SEQUENCE_LENGTH_PROFILE_SQL),
     (tj.vocab_coverage, tj.VOCAB_COVERAGE_SQL),
     (tj.save_vocab_roundtrip, tj.SAVE_VOCAB_ROUNDTRIP_SQL),
+    (tj.label_variants, tj.LABEL_VARIANTS_SQL),
+    (tj.conflicting_text_labels, tj.CONFLICTING_TEXT_LABELS_SQL),
 ]
 
 
