@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from ..kernels.networks import Layer, Network
 from ..kernels.updaters import Updater
+from ..sources.models import load_description, load_params, save_params
 from .metrics import accuracy
-from .training import LOSS_HISTORY_SCHEMA, ModelState, fit_averaged, score
+from .training import LOSS_HISTORY_SCHEMA, ModelState, fit_averaged, params_frame, score
 
 EPOCH_SCHEMA = "epoch int, split string, n bigint, metric string, value double"
 
@@ -42,6 +43,17 @@ class NetworkModel(Model):
         """One row per epoch and evaluated split with the metric measured after that epoch."""
         return spark.createDataFrame(self._epoch_rows, EPOCH_SCHEMA)
 
+    def save_to(self, spark: SparkSession, folder: str) -> str:
+        """Store weights, optimizer state and description as a new version under ``folder``."""
+        description = {"network": self.network.describe()}
+        return save_params(params_frame(spark, self.state), folder, description)
+
+    @staticmethod
+    def load_from(spark: SparkSession, folder: str) -> "NetworkModel":
+        network = Network.from_description(load_description(spark, folder)["network"])
+        state = ModelState.from_chunks(load_params(spark, folder).collect(), network.shapes)
+        return NetworkModel(network, state)
+
 
 class _Averaged(Estimator):
     def __init__(self, *, id_col: str, epochs: int, batch_size: int, workers: int,

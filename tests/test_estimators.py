@@ -1,8 +1,10 @@
 """The estimator interface: fit, transform, loss history and per-epoch evaluation."""
 
+import tempfile
+
 import numpy as np
 
-from sparkfold.operators.estimators import ConvClassifier, DenseRegressor, LstmTextClassifier
+from sparkfold.operators.estimators import ConvClassifier, DenseRegressor, LstmTextClassifier, NetworkModel
 
 
 def test_dense_regressor_learns_and_reports(spark):
@@ -23,6 +25,11 @@ def test_dense_regressor_learns_and_reports(spark):
     hist = model.loss_history(spark)
     assert hist.count() == len(model._loss_rows) > 0
     assert model.epoch_metrics(spark).count() == 8
+    folder = tempfile.mkdtemp(prefix="estimator-")
+    model.save_to(spark, folder)
+    again = NetworkModel.load_from(spark, folder)
+    same = {r.id: r.output for r in again.transform(df).collect()}
+    assert all(same[r.id] == r.output for r in got)
 
 
 def test_conv_and_lstm_shapes(spark):
