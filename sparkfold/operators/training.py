@@ -150,7 +150,7 @@ def _chunk_batch(tensors, slots, chunks, workers, steps, ns, losses, pieces) ->
     )
 
 
-def _worker_task(bc, description: dict, updater: Updater, rate: float):
+def _worker_task(bc, description: dict, updater: Updater, rate: float, keep_state: bool = True):
     def run(batches):
         frames = [b.to_pandas() for b in batches if b.num_rows]
         if not frames:
@@ -161,6 +161,9 @@ def _worker_task(bc, description: dict, updater: Updater, rate: float):
         for worker, rows in pdf.groupby("worker", sort=True):
             rows = rows.sort_values("rank")
             state = start.copy()
+            if not keep_state:
+                state.slots = updater.init_state(state.weights)
+                state.step = 0
             cols = ([], [], [], [], [], [], [], [])
             for step, batch in rows.groupby("step", sort=True):
                 loss, grads = net.loss_grad(state.weights, prepare_inputs(net, batch), prepare_targets(net, batch))
@@ -168,6 +171,8 @@ def _worker_task(bc, description: dict, updater: Updater, rate: float):
                 for col, v in zip(cols, (LOSS_TENSOR, "loss", 0, int(worker), int(step), len(batch),
                                          float(loss), np.zeros(0))):
                     col.append(v)
+            if not keep_state:
+                state.slots, state.step = {}, 0
             for t, sl, c, _, v in state.chunk_rows(as_list=False):
                 for col, x in zip(cols, (t, sl, c, int(worker), -1, len(rows), None, v)):
                     col.append(x)
@@ -255,6 +260,7 @@ def fit_averaged(
     keep_round_weights: bool = False,
     on_epoch: Callable[[int, ModelState], list] | None = None,
     driver_average_values: int = DRIVER_AVERAGE_VALUES,
+    keep_optimizer_state: bool = True,
 ) -> TrainResult:
     """Train ``network`` on ``examples`` by averaging worker copies every ``averaging_frequency`` minibatches.
 
@@ -263,6 +269,10 @@ def fit_averaged(
     With ``checkpoint_dir`` the averaged weights of every round are written
     there.  ``on_epoch(epoch, state)`` may return metric rows kept per epoch.
 
+    With ``keep_optimizer_state`` the optimizer's moments and step counter are
+    averaged and carried between rounds like the weights; without it every
+    round starts the optimizer afresh on each worker.
+
     Worker copies are averaged on the driver when all of them together hold at
     most ``driver_average_values`` values (the bound is known before training);
     larger models are averaged by Spark per (tensor, slot, chunk) group.
@@ -276,7 +286,7 @@ def fit_averaged(
     result = TrainResult(network, state.copy(), start_epoch)
     rate = updater.learning_rate
     previous_loss = None
-    model_values = network.n_params() * (1 + len(updater.slots))
+    model_values = network.n_params() * (1 + (len(updater.slots) if keep_optimizer_state else 0))
     description = network.describe()
     for epoch in range(start_epoch, start_epoch + epochs):
         batched = assign_batches(examples, id_col, batch_size, workers, averaging_frequency, seed, epoch)
@@ -290,7 +300,7 @@ def fit_averaged(
         for rnd in range(0 if last_round is None else last_round + 1):
             started = time.time()
             bc = sc.broadcast(result.state)
-            task = _worker_task(bc, description, updater, rate)
+            task = _worker_task(bc, description, updater, rate, keep_optimizer_state)
             out = cached.filter(F.col("round") == rnd).mapInArrow(task, WORKER_OUTPUT)
             if model_values * workers <= driver_average_values:
                 rows = _average_on_driver(_arrow_rows(out.toArrow()))
@@ -301,6 +311,8 @@ def fit_averaged(
             params = [r for r in rows if r["tensor"] != LOSS_TENSOR]
             if params:
                 result.state = ModelState.from_chunks(params, network.shapes)
+                if not keep_optimizer_state:
+                    result.state.slots = updater.init_state(result.state.weights)
             for r in rows:
                 if r["tensor"] == LOSS_TENSOR:
                     result.loss_rows.append((epoch, rnd, r["worker"], r["step"], r["n"], r["loss"]))

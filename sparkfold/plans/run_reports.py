@@ -302,6 +302,32 @@ FROM pw LEFT JOIN training_runs r ON r.run_id = pw.run_id
 GROUP BY pw.run_id, epoch, round"""
 
 
+def worker_loss_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, epoch and round: how far apart the workers' mean losses are.
+
+    A worker's loss in a round is the n-weighted mean of its finite minibatch
+    losses; a wide spread points at one shard drifting before the averaged
+    loss shows it.
+    """
+    per_worker = score_log(spark, tables_dir).groupBy("run_id", "epoch", "round", "worker").agg(
+        weighted_finite_mean("loss", "n").alias("wl")
+    ).filter(F.col("wl").isNotNull())
+    return per_worker.groupBy("run_id", "epoch", "round").agg(
+        F.count(F.lit(1)).cast("int").alias("n_workers"),
+        F.min("wl").alias("min_loss"),
+        F.max("wl").alias("max_loss"),
+        F.stddev_pop("wl").alias("std_loss"),
+    )
+
+
+WORKER_LOSS_SPREAD_SQL = f"""WITH {LOG_CTE}, pw AS (
+  SELECT run_id, epoch, round, worker, {WMEAN} AS wl FROM logs GROUP BY ALL
+)
+SELECT run_id, epoch, round, count(*)::INTEGER AS n_workers, min(wl) AS min_loss, max(wl) AS max_loss,
+       stddev_pop(wl) AS std_loss
+FROM pw WHERE wl IS NOT NULL GROUP BY run_id, epoch, round"""
+
+
 def lr_decay_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learning rate per logged epoch under score-based decay (factor applied after a non-improving epoch)."""
     loss = _epoch_loss(score_log(spark, tables_dir)).withColumnRenamed("train_loss", "epoch_loss")

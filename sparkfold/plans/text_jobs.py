@@ -19,7 +19,6 @@ from ..operators.vocab import (
     build_vocab,
     encode_labels,
     encode_tokens,
-    vocab_from_counts,
     word_counts,
 )
 from ..session import job_folder
@@ -484,10 +483,6 @@ UNION ALL
 SELECT 'label' AS kind, label AS token, label_id AS id, n FROM label_index"""
 
 
-def vocab_counts_from(docs: DataFrame, min_count: int = 1) -> DataFrame:
-    return vocab_from_counts(word_counts(docs), min_count)
-
-
 # --- one-pass sketches --------------------------------------------------------
 
 def approx_top_words(spark: SparkSession, tables_dir: str, k: int = 100, error: float = 0.001) -> DataFrame:

@@ -20,6 +20,7 @@ CASES = [
     (rr.epoch_metrics, rr.EPOCH_METRICS_SQL),
     (rr.diverged_runs, rr.DIVERGED_RUNS_SQL),
     (rr.worker_round_balance, rr.WORKER_ROUND_BALANCE_SQL),
+    (rr.worker_loss_spread, rr.WORKER_LOSS_SPREAD_SQL),
     (rr.lr_decay_schedule, rr.LR_DECAY_SCHEDULE_SQL),
     (rr.run_summary, rr.RUN_SUMMARY_SQL),
     (rr.average_worker_params, rr.AVERAGE_WORKER_PARAMS_SQL),

@@ -112,3 +112,20 @@ def test_driver_and_distributed_averaging_agree(spark):
         np.testing.assert_array_equal(local.state.weights[k], spread.state.weights[k])
         np.testing.assert_array_equal(local.state.slots["m"][k], spread.state.slots["m"][k])
     assert sorted(local.loss_rows) == sorted(spread.loss_rows)
+
+
+def test_optimizer_state_can_restart_every_round(spark):
+    rng = np.random.default_rng(9)
+    rows = [(k, rng.normal(size=2).tolist(), [float(rng.normal())]) for k in range(30)]
+    df = spark.createDataFrame(rows, "id long, features array<double>, target array<double>")
+    net = Network("dense", (2,), [Layer("output", 1, activation="identity")], "mse", seed=4)
+    settings = dict(id_col="id", epochs=1, batch_size=3, workers=2, averaging_frequency=2)
+    sgd_keep = fit_averaged(df, net, Updater("sgd", 0.05), **settings)
+    sgd_reset = fit_averaged(df, net, Updater("sgd", 0.05), keep_optimizer_state=False, **settings)
+    for k in sgd_keep.state.weights:
+        np.testing.assert_array_equal(sgd_keep.state.weights[k], sgd_reset.state.weights[k])
+    adam_keep = fit_averaged(df, net, Updater("adam", 0.05), **settings)
+    adam_reset = fit_averaged(df, net, Updater("adam", 0.05), keep_optimizer_state=False, **settings)
+    assert adam_reset.state.step == 0 and not adam_reset.state.slots["m"]["0_W"].any()
+    assert adam_keep.state.step > 0
+    assert not np.array_equal(adam_keep.state.weights["0_W"], adam_reset.state.weights["0_W"])
