@@ -20,6 +20,20 @@ from ..session import checkpoint_dir, shuffle_partitions
 
 _LOCAL_BITS = 33
 _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
+# Target bytes per range partition when the partition count is derived from the plan's size estimate.
+RANGE_PARTITION_BYTES = 64 * 1024 * 1024
+
+
+def range_partitions(df: DataFrame, target_bytes: int = RANGE_PARTITION_BYTES) -> int:
+    """Partitions for range-partitioning ``df``: its estimated size over ``target_bytes``,
+    at least the cluster's default parallelism and at most ``spark.sql.shuffle.partitions``."""
+    limit = max(shuffle_partitions(df.sparkSession), 1)
+    floor = min(limit, max(df.sparkSession.sparkContext.defaultParallelism, 1))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return limit
+    return int(min(limit, max(floor, -(-size // target_bytes))))
 
 
 def _names(cols) -> list[str]:
@@ -36,14 +50,16 @@ def with_row_index(
     """Add a 0-based gapless ``index_col`` following ``order_by`` (which must be unique).
 
     With ``partition_by`` the numbering restarts at 0 in every group.  The
-    result is checkpointed to the session's shared checkpoint folder.
+    result is checkpointed to the session's shared checkpoint folder.  The
+    number of range partitions follows the estimated input size (see
+    ``range_partitions``) unless ``num_partitions`` is given.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
     order = _names(order_by)
     groups = _names(partition_by)
     keys = [*groups, *order]
-    n = num_partitions or max(shuffle_partitions(spark), 1)
+    n = num_partitions or range_partitions(df)
     tagged = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
