@@ -24,15 +24,20 @@ _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
 RANGE_PARTITION_BYTES = 64 * 1024 * 1024
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (an upper-bound style estimate; huge when unknown)."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return 1 << 62
+
+
 def range_partitions(df: DataFrame, target_bytes: int = RANGE_PARTITION_BYTES) -> int:
     """Partitions for range-partitioning ``df``: its estimated size over ``target_bytes``,
     at least the cluster's default parallelism and at most ``spark.sql.shuffle.partitions``."""
     limit = max(shuffle_partitions(df.sparkSession), 1)
     floor = min(limit, max(df.sparkSession.sparkContext.defaultParallelism, 1))
-    try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return limit
+    size = estimated_bytes(df)
     return int(min(limit, max(floor, -(-size // target_bytes))))
 
 

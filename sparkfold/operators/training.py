@@ -33,12 +33,16 @@ from pyspark.sql import functions as F
 
 from ..kernels.networks import Network
 from ..kernels.updaters import Updater
-from ..session import ship_package
+from ..session import job_folder, ship_package
+from .indexing import estimated_bytes
 from .batching import assign_batches
 
 LOG = logging.getLogger(__name__)
 
 CHUNK_VALUES = 65536
+# Inputs estimated above this size are staged as Parquet bucketed by round instead of cached.
+STAGE_ABOVE_BYTES = 8 * 1024**3
+ROUNDS_PER_BUCKET = 16
 # Worker copies holding at most this many values in total are averaged on the driver.
 DRIVER_AVERAGE_VALUES = 4_000_000
 UPDATER_TENSOR = "_updater"
@@ -261,6 +265,7 @@ def fit_averaged(
     on_epoch: Callable[[int, ModelState], list] | None = None,
     driver_average_values: int = DRIVER_AVERAGE_VALUES,
     keep_optimizer_state: bool = True,
+    staging: str = "auto",
 ) -> TrainResult:
     """Train ``network`` on ``examples`` by averaging worker copies every ``averaging_frequency`` minibatches.
 
@@ -273,6 +278,12 @@ def fit_averaged(
     averaged and carried between rounds like the weights; without it every
     round starts the optimizer afresh on each worker.
 
+    ``staging`` decides how an epoch's examples are kept between rounds:
+    ``"cache"`` partitions them by worker once and persists them; ``"parquet"``
+    writes them to the shared folder bucketed by round, so each round reads
+    only its own bucket and shuffles only its own rows to the workers;
+    ``"auto"`` stages inputs whose estimated size exceeds ``STAGE_ABOVE_BYTES``.
+
     Worker copies are averaged on the driver when all of them together hold at
     most ``driver_average_values`` values (the bound is known before training);
     larger models are averaged by Spark per (tensor, slot, chunk) group.
@@ -287,21 +298,43 @@ def fit_averaged(
     rate = updater.learning_rate
     previous_loss = None
     model_values = network.n_params() * (1 + (len(updater.slots) if keep_optimizer_state else 0))
+    if staging == "auto":
+        staged = estimated_bytes(examples) > STAGE_ABOVE_BYTES
+    else:
+        staged = staging == "parquet"
     description = network.describe()
     for epoch in range(start_epoch, start_epoch + epochs):
         batched = assign_batches(examples, id_col, batch_size, workers, averaging_frequency, seed, epoch)
-        cached = (
-            batched.repartition(max(workers, 1), "worker")
-            .sortWithinPartitions("worker", "round", "rank")
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        last_round = cached.agg(F.max("round")).collect()[0][0]
+        if staged:
+            folder = f"{job_folder(spark, 'epoch')}/examples"
+            batched.withColumn("_sf_bucket", F.floor(F.col("round") / ROUNDS_PER_BUCKET)).write.partitionBy(
+                "_sf_bucket"
+            ).parquet(folder)
+            stored = spark.read.parquet(folder)
+            cached = None
+            last_round = stored.agg(F.max("round")).collect()[0][0]
+        else:
+            cached = (
+                batched.repartition(max(workers, 1), "worker")
+                .sortWithinPartitions("worker", "round", "rank")
+                .persist(StorageLevel.MEMORY_AND_DISK)
+            )
+            last_round = cached.agg(F.max("round")).collect()[0][0]
         epoch_loss, epoch_n = 0.0, 0
         for rnd in range(0 if last_round is None else last_round + 1):
             started = time.time()
             bc = sc.broadcast(result.state)
             task = _worker_task(bc, description, updater, rate, keep_optimizer_state)
-            out = cached.filter(F.col("round") == rnd).mapInArrow(task, WORKER_OUTPUT)
+            if staged:
+                rows_of_round = (
+                    stored.filter((F.col("_sf_bucket") == rnd // ROUNDS_PER_BUCKET) & (F.col("round") == rnd))
+                    .drop("_sf_bucket")
+                    .repartition(max(workers, 1), "worker")
+                    .sortWithinPartitions("worker", "rank")
+                )
+            else:
+                rows_of_round = cached.filter(F.col("round") == rnd)
+            out = rows_of_round.mapInArrow(task, WORKER_OUTPUT)
             if model_values * workers <= driver_average_values:
                 rows = _average_on_driver(_arrow_rows(out.toArrow()))
             else:
@@ -324,7 +357,8 @@ def fit_averaged(
                 result.round_weights.append((epoch, rnd, {k: v.copy() for k, v in result.state.weights.items()}))
             if checkpoint_dir:
                 params_frame(spark, result.state).write.parquet(f"{checkpoint_dir}/epoch={epoch}/round={rnd}")
-        cached.unpersist()
+        if cached is not None:
+            cached.unpersist()
         result.epochs_done = epoch + 1
         if on_epoch is not None:
             result.epoch_rows.extend(on_epoch(epoch, result.state))

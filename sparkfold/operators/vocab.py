@@ -63,7 +63,8 @@ def build_label_index(docs: DataFrame, label_col: str = "label") -> DataFrame:
     return _rank_entries(counts, "label", "label_id", 0).drop("_sf_rank")
 
 
-def _maybe_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_VOCAB_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only when its row count is at most ``max_rows``."""
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
@@ -90,7 +91,7 @@ def encode_tokens(
         tokens = F.slice(tokens, 1, max_tokens)
     base = docs.repartition(key_col)
     exploded = base.select(key_col, F.posexplode_outer(tokens).alias("_sf_pos", "token"))
-    lookup = _maybe_broadcast(
+    lookup = broadcast_if_small(
         vocab.select("token", F.col("token_id").alias("_sf_id")), broadcast_rows
     )
     joined = exploded.join(lookup, "token", "left")
@@ -112,4 +113,4 @@ def encode_tokens(
 def encode_labels(docs: DataFrame, label_index: DataFrame, label_col: str = "label") -> DataFrame:
     """Add ``label_id`` from the label index; unseen or null labels get null."""
     index = label_index.select(F.col("label").alias(label_col), "label_id")
-    return docs.join(F.broadcast(index) if index.count() <= BROADCAST_VOCAB_ROWS else index, label_col, "left")
+    return docs.join(broadcast_if_small(index), label_col, "left")

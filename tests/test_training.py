@@ -129,3 +129,23 @@ def test_optimizer_state_can_restart_every_round(spark):
     assert adam_reset.state.step == 0 and not adam_reset.state.slots["m"]["0_W"].any()
     assert adam_keep.state.step > 0
     assert not np.array_equal(adam_keep.state.weights["0_W"], adam_reset.state.weights["0_W"])
+
+
+def test_staged_rounds_equal_cached_rounds(spark):
+    rng = np.random.default_rng(6)
+    n = 70
+    ids = [500 + 3 * k for k in range(n)]
+    x = rng.normal(size=(n, 2))
+    y = x @ np.array([1.5, -0.5]) + rng.normal(0, 0.1, n)
+    df = spark.createDataFrame([(i, x[k].tolist(), [float(y[k])]) for k, i in enumerate(ids)],
+                               "id long, features array<double>, target array<double>")
+    net = Network("dense", (2,), [Layer("output", 1, activation="identity")], "mse")
+    settings = dict(id_col="id", epochs=2, batch_size=3, workers=3, averaging_frequency=2, zero_init=True,
+                    keep_round_weights=True)
+    cached = fit_averaged(df, net, Updater("sgd", 0.05), staging="cache", **settings)
+    staged = fit_averaged(df, net, Updater("sgd", 0.05), staging="parquet", **settings)
+    want = _brute_force(ids, x, y, 3, 3, 2, 12345, 2, 0.05)
+    assert len(staged.round_weights) == len(cached.round_weights) == len(want)
+    for (_, _, a), (_, _, b), w in zip(cached.round_weights, staged.round_weights, want):
+        np.testing.assert_array_equal(a["0_W"], b["0_W"])
+        np.testing.assert_allclose(np.append(b["0_W"][:, 0], b["0_b"]), w, rtol=1e-10, atol=1e-12)
