@@ -9,6 +9,7 @@ from sparkfold.operators.estimators import ConvClassifier, DenseRegressor, LstmT
 
 def test_dense_regressor_learns_and_reports(spark):
     rng = np.random.default_rng(0)
+    # Made-up rows: two 0/1 inputs whose XOR is the target, plus a noise feature.
     rows = []
     for k in range(200):
         a, b = int(rng.integers(0, 2)), int(rng.integers(0, 2))
@@ -34,6 +35,7 @@ def test_dense_regressor_learns_and_reports(spark):
 
 def test_conv_and_lstm_shapes(spark):
     rng = np.random.default_rng(1)
+    # Made-up random images and token id lists, only to check shapes and masking.
     imgs = [(k, rng.uniform(size=28 * 28).tolist(), int(k % 10)) for k in range(20)]
     df = spark.createDataFrame(imgs, "example_id long, features array<double>, label_id int")
     model = ConvClassifier(preset="lenet", id_col="example_id", epochs=1, batch_size=8, workers=2).fit(df)
