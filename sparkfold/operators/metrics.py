@@ -88,7 +88,7 @@ def classification_report(counts: DataFrame, group_cols: Sequence[str] = ()) ->
         F.avg("precision").alias("precision"),
         F.avg("recall").alias("recall"),
         F.avg("f1").alias("f1"),
-    )
+    ).filter(F.col("support").isNotNull())
     return classes.unionByName(macro)
 
 
@@ -115,6 +115,7 @@ def log_loss(
             F.count(F.lit(1)).alias("n"),
             F.avg(-F.log(F.greatest(p, F.lit(floor)))).alias("log_loss"),
         )
+        .filter(F.col("n") > 0)
     )
 
 

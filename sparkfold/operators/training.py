@@ -34,14 +34,13 @@ from pyspark.sql import functions as F
 from ..kernels.networks import Network
 from ..kernels.updaters import Updater
 from ..session import job_folder, ship_package
-from .indexing import estimated_bytes
 from .batching import assign_batches
 
 LOG = logging.getLogger(__name__)
 
 CHUNK_VALUES = 65536
-# Inputs estimated above this size are staged as Parquet bucketed by round instead of cached.
-STAGE_ABOVE_BYTES = 8 * 1024**3
+# Epochs of more examples than this are staged as Parquet bucketed by round instead of cached.
+STAGE_ABOVE_ROWS = 2_000_000
 ROUNDS_PER_BUCKET = 16
 # Worker copies holding at most this many values in total are averaged on the driver.
 DRIVER_AVERAGE_VALUES = 4_000_000
@@ -282,7 +281,7 @@ def fit_averaged(
     ``"cache"`` partitions them by worker once and persists them; ``"parquet"``
     writes them to the shared folder bucketed by round, so each round reads
     only its own bucket and shuffles only its own rows to the workers;
-    ``"auto"`` stages inputs whose estimated size exceeds ``STAGE_ABOVE_BYTES``.
+    ``"auto"`` stages epochs of more than ``STAGE_ABOVE_ROWS`` examples.
 
     Worker copies are averaged on the driver when all of them together hold at
     most ``driver_average_values`` values (the bound is known before training);
@@ -298,19 +297,18 @@ def fit_averaged(
     rate = updater.learning_rate
     previous_loss = None
     model_values = network.n_params() * (1 + (len(updater.slots) if keep_optimizer_state else 0))
-    if staging == "auto":
-        staged = estimated_bytes(examples) > STAGE_ABOVE_BYTES
-    else:
-        staged = staging == "parquet"
     description = network.describe()
     for epoch in range(start_epoch, start_epoch + epochs):
         batched = assign_batches(examples, id_col, batch_size, workers, averaging_frequency, seed, epoch)
+        if staging == "auto":
+            staged = batched.count() > STAGE_ABOVE_ROWS
+        else:
+            staged = staging == "parquet"
         if staged:
             folder = f"{job_folder(spark, 'epoch')}/examples"
-            batched.withColumn("_sf_bucket", F.floor(F.col("round") / ROUNDS_PER_BUCKET)).write.partitionBy(
-                "_sf_bucket"
-            ).parquet(folder)
-            stored = spark.read.parquet(folder)
+            bucketed = batched.withColumn("_sf_bucket", F.floor(F.col("round") / ROUNDS_PER_BUCKET))
+            bucketed.write.partitionBy("_sf_bucket").parquet(folder)
+            stored = spark.read.schema(bucketed.schema).parquet(folder)
             cached = None
             last_round = stored.agg(F.max("round")).collect()[0][0]
         else:
