@@ -28,14 +28,33 @@ from ..sources.tables import read_table, read_versioned, write_versioned
 EVAL_KEYS = ["run_id", "epoch", "split"]
 
 
-def predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scored rows, one per (run_id, epoch, example_id)."""
-    return read_table(spark, tables_dir, "predictions").dropDuplicates(["run_id", "epoch", "example_id"])
+def predictions(spark: SparkSession, tables_dir: str, where=None) -> DataFrame:
+    """Scored rows, one per (run_id, epoch, example_id).
+
+    Rows sharing that key are copies, so a ``where`` condition is applied
+    before de-duplicating: only matching rows are shuffled, and simple
+    predicates reach the Parquet scan.
+    """
+    rows = read_table(spark, tables_dir, "predictions")
+    if where is not None:
+        rows = rows.filter(where)
+    return rows.dropDuplicates(["run_id", "epoch", "example_id"])
+
+
+def score_log(spark: SparkSession, tables_dir: str, where=None) -> DataFrame:
+    """Minibatch losses, one per (run_id, epoch, worker, step); ``where`` is applied first (copies share keys)."""
+    rows = read_table(spark, tables_dir, "score_log")
+    if where is not None:
+        rows = rows.filter(where)
+    return rows.dropDuplicates(["run_id", "epoch", "worker", "step"])
 
 
-def score_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Minibatch losses, one per (run_id, epoch, worker, step)."""
-    return read_table(spark, tables_dir, "score_log").dropDuplicates(["run_id", "epoch", "worker", "step"])
+def _scored():
+    return F.col("label_id").isNotNull() & F.col("prediction").isNotNull()
+
+
+def _test_split():
+    return F.col("split") == "test"
 
 
 def worker_params(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,7 +93,7 @@ ACC_CTE = """acc AS (
 # --- evaluation ---------------------------------------------------------------
 
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return confusion_counts(predictions(spark, tables_dir), EVAL_KEYS)
+    return confusion_counts(predictions(spark, tables_dir, _scored()), EVAL_KEYS)
 
 
 CONFUSION_MATRIX_SQL = f"""WITH {PRED_CTE}
@@ -91,7 +110,7 @@ ACCURACY_BY_RUN_EPOCH_SQL = f"WITH {PRED_CTE}, {ACC_CTE} SELECT * FROM acc"
 
 
 def classification_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return classification_report(confusion_counts(predictions(spark, tables_dir), EVAL_KEYS), EVAL_KEYS)
+    return classification_report(confusion_counts(predictions(spark, tables_dir, _scored()), EVAL_KEYS), EVAL_KEYS)
 
 
 CLASSIFICATION_REPORT_SQL = f"""WITH {PRED_CTE}, cm AS (
@@ -125,7 +144,8 @@ FROM f GROUP BY run_id, epoch, split"""
 
 
 def eval_log_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return log_loss(predictions(spark, tables_dir), EVAL_KEYS)
+    usable = F.col("label_id").isNotNull() & F.col("probs").isNotNull()
+    return log_loss(predictions(spark, tables_dir, usable), EVAL_KEYS)
 
 
 EVAL_LOG_LOSS_SQL = f"""WITH {PRED_CTE}
@@ -138,8 +158,9 @@ GROUP BY run_id, epoch, split"""
 
 def top_confusions(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """The k most frequent wrong (label, prediction) pairs of each run at its last evaluated epoch."""
-    preds = predictions(spark, tables_dir)
-    last = preds.groupBy("run_id").agg(F.max("epoch").alias("epoch"))
+    last = read_table(spark, tables_dir, "predictions").groupBy("run_id").agg(F.max("epoch").alias("epoch"))
+    wrong = _scored() & (F.col("label_id") != F.col("prediction"))
+    preds = predictions(spark, tables_dir, wrong)
     counts = confusion_counts(preds.join(last, ["run_id", "epoch"]), ["run_id", "epoch"])
     wrong = counts.filter(F.col("label_id") != F.col("prediction"))
     w = Window.partitionBy("run_id").orderBy(F.desc("n"), "label_id", "prediction")
@@ -164,13 +185,13 @@ TOP_CONFUSIONS_SQL = f"""WITH {PRED_CTE}, last AS (
 SELECT run_id, epoch, rank, label_id, prediction, n FROM ranked WHERE rank <= 3"""
 
 
-def _test_accuracy(preds: DataFrame) -> DataFrame:
-    return accuracy(preds.filter(F.col("split") == "test"), ["run_id", "epoch"])
+def _test_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return accuracy(predictions(spark, tables_dir, _test_split()), ["run_id", "epoch"])
 
 
 def early_stopping(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best held-out epoch and the epoch where a patience of two would have stopped."""
-    acc = _test_accuracy(predictions(spark, tables_dir)).select("run_id", "epoch", "accuracy")
+    acc = _test_accuracy(spark, tables_dir).select("run_id", "epoch", "accuracy")
     w = Window.partitionBy("run_id").orderBy("epoch")
     best_before = F.max("accuracy").over(w.rowsBetween(Window.unboundedPreceding, -1))
     flagged = acc.withColumn("no_gain", F.coalesce(F.col("accuracy") <= best_before, F.lit(False)))
@@ -251,7 +272,7 @@ WHERE NOT EXISTS (SELECT 1 FROM acc a WHERE a.run_id = l.run_id AND a.epoch = l.
 
 
 def diverged_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    bad = score_log(spark, tables_dir).filter(is_nonfinite(F.col("loss")))
+    bad = score_log(spark, tables_dir, is_nonfinite(F.col("loss")))
     first = F.min(F.struct("epoch", "step", "worker"))
     return bad.groupBy("run_id").agg(
         first.alias("f"), F.min("logged_at").alias("first_logged_at"), F.count(F.lit(1)).alias("n_bad")
@@ -387,7 +408,7 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         .join(per_run.select("run_id", F.col("last_epoch").alias("epoch")), ["run_id", "epoch"])
         .select("run_id", F.col("train_loss").alias("last_loss"))
     )
-    best = _test_accuracy(predictions(spark, tables_dir)).groupBy("run_id").agg(
+    best = _test_accuracy(spark, tables_dir).groupBy("run_id").agg(
         F.max("accuracy").alias("best_test_accuracy")
     )
     return (
@@ -429,7 +450,7 @@ LEFT JOIN best b ON b.run_id = r.run_id"""
 
 def approx_loss_quantiles(spark: SparkSession, tables_dir: str, accuracy_: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of finite minibatch losses per run and epoch."""
-    logs = score_log(spark, tables_dir).filter(~is_nonfinite(F.col("loss")) & F.col("loss").isNotNull())
+    logs = score_log(spark, tables_dir, ~is_nonfinite(F.col("loss")) & F.col("loss").isNotNull())
     q = F.percentile_approx("loss", [0.5, 0.9], accuracy_)
     return logs.groupBy("run_id", "epoch").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "run_id", "epoch", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")
@@ -550,7 +571,9 @@ def resume_point(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     )
     complete = sent.join(needed, "run_id").filter(F.col("k_round") == F.col("k_all"))
     resume = complete.groupBy("run_id").agg(F.max("round").cast("int").alias("resume_round"))
-    last_epoch = score_log(spark, tables_dir).groupBy("run_id").agg(F.max("epoch").cast("int").alias("last_epoch"))
+    last_epoch = read_table(spark, tables_dir, "score_log").groupBy("run_id").agg(
+        F.max("epoch").cast("int").alias("last_epoch")
+    )
     resumed = runs.filter(F.col("resumed_from").isNotNull()).groupBy(
         F.col("resumed_from").alias("run_id")
     ).agg(F.min("run_id").alias("resumed_by"))
