@@ -190,7 +190,7 @@ class Network:
 
     def predict(self, params, inputs) -> np.ndarray:
         if self.kind == "lstm":
-            z = self._lstm_forward(params, *inputs)[0]
+            z = self._lstm_forward(params, *inputs, keep_cache=False)[0]
         else:
             z, _ = self._feed_forward(params, inputs)
         return L.softmax(z) if self.classifier else z
@@ -228,25 +228,27 @@ class Network:
         return self._regularise(params, loss, grads)
 
     # --- LSTM ----------------------------------------------------------------------
-    def _lstm_forward(self, params, ids, mask):
+    def _lstm_forward(self, params, ids, mask, keep_cache: bool = True):
         """ids, mask: [B, T].  Returns output logits, the per-step cache and the last state.
 
-        The input projections of all steps are one matrix product; only the
-        recurrent product runs step by step.
+        For training the input projections of all steps are one matrix product
+        and every step is cached for the backward pass.  Prediction keeps no
+        cache and projects step by step, so memory does not grow with length.
         """
         emb, w, rw, b = params["0_W"], params["1_W"], params["1_RW"], params["1_b"]
         hsize = self.layers[1].n_out
         act = self.layers[1].activation or "softsign"
         r, p_i, p_f, p_o = rw[:, : 4 * hsize], rw[:, 4 * hsize], rw[:, 4 * hsize + 1], rw[:, 4 * hsize + 2]
         bsz, steps = ids.shape
-        xs = emb[ids]
-        xw = (xs.reshape(bsz * steps, -1) @ w).reshape(bsz, steps, 4 * hsize) + b
+        xs = emb[ids] if keep_cache else None
+        xw = (xs.reshape(bsz * steps, -1) @ w).reshape(bsz, steps, 4 * hsize) + b if keep_cache else None
         h = np.zeros((bsz, hsize))
         c = np.zeros((bsz, hsize))
         cache = []
         for t in range(steps):
             m = mask[:, t : t + 1]
-            z = xw[:, t] + h @ r
+            zx = xw[:, t] if keep_cache else emb[ids[:, t]] @ w + b
+            z = zx + h @ r
             zi, zf, zo, zg = (z[:, k * hsize : (k + 1) * hsize] for k in range(4))
             i = L.sigmoid(zi + p_i * c)
             f = L.sigmoid(zf + p_f * c)
@@ -255,7 +257,8 @@ class Network:
             o = L.sigmoid(zo + p_o * c_new)
             sc = L.activate(act, c_new)
             h_new = o * sc
-            cache.append((h, c, zg, i, f, g, o, c_new, sc, m))
+            if keep_cache:
+                cache.append((h, c, zg, i, f, g, o, c_new, sc, m))
             h = m * h_new + (1.0 - m) * h
             c = m * c_new + (1.0 - m) * c
         z = h @ params["2_W"] + params["2_b"]
