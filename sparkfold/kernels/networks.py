@@ -19,6 +19,9 @@ import numpy as np
 
 from . import layers as L
 
+# Largest input projection (all steps of a batch at once) that prediction computes in one product.
+PROJECTION_BYTES = 64 * 1024 * 1024
+
 
 @dataclass
 class Layer:
@@ -233,21 +236,23 @@ class Network:
 
         For training the input projections of all steps are one matrix product
         and every step is cached for the backward pass.  Prediction keeps no
-        cache and projects step by step, so memory does not grow with length.
+        cache, and projects step by step once all steps together would exceed
+        ``PROJECTION_BYTES``, so memory does not grow with document length.
         """
         emb, w, rw, b = params["0_W"], params["1_W"], params["1_RW"], params["1_b"]
         hsize = self.layers[1].n_out
         act = self.layers[1].activation or "softsign"
         r, p_i, p_f, p_o = rw[:, : 4 * hsize], rw[:, 4 * hsize], rw[:, 4 * hsize + 1], rw[:, 4 * hsize + 2]
         bsz, steps = ids.shape
-        xs = emb[ids] if keep_cache else None
-        xw = (xs.reshape(bsz * steps, -1) @ w).reshape(bsz, steps, 4 * hsize) + b if keep_cache else None
+        batched = keep_cache or bsz * steps * (4 * hsize + emb.shape[1]) * 8 <= PROJECTION_BYTES
+        xs = emb[ids] if batched else None
+        xw = (xs.reshape(bsz * steps, -1) @ w).reshape(bsz, steps, 4 * hsize) + b if batched else None
         h = np.zeros((bsz, hsize))
         c = np.zeros((bsz, hsize))
         cache = []
         for t in range(steps):
             m = mask[:, t : t + 1]
-            zx = xw[:, t] if keep_cache else emb[ids[:, t]] @ w + b
+            zx = xw[:, t] if batched else emb[ids[:, t]] @ w + b
             z = zx + h @ r
             zi, zf, zo, zg = (z[:, k * hsize : (k + 1) * hsize] for k in range(4))
             i = L.sigmoid(zi + p_i * c)
