@@ -47,13 +47,24 @@ def file_stream(spark: SparkSession, source: str, schema: str, files_per_batch:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
-def stream_session(spark: SparkSession, state_partitions: int | None) -> SparkSession:
-    """The session to start a stream in: a child session whose shuffle partitions (and so
-    state-store partitions, fixed at the first start) are ``state_partitions`` when given."""
-    if state_partitions is None:
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def stream_session(spark: SparkSession, state_partitions: int | None, rocksdb_state: bool = False) -> SparkSession:
+    """The session to start a stream in.
+
+    With ``state_partitions`` a child session spreads the state over that many
+    partitions (fixed at a checkpoint's first start); with ``rocksdb_state`` it
+    keeps the state in RocksDB on executor disk, for de-duplication state that
+    outgrows memory.
+    """
+    if state_partitions is None and not rocksdb_state:
         return spark
     child = spark.newSession()
-    child.conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
+    if state_partitions is not None:
+        child.conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
+    if rocksdb_state:
+        child.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     return child
 
 
@@ -73,13 +84,13 @@ DOCS_SCHEMA = "file string, line_no bigint, label string, text string, file_time
 QUARANTINE_SCHEMA = "file string, line_no bigint, line string, reason string"
 
 
-def start_ingest_corpus(spark, source, out_dir, checkpoint_dir, available_now=True, state_partitions=None):
+def start_ingest_corpus(spark, source, out_dir, checkpoint_dir, available_now=True, state_partitions=None, rocksdb_state=False):
     """Parse newly landed corpus lines into documents; malformed lines go to a quarantine table.
 
     Each line (file, line_no) is taken once, however often it arrives; late
     files are ingested like any other.
     """
-    spark = stream_session(spark, state_partitions)
+    spark = stream_session(spark, state_partitions, rocksdb_state)
     lines = file_stream(spark, source, CORPUS_LINES_SCHEMA).dropDuplicates(["file", "line_no"])
 
     def each(batch: DataFrame, batch_id: int):
@@ -148,12 +159,12 @@ def _pair_files(key, frames, state):
     state.update((img_path, img, img_n, lab_path, lab, lab_n, done))
 
 
-def start_decode_idx(spark, source, out_dir, checkpoint_dir, available_now=True, state_partitions=None):
+def start_decode_idx(spark, source, out_dir, checkpoint_dir, available_now=True, state_partitions=None, rocksdb_state=False):
     """Decode image and label files as they land; a pair is decoded when its second file arrives.
 
     Unpaired files wait in state; a file seen again under the same path is ignored.
     """
-    spark = stream_session(spark, state_partitions)
+    spark = stream_session(spark, state_partitions, rocksdb_state)
     ship_package(spark)
     files = file_stream(spark, source, IDX_FILES_SCHEMA)
     classified = classify_files(files.select("path", "content")).filter(F.col("kind") != "other").select(
@@ -184,9 +195,9 @@ def row_rule_scores(features: str = "features") -> F.Column:
 SCORES_SCHEMA = "example_id bigint, prediction int, top_score double"
 
 
-def start_score_images(spark, source, out_dir, checkpoint_dir, available_now=True, state_partitions=None):
+def start_score_images(spark, source, out_dir, checkpoint_dir, available_now=True, state_partitions=None, rocksdb_state=False):
     """Score each arriving image with the fixed row rule; every example is scored once."""
-    spark = stream_session(spark, state_partitions)
+    spark = stream_session(spark, state_partitions, rocksdb_state)
     images = file_stream(spark, source, IMAGE_EXAMPLES_SCHEMA).dropDuplicates(["example_id"])
     usable = images.filter(
         F.col("features").isNotNull() & (F.size("features") == 784) & F.forall("features", is_finite)
@@ -219,10 +230,11 @@ def _keyed(out_dir, name, keys, schema):
 
 
 def start_loss_monitor(
-    spark, source, out_dir, checkpoint_dir, available_now=True, minutes: int = 10, state_partitions=None
+    spark, source, out_dir, checkpoint_dir, available_now=True, minutes: int = 10, state_partitions=None,
+    rocksdb_state=False,
 ):
     """Mean loss per run in fixed windows of log time, kept current as records (late ones too) arrive."""
-    spark = stream_session(spark, state_partitions)
+    spark = stream_session(spark, state_partitions, rocksdb_state)
     logs = _logs(spark, source)
     agg = logs.groupBy("run_id", F.window("logged_at", f"{minutes} minutes").alias("w")).agg(
         F.count(F.lit(1)).alias("n_records"),
@@ -252,13 +264,13 @@ def read_loss_monitor(spark, out_dir) -> DataFrame:
 ALERT_SCHEMA = "run_id bigint, epoch int, step int, worker int, logged_at timestamp"
 
 
-def start_divergence_alerts(spark, source, out_dir, checkpoint_dir, available_now=True, state_partitions=None):
+def start_divergence_alerts(spark, source, out_dir, checkpoint_dir, available_now=True, state_partitions=None, rocksdb_state=False):
     """One alert per run for its first NaN or infinite loss by (epoch, step, worker).
 
     The alert is replaced if an earlier diverging record arrives late, so the
     table always holds the run's first such record, once.
     """
-    spark = stream_session(spark, state_partitions)
+    spark = stream_session(spark, state_partitions, rocksdb_state)
     bad = _logs(spark, source).filter(is_nonfinite(F.col("loss")))
     first = bad.groupBy("run_id").agg(F.min(F.struct("epoch", "step", "worker", "logged_at")).alias("f"))
     table = _keyed(out_dir, "alerts", ["run_id"], ALERT_SCHEMA)
@@ -276,9 +288,9 @@ def read_divergence_alerts(spark, out_dir) -> DataFrame:
 STATUS_SCHEMA = "run_id bigint, n_records bigint, last_epoch int, last_logged_at timestamp, last_loss double"
 
 
-def start_run_status(spark, source, out_dir, checkpoint_dir, available_now=True, state_partitions=None):
+def start_run_status(spark, source, out_dir, checkpoint_dir, available_now=True, state_partitions=None, rocksdb_state=False):
     """Merge each batch of loss records into a status table keyed by run."""
-    spark = stream_session(spark, state_partitions)
+    spark = stream_session(spark, state_partitions, rocksdb_state)
     logs = _logs(spark, source)
     latest = F.max(
         F.when(F.col("loss").isNotNull(), F.struct("logged_at", "epoch", "step", "worker", "loss"))
@@ -307,9 +319,9 @@ def read_run_status(spark, out_dir) -> DataFrame:
 EVAL_SCHEMA = "run_id bigint, epoch int, split string, n bigint, n_unscored bigint, correct bigint"
 
 
-def start_eval_accuracy(spark, source, out_dir, checkpoint_dir, available_now=True, state_partitions=None):
+def start_eval_accuracy(spark, source, out_dir, checkpoint_dir, available_now=True, state_partitions=None, rocksdb_state=False):
     """Running accuracy per (run, epoch, split) as scored examples arrive; repeats are ignored."""
-    spark = stream_session(spark, state_partitions)
+    spark = stream_session(spark, state_partitions, rocksdb_state)
     preds = file_stream(spark, source, PREDICTIONS_SCHEMA).dropDuplicates(["run_id", "epoch", "example_id"])
     scored = F.col("label_id").isNotNull() & F.col("prediction").isNotNull()
     agg = preds.groupBy("run_id", "epoch", "split").agg(
@@ -335,12 +347,12 @@ AVERAGED_SCHEMA = (
 CHUNK_KEYS = ["run_id", "round", "tensor", "slot", "chunk"]
 
 
-def start_average_params(spark, source, out_dir, checkpoint_dir, available_now=True, state_partitions=None):
+def start_average_params(spark, source, out_dir, checkpoint_dir, available_now=True, state_partitions=None, rocksdb_state=False):
     """Refresh each round's averaged chunks whenever another worker's chunk lands.
 
     Element sums live in streaming state; a batch re-assembles the chunks it changed.
     """
-    spark = stream_session(spark, state_partitions)
+    spark = stream_session(spark, state_partitions, rocksdb_state)
     params = file_stream(spark, source, WORKER_PARAMS_SCHEMA).dropDuplicates(
         ["run_id", "round", "worker", "tensor", "slot", "chunk"]
     )

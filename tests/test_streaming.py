@@ -49,3 +49,14 @@ def test_run_status_and_alerts_follow_late_records(spark):
     assert [(r.run_id, r.n_records, r.last_epoch, r.last_loss) for r in status] == [(7, 3, 1, 0.5)]
     alerts = sj.read_divergence_alerts(spark, out).collect()
     assert [(r.run_id, r.epoch, r.step, r.worker) for r in alerts] == [(7, 0, 9, 0)]
+
+
+def test_dedup_state_in_rocksdb(spark):
+    base = tempfile.mkdtemp(prefix="rocks-")
+    landing, out, ckpt = (os.path.join(base, x) for x in ("landing", "out", "ckpt"))
+    # Made-up image rows: one repeated, one with too few pixels.
+    rows = [(1, [0.0] * 784, 3, "train"), (1, [0.0] * 784, 3, "train"), (2, [1.0] * 10, 1, "test")]
+    _land(spark, rows, sj.IMAGE_EXAMPLES_SCHEMA, f"{landing}/s0")
+    sj.start_score_images(spark, f"{landing}/*", out, ckpt, state_partitions=2, rocksdb_state=True).awaitTermination()
+    got = [(r.example_id, r.prediction, r.top_score) for r in sj.read_scores(spark, out).collect()]
+    assert got == [(1, 0, 0.0)]
