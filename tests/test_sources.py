@@ -118,3 +118,13 @@ def test_vocab_round_trip(spark):
     w, lab = load_vocab(spark, folder)
     assert sorted(map(tuple, w.collect())) == [("a", 2, 5), ("b", 3, 1)]
     assert lab.filter(F.col("label") == " pos").count() == 1
+
+
+def test_text_folder_without_trailing_newline_and_empty_file(spark):
+    folder = tempfile.mkdtemp(prefix="corpus-edge-")
+    # Made-up files: one ends without a newline, one is empty.
+    with open(os.path.join(folder, "c.tsv"), "w", newline="") as fh:
+        fh.write("pos\tfirst\nneg\tsecond")
+    open(os.path.join(folder, "empty.tsv"), "w").close()
+    got = sorted((os.path.basename(r.file), r.line_no, r.line) for r in lines_from_folder(spark, folder).collect())
+    assert got == [("c.tsv", 1, "pos\tfirst"), ("c.tsv", 2, "neg\tsecond")]
