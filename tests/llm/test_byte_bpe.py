@@ -15,7 +15,7 @@ PATH = byte_bpe.default_tokenizer()
 def odd_texts():
     """Texts made up for the test."""
     rng = random.Random(3)
-    letters = "abcdeéß'  \n\t.,!12９٣中文\U0001f600  ​\x1c\x85s"
+    letters = "abcde\u00e9\u00df'  \n\t.,!12\u0669\uff13\u4e2d\U0001f600\u00a0\u2003\u200b\u3000\u1680\u2028\x1c\x85s"
     return [
         None,
         "",
