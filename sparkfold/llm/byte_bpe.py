@@ -34,7 +34,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Words the lexicon holds at most; it is built on the driver and sent to every executor.
 LEXICON_WORDS = 50_000
 #: Words a worker remembers before it starts anew.
-CACHE_WORDS = 200_000
+CACHE_WORDS = 400_000
 #: Characters of text that are split into words at a time.
 SLICE_CHARS = 500_000
 #: From this many bytes on, a word is merged with a heap.
@@ -72,31 +72,47 @@ class Vocabulary:
         for rank, pair in enumerate(tokenizer["model"]["merges"]):
             a, b = pair.split(" ") if isinstance(pair, str) else pair
             self.merges[ids[a] << 32 | ids[b]] = rank << 32 | ids[a + b]
+        self.pairs = np.array(sorted(self.merges), np.int64)
+        self.merged = np.array([self.merges[p] for p in self.pairs.tolist()], np.int64)
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
-    def merge(self, word: bytes) -> list[int]:
-        """Token ids of one word."""
-        ids = [self.byte_ids[b] for b in word]
-        if len(ids) >= LONG_WORD:
-            return self._merge_long(ids)
-        find, none = self.merges.get, 1 << 62
-        while len(ids) > 1:
-            ranks = [find(a << 32 | b, none) for a, b in zip(ids, ids[1:])]
-            best = min(ranks)
-            if best == none:
-                break
-            merged, i, last = [], 0, len(ranks)
-            while i < last:
-                if ranks[i] == best:
-                    merged.append(best & 0xFFFFFFFF)
-                    i += 2
-                else:
-                    merged.append(ids[i])
-                    i += 1
-            if i == last:
-                merged.append(ids[i])
-            ids = merged
-        return ids
+    def merge(self, words: list[bytes]) -> list[bytes]:
+        """Packed token ids of each word; short words take their merges all at once."""
+        short = [i for i, w in enumerate(words) if len(w) < LONG_WORD]
+        packed = [b""] * len(words)
+        for i, ids in zip(short, self._merge_short([words[i] for i in short])):
+            packed[i] = ids
+        for i in set(range(len(words))) - set(short):
+            packed[i] = np.array(self._merge_long([self.byte_ids[b] for b in words[i]]), "<u4").tobytes()
+        return packed
+
+    def _merge_short(self, words: list[bytes]) -> list[bytes]:
+        """In each step every unfinished word merges all places of its lowest-ranked pair."""
+        none = np.int64(1 << 62)
+        ids = np.array(self.byte_ids)[np.frombuffer(b"".join(words), np.uint8)]
+        word = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        finished = []
+        while len(ids):
+            pairs = np.r_[ids[:-1] << 32 | ids[1:], -1]
+            at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+            last = np.r_[word[1:] != word[:-1], True]
+            merge = np.where((self.pairs[at] == pairs) & ~last, self.merged[at], none)
+            starts = np.flatnonzero(np.r_[True, last[:-1]])
+            best = np.repeat(np.minimum.reduceat(merge, starts), np.diff(np.r_[starts, len(ids)]))
+            done = best == none
+            finished.append((word[done], ids[done]))
+            chosen = (merge == best) & ~done
+            # In a run such as "aaaa" every second pair counts.
+            place = np.arange(len(ids))
+            run = np.maximum.accumulate(np.where(chosen & ~np.r_[False, chosen[:-1]], place, 0))
+            chosen &= (place - run) % 2 == 0
+            ids = np.where(chosen, best & 0xFFFFFFFF, ids)
+            keep = ~done & ~np.r_[False, chosen[:-1]]
+            ids, word = ids[keep], word[keep]
+        word = np.concatenate([w for w, _ in finished] or [word])
+        ids = np.concatenate([i for _, i in finished] or [ids])[np.argsort(word, kind="stable")].astype("<u4").tobytes()
+        ends = 4 * np.cumsum(np.bincount(word, minlength=len(words)))
+        return [ids[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
 
     def _merge_long(self, ids: list[int]) -> list[int]:
         """The same merges from a heap of pairs over a linked list."""
@@ -131,12 +147,10 @@ class Encoder:
         if len(self.known) + len(new) > CACHE_WORDS:
             self.known, new = {}, list(words)
         spelled = [w.encode("utf-8", "replace") for w in new]
-        for word, letters, rank in zip(new, spelled, self.lexicon.find(spelled).tolist()):
-            self.known[word] = (
-                self.lexicon.packed_ids(rank)
-                if rank >= 0
-                else np.array(self.vocabulary.merge(letters), "<u4").tobytes()
-            )
+        ranks = self.lexicon.find(spelled).tolist()
+        self.known.update((w, self.lexicon.packed_ids(r)) for w, r in zip(new, ranks) if r >= 0)
+        unseen = [i for i, r in enumerate(ranks) if r < 0]
+        self.known.update(zip((new[i] for i in unseen), self.vocabulary.merge([spelled[i] for i in unseen])))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian 32-bit integers."""
@@ -220,7 +234,8 @@ def encode(docs: DataFrame, tokenizer_path: str, lexicon_words: int = LEXICON_WO
     description = _read_text(spark, tokenizer_path)
     vocabulary = _vocabulary(description)
     words = [w.encode() for w in frequent_words(docs, lexicon_words)]
-    name = _share(spark, compile_lexicon({w: vocabulary.merge(w) for w in words}).tobytes())
+    entries = {w: np.frombuffer(ids, "<u4").tolist() for w, ids in zip(words, vocabulary.merge(words))}
+    name = _share(spark, compile_lexicon(entries).tobytes())
     shared = spark.sparkContext.broadcast(description)
     return _mapped(
         docs,

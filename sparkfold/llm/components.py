@@ -24,7 +24,7 @@ def _to_smallest(neighbours: DataFrame, only_larger: bool) -> DataFrame:
         linked = joined.select(F.col("b").alias("a"), F.col("m").alias("b")).unionAll(
             smallest.select("a", F.col("m").alias("b"))
         )
-    return linked.where("a != b").distinct()
+    return linked.where("a != b")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -40,8 +40,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     state = None
     for _ in range(MAX_ROUNDS):
         large = _to_smallest(_both_ways(current), only_larger=True)
-        downhill = large.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-        current = _to_smallest(downhill, only_larger=False).checkpoint()
+        downhill = large.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        current = _to_smallest(downhill, only_larger=False).distinct().checkpoint()
         previous, state = state, current.agg(
             F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
         ).first()

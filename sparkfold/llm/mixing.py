@@ -30,7 +30,8 @@ TOTAL_SHARE = 1.5
 MAX_COPIES = 2
 GROUP_ROWS = 1000
 NEWTON_STEPS = 60
-TOLERANCE = 1e-9
+#: Relative miss of a source's target at which its tilt is settled.
+TOLERANCE = 1e-5
 
 
 def source_targets(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, total_share: float = TOTAL_SHARE) -> DataFrame:
