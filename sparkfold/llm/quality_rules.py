@@ -174,7 +174,10 @@ def judge_quality(docs: DataFrame, thresholds: tuple[Threshold, ...] = THRESHOLD
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass every rule, with their own columns and nothing else."""
     judged = judge_quality(docs.select(F.struct(*docs.columns).alias("_row"), "text"))
-    return judged.where("kept").select("_row.*")
+    # The optimizer would move the filter below the metrics and compute them again for every word.
+    # It leaves filters above a column that depends on the row's place.
+    placed = judged.withColumn("_place", F.monotonically_increasing_id())
+    return placed.where("kept AND _place >= 0").select("_row.*")
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
