@@ -244,6 +244,11 @@ class TrainResult:
     epoch_rows: list = field(default_factory=list)
 
 
+def one_task_per_worker(examples: DataFrame, workers: int) -> DataFrame:
+    """Partition examples so that each worker number has a partition of its own."""
+    return examples.repartitionById(max(workers, 1), "worker")
+
+
 def fit_averaged(
     examples: DataFrame,
     network: Network,
@@ -313,7 +318,7 @@ def fit_averaged(
             last_round = stored.agg(F.max("round")).collect()[0][0]
         else:
             cached = (
-                batched.repartition(max(workers, 1), "worker")
+                one_task_per_worker(batched, workers)
                 .sortWithinPartitions("worker", "round", "rank")
                 .persist(StorageLevel.MEMORY_AND_DISK)
             )
@@ -327,9 +332,8 @@ def fit_averaged(
                 rows_of_round = (
                     stored.filter((F.col("_sf_bucket") == rnd // ROUNDS_PER_BUCKET) & (F.col("round") == rnd))
                     .drop("_sf_bucket")
-                    .repartition(max(workers, 1), "worker")
-                    .sortWithinPartitions("worker", "rank")
                 )
+                rows_of_round = one_task_per_worker(rows_of_round, workers).sortWithinPartitions("worker", "rank")
             else:
                 rows_of_round = cached.filter(F.col("round") == rnd)
             out = rows_of_round.mapInArrow(task, WORKER_OUTPUT)

@@ -91,7 +91,7 @@ def test_fixed_lstm_matches_loops_and_leaves_empty_documents_unscored(spark):
     docs = tokenized(spark, tables)
     vocab = build_vocab(docs, min_count=5)
     n_vocab = vocab.count() + 2
-    enc = encode_tokens(docs, vocab, max_tokens=32).select("doc_id", "ids").orderBy("doc_id").collect()
+    enc = encode_tokens(docs, vocab).select("doc_id", "ids").orderBy("doc_id").collect()
     w = tm.fixed_lstm_weights(n_vocab)
     checked = 0
     for r in enc:

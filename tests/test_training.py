@@ -3,11 +3,12 @@
 import hashlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from sparkfold.kernels.networks import Layer, Network
 from sparkfold.kernels.updaters import Updater
-from sparkfold.operators.training import fit_averaged, score
+from sparkfold.operators.training import fit_averaged, one_task_per_worker, score
 
 
 def _hash(seed, epoch, i):
@@ -149,3 +150,10 @@ def test_staged_rounds_equal_cached_rounds(spark):
     for (_, _, a), (_, _, b), w in zip(cached.round_weights, staged.round_weights, want):
         np.testing.assert_array_equal(a["0_W"], b["0_W"])
         np.testing.assert_allclose(np.append(b["0_W"][:, 0], b["0_b"]), w, rtol=1e-10, atol=1e-12)
+
+
+@pytest.mark.parametrize("workers", [2, 4, 8])
+def test_every_worker_has_a_task_of_its_own(spark, workers):
+    rows = spark.range(100).withColumn("worker", (F.col("id") % workers).cast("int"))
+    placed = one_task_per_worker(rows, workers).select("worker", F.spark_partition_id().alias("task")).distinct()
+    assert placed.count() == workers == placed.select("task").distinct().count()
