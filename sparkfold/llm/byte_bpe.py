@@ -39,6 +39,8 @@ CACHE_WORDS = 400_000
 SLICE_CHARS = 500_000
 #: From this many bytes on, a word is merged with a heap.
 LONG_WORD = 100
+#: Stands for the rank of a pair that the vocabulary does not merge.
+NO_MERGE = np.int64(1 << 62)
 
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: The split pattern of byte-level BPE vocabularies.
@@ -74,6 +76,8 @@ class Vocabulary:
             self.merges[ids[a] << 32 | ids[b]] = rank << 32 | ids[a + b]
         self.pairs = np.array(sorted(self.merges), np.int64)
         self.merged = np.array([self.merges[p] for p in self.pairs.tolist()], np.int64)
+        first = np.array(self.byte_ids, np.int64)
+        self.byte_merges = self._merges_of(np.repeat(first, 256), np.tile(first, 256))
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
     def merge(self, words: list[bytes]) -> list[bytes]:
@@ -86,20 +90,25 @@ class Vocabulary:
             packed[i] = np.array(self._merge_long([self.byte_ids[b] for b in words[i]]), "<u4").tobytes()
         return packed
 
+    def _merges_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank and merged id of each pair, or ``NO_MERGE``."""
+        pairs = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pairs, self.merged[at], NO_MERGE)
+
     def _merge_short(self, words: list[bytes]) -> list[bytes]:
         """In each step every unfinished word merges all places of its lowest-ranked pair."""
-        none = np.int64(1 << 62)
-        ids = np.array(self.byte_ids)[np.frombuffer(b"".join(words), np.uint8)]
+        letters = np.frombuffer(b"".join(words), np.uint8).astype(np.int64)
+        ids = np.array(self.byte_ids, np.int64)[letters]
         word = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        merge = np.full(len(ids), NO_MERGE)
+        merge[:-1] = self.byte_merges[letters[:-1] << 8 | letters[1:]]
+        merge[:-1][word[1:] != word[:-1]] = NO_MERGE
         finished = []
         while len(ids):
-            pairs = np.r_[ids[:-1] << 32 | ids[1:], -1]
-            at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
-            last = np.r_[word[1:] != word[:-1], True]
-            merge = np.where((self.pairs[at] == pairs) & ~last, self.merged[at], none)
-            starts = np.flatnonzero(np.r_[True, last[:-1]])
+            starts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
             best = np.repeat(np.minimum.reduceat(merge, starts), np.diff(np.r_[starts, len(ids)]))
-            done = best == none
+            done = best == NO_MERGE
             finished.append((word[done], ids[done]))
             chosen = (merge == best) & ~done
             # In a run such as "aaaa" every second pair counts.
@@ -108,7 +117,12 @@ class Vocabulary:
             chosen &= (place - run) % 2 == 0
             ids = np.where(chosen, best & 0xFFFFFFFF, ids)
             keep = ~done & ~np.r_[False, chosen[:-1]]
-            ids, word = ids[keep], word[keep]
+            ids, word, merge, chosen = ids[keep], word[keep], merge[keep], chosen[keep]
+            # Only pairs that hold a merged token have changed.
+            changed = np.flatnonzero(chosen | np.r_[chosen[1:], False])
+            after = np.minimum(changed + 1, len(ids) - 1)
+            inside = (after > changed) & (word[after] == word[changed])
+            merge[changed] = np.where(inside, self._merges_of(ids[changed], ids[after]), NO_MERGE)
         word = np.concatenate([w for w, _ in finished] or [word])
         ids = np.concatenate([i for _, i in finished] or [ids])[np.argsort(word, kind="stable")].astype("<u4").tobytes()
         ends = 4 * np.cumsum(np.bincount(word, minlength=len(words)))
