@@ -21,6 +21,8 @@ from . import layers as L
 
 # Largest input projection (all steps of a batch at once) that prediction computes in one product.
 PROJECTION_BYTES = 64 * 1024 * 1024
+# Padded tokens (documents times steps) that one LSTM training pass holds at most; a longer document has its own pass.
+PASS_TOKENS = 4096
 
 
 @dataclass
@@ -270,6 +272,25 @@ class Network:
         return z, (xs, cache), h
 
     def _lstm_loss_grad(self, params, inputs, targets):
+        """Loss and gradients of a minibatch of whole documents.
+
+        Documents of similar length share a pass; the passes' gradients, weighted by their
+        documents, add up to those of the minibatch, so memory is bounded by one pass.
+        """
+        ids, mask = inputs
+        lengths = mask.sum(axis=1).astype(np.int64)
+        loss, grads = 0.0, {name: np.zeros_like(p) for name, p in params.items()}
+        for rows in length_groups(lengths):
+            steps = lengths[rows].max()
+            part, part_grads = self._lstm_pass(params, (ids[rows, :steps], mask[rows, :steps]), targets[rows])
+            share = len(rows) / len(ids)
+            loss += share * part
+            for name, grad in part_grads.items():
+                grads[name] += share * grad
+        return self._regularise(params, loss, grads)
+
+    def _lstm_pass(self, params, inputs, targets):
+        """Mean loss and gradients of documents run together, without the weight penalty."""
         ids, mask = inputs
         z, (xs, cache), h_last = self._lstm_forward(params, ids, mask)
         loss, dz = self._output_loss(z, targets)
@@ -314,7 +335,19 @@ class Network:
         d_r = h_prev_all.reshape(bsz * steps, hsize).T @ flat_dz
         np.add.at(grads["0_W"], ids.reshape(-1), flat_dz @ w.T)
         grads["1_RW"] = np.concatenate([d_r, d_p.T], axis=1)
-        return self._regularise(params, loss, grads)
+        return loss, grads
+
+
+def length_groups(lengths: np.ndarray, most: int | None = None) -> list[list[int]]:
+    """Row numbers in groups of similar length, each of at most ``most`` padded tokens or a single row."""
+    most = PASS_TOKENS if most is None else most
+    groups: list[list[int]] = []
+    for row in np.argsort(lengths, kind="stable").tolist():
+        if groups and (len(groups[-1]) + 1) * lengths[row] <= most:
+            groups[-1].append(row)
+        else:
+            groups.append([row])
+    return groups
 
 
 def from_spec(spec: dict, n_vocab: int | None = None, n_outputs: int | None = None) -> Network:

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from sparkfold.kernels import networks
 from sparkfold.kernels.networks import Layer, Network
 from sparkfold.kernels.updaters import Updater
 
@@ -69,6 +70,24 @@ def test_lstm_padding_changes_nothing():
     np.testing.assert_array_equal(short, long)
 
 
+def test_lstm_passes_add_up_to_the_minibatch(monkeypatch):
+    layers = [Layer("embedding", 4, activation="identity"), Layer("lstm", 5, activation="softsign"),
+              Layer("output", 3, activation="softmax")]
+    net = Network("lstm", (None,), layers, "mcxent", l2=0.01, seed=7, n_vocab=9)
+    rng = np.random.default_rng(4)
+    lengths = np.array([3, 40, 1, 7, 6, 2])
+    mask = (np.arange(40)[None, :] < lengths[:, None]).astype(float)
+    ids = rng.integers(1, 9, mask.shape) * mask.astype(int)
+    targets = rng.integers(0, 3, 6)
+    whole_loss, whole = net.loss_grad(net.init(), (ids, mask), targets)
+    monkeypatch.setattr(networks, "PASS_TOKENS", 12)
+    assert networks.length_groups(lengths) == [[2, 5, 0], [4], [3], [1]]
+    loss, grads = net.loss_grad(net.init(), (ids, mask), targets)
+    assert loss == pytest.approx(whole_loss, abs=1e-12)
+    for name, grad in whole.items():
+        np.testing.assert_allclose(grads[name], grad, atol=1e-12)
+
+
 @pytest.mark.parametrize("name", ["sgd", "adam", "nesterov"])
 def test_update_rules_by_hand(name):
     w = {"a_W": np.array([1.0, -2.0])}
