@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..kernels.networks import Layer, Network
 from ..kernels.updaters import Updater
-from ..sources.models import load_description, load_params, save_params
+from ..sources.models import load_described_params, save_params
 from .metrics import accuracy
 from .training import LOSS_HISTORY_SCHEMA, ModelState, fit_averaged, params_frame, score
 
@@ -50,8 +50,9 @@ class NetworkModel(Model):
 
     @staticmethod
     def load_from(spark: SparkSession, folder: str) -> "NetworkModel":
-        network = Network.from_description(load_description(spark, folder)["network"])
-        state = ModelState.from_chunks(load_params(spark, folder).collect(), network.shapes)
+        description, params = load_described_params(spark, folder)
+        network = Network.from_description(description["network"])
+        state = ModelState.from_chunks(params.collect(), network.shapes)
         return NetworkModel(network, state)
 
 

@@ -31,7 +31,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..kernels.networks import Network
+from ..kernels.networks import Network, length_groups
 from ..kernels.updaters import Updater
 from ..session import job_folder, ship_package
 from .batching import assign_batches
@@ -382,7 +382,6 @@ def loss_history_frame(spark: SparkSession, result: TrainResult) -> DataFrame:
 # --- scoring ----------------------------------------------------------------------------------
 
 SCORE_BATCH = 1024
-SEQUENCE_BATCH = 64
 
 
 def score(
@@ -421,12 +420,11 @@ def score(
                     probs = [None] * len(part)
                     preds = [None] * len(part)
                     idx = np.flatnonzero(usable)
+                    chunks = [idx] if len(idx) else []
                     if net.kind == "lstm":
-                        # Similar lengths share a batch, so little padding is computed.
-                        lengths = part[input_col].map(lambda v: 0 if v is None else len(v)).to_numpy()
-                        idx = idx[np.argsort(lengths[idx], kind="stable")]
-                    for lo in range(0, len(idx), SEQUENCE_BATCH if net.kind == "lstm" else len(idx) or 1):
-                        chunk = idx[lo : lo + (SEQUENCE_BATCH if net.kind == "lstm" else len(idx))]
+                        # Similar lengths share a pass, so little padding is computed.
+                        chunks = [idx[rows] for rows in length_groups(part[input_col].iloc[idx].map(len).to_numpy())]
+                    for chunk in chunks:
                         p = net.predict(w, prepare_inputs(net, part.iloc[chunk]))
                         for j, row in zip(chunk, p):
                             probs[j] = row.tolist()

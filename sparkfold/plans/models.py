@@ -10,7 +10,7 @@ from ..kernels.networks import Network, from_spec
 from ..kernels.updaters import Updater
 from ..kernels.updaters import from_spec as updater_from_spec
 from ..operators.training import ModelState, TrainResult, loss_history_frame, params_frame
-from ..sources.models import load_description, load_params, save_params
+from ..sources.models import load_described_params, load_params, save_params
 from ..sources.tables import read_table, write_versioned
 
 
@@ -44,10 +44,9 @@ def save_model(spark: SparkSession, result: TrainResult, folder: str, extra: dic
 
 
 def load_model(spark: SparkSession, folder: str) -> tuple[Network, ModelState, dict]:
-    description = load_description(spark, folder)
+    description, params = load_described_params(spark, folder)
     network = Network.from_description(description["network"])
-    rows = load_params(spark, folder).collect()
-    return network, ModelState.from_chunks(rows, network.shapes), description
+    return network, ModelState.from_chunks(params.collect(), network.shapes), description
 
 
 def tensor_summary(params: DataFrame) -> DataFrame:

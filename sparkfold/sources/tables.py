@@ -53,10 +53,15 @@ def latest_version(spark: SparkSession, path: str) -> str:
 
 
 def write_versioned(
-    df: DataFrame, path: str, partition_by: list[str] | None = None
+    df: DataFrame, path: str, partition_by: list[str] | None = None, description: str | None = None
 ) -> str:
-    """Write ``df`` as a new version of the table at ``path`` and return the version folder."""
+    """Write ``df`` as a new version of the table at ``path`` and return the version folder.
+
+    A ``description`` is stored beside the folder before the table, whose commit completes both.
+    """
     target = f"{path.rstrip('/')}/{_new_version()}"
+    if description is not None:
+        write_text_file(df.sparkSession, f"{target}.json", description)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

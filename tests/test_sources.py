@@ -5,6 +5,7 @@ import struct
 import tempfile
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from sparkfold.kernels.networks import Layer, Network
@@ -14,7 +15,7 @@ from sparkfold.plans.models import load_model, save_model
 from sparkfold.sources.corpus import lines_from_folder, read_labeled_folder
 from sparkfold.sources.examples import read_examples, write_examples
 from sparkfold.sources.idx import read_idx_folder, validate_files, list_idx_files
-from sparkfold.sources.models import load_vocab, save_vocab
+from sparkfold.sources.models import PARAMS_SCHEMA, load_described_params, load_vocab, save_params, save_vocab
 
 
 def test_text_folder_line_numbers_across_blocks(spark):
@@ -128,3 +129,13 @@ def test_text_folder_without_trailing_newline_and_empty_file(spark):
     open(os.path.join(folder, "empty.tsv"), "w").close()
     got = sorted((os.path.basename(r.file), r.line_no, r.line) for r in lines_from_folder(spark, folder).collect())
     assert got == [("c.tsv", 1, "pos\tfirst"), ("c.tsv", 2, "neg\tsecond")]
+
+
+def test_interrupted_save_leaves_the_earlier_model(spark, tmp_path):
+    params = spark.createDataFrame([("0_W", "weight", 0, [2], [1.0, 2.0])], PARAMS_SCHEMA)
+    save_params(params, str(tmp_path), {"name": "first"})
+    broken = params.withColumn("tensor", F.when(F.col("chunk") == 0, F.raise_error(F.lit("stopped"))).otherwise("x"))
+    with pytest.raises(Exception, match="stopped"):
+        save_params(broken, str(tmp_path), {"name": "second"})
+    description, stored = load_described_params(spark, str(tmp_path))
+    assert description == {"name": "first"} and stored.collect() == params.collect()
