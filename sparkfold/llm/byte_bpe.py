@@ -16,6 +16,7 @@ import functools
 import heapq
 import json
 import os
+import re
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -34,7 +35,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Words the lexicon holds at most; it is built on the driver and sent to every executor.
 LEXICON_WORDS = 50_000
 #: Words a worker remembers before it starts anew.
-CACHE_WORDS = 400_000
+CACHE_WORDS = 800_000
 #: Characters of text that are split into words at a time.
 SLICE_CHARS = 500_000
 #: From this many bytes on, a word is merged with a heap.
@@ -47,6 +48,10 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPLIT = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 )
+#: The same words of a text that holds ASCII only, for the standard library's faster matcher.
+ASCII_SPLIT = re.compile(
+    r"'(?:[stmd]|re|ve|ll)| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"
+)
 JVM_WORDS = r" ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 
 
@@ -148,6 +153,11 @@ class Vocabulary:
         return [i for i in ids if i >= 0]
 
 
+def split_words(text: str) -> list[str]:
+    """The words and blanks that are encoded on their own."""
+    return (ASCII_SPLIT if text.isascii() else SPLIT).findall(text)
+
+
 class Encoder:
     """Encode texts with a vocabulary and a lexicon of frequent words."""
 
@@ -157,7 +167,7 @@ class Encoder:
 
     def learn(self, words: set[str]) -> None:
         """Find the ids of words not met before: in the lexicon, else by merging."""
-        new = list(words - self.known.keys())
+        new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > CACHE_WORDS:
             self.known, new = {}, list(words)
         spelled = [w.encode("utf-8", "replace") for w in new]
@@ -170,8 +180,8 @@ class Encoder:
         """Each text's ids as little-endian 32-bit integers."""
         split, special = self.vocabulary.special_split, self.vocabulary.special
         parts = [split.split(t) if split else [t] for t in texts]
-        pieces = [[w for p in row for w in ([p] if p in special else SPLIT.findall(p))] for row in parts]
-        self.learn({w for row in pieces for w in row} - special.keys())
+        pieces = [[w for p in row for w in ([p] if p in special else split_words(p))] for row in parts]
+        self.learn(set().union(*pieces).difference(special))
         known = self.known
         if any(len(row) > 1 for row in parts):
             known = known | {t: np.array([i], "<u4").tobytes() for t, i in special.items()}

@@ -25,6 +25,7 @@ def odd_texts():
         "<|endoftext|>",
         "x" * 5000 + "ab" * 3000,
         *("".join(rng.choice(letters) for _ in range(rng.randrange(1, 200))) for _ in range(300)),
+        *("".join(rng.choice("ab's lL\x1c\x00\n\t\x0b.,!_12") for _ in range(rng.randrange(1, 200))) for _ in range(300)),
         "the of and " * 20_000,
     ]
 
