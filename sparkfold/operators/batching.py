@@ -41,7 +41,7 @@ def assign_batches(
     """
     h = seeded_hash(seed, epoch, F.col(id_col))
     hashed = df.withColumn("_sf_h", h).withColumn("worker", (F.col("_sf_h") % workers).cast("int"))
-    ranked = with_row_index(hashed, ["_sf_h", id_col], "_sf_rank", partition_by=["worker"])
+    ranked = with_row_index(hashed, ["_sf_h", id_col], "_sf_rank", partition_by=["worker"], max_groups=workers)
     step = F.floor(F.col("_sf_rank") / batch_size).cast("int")
     return (
         ranked.withColumn("step", step)

@@ -22,6 +22,8 @@ _LOCAL_BITS = 33
 _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
 # Target bytes per range partition when the partition count is derived from the plan's size estimate.
 RANGE_PARTITION_BYTES = 64 * 1024 * 1024
+# Groups whose first numbers are sent to every executor, if the caller promises no more.
+BROADCAST_GROUPS = 100_000
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -51,10 +53,13 @@ def with_row_index(
     index_col: str = "row_index",
     partition_by: Sequence[str] | str = (),
     num_partitions: int | None = None,
+    max_groups: int | None = None,
 ) -> DataFrame:
     """Add a 0-based gapless ``index_col`` following ``order_by`` (which must be unique).
 
-    With ``partition_by`` the numbering restarts at 0 in every group.  The
+    With ``partition_by`` the numbering restarts at 0 in every group.  If the
+    caller knows that there are at most ``max_groups`` of them, and that is no
+    more than ``BROADCAST_GROUPS``, rows are not shuffled by group.  The
     result is checkpointed to the session's shared checkpoint folder.  The
     number of range partitions follows the estimated input size (see
     ``range_partitions``) unless ``num_partitions`` is given.
@@ -93,6 +98,8 @@ def with_row_index(
     if not groups:
         return indexed
     first = indexed.groupBy(*groups).agg(F.min(index_col).alias("_sf_first"))
+    if max_groups is not None and max_groups <= BROADCAST_GROUPS:
+        first = F.broadcast(first)
     return (
         indexed.join(first, groups)
         .withColumn(index_col, F.col(index_col) - F.col("_sf_first"))

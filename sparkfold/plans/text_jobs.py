@@ -22,7 +22,7 @@ from ..operators.vocab import (
     word_counts,
 )
 from ..session import job_folder
-from ..sources.corpus import quarantine, read_labeled_text
+from ..sources.corpus import labeled_lines, quarantine, read_labeled_text
 from ..sources.models import load_vocab, save_vocab
 from ..sources.tables import read_table, write_versioned
 
@@ -35,11 +35,21 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tokenized(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents with their token lists, tokenized once before the numbering checkpoint."""
+    """Numbered documents with their token lists."""
     lines = read_table(spark, tables_dir, "corpus_lines")
     return read_labeled_text(lines, derive={"tokens": tokenize("text")})
 
 
+def labeled_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels and texts for jobs that need no document numbers."""
+    return labeled_lines(read_table(spark, tables_dir, "corpus_lines")).select("label", "text")
+
+
+def labeled_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels and token lists for jobs that need no document numbers."""
+    return labeled_texts(spark, tables_dir).select("label", tokenize("text").alias("tokens"))
+
+
 # --- SQL building blocks -------------------------------------------------
 
 DOCUMENTS_CTE = """
@@ -174,21 +184,21 @@ FROM tok"""
 # --- vocabularies ----------------------------------------------------------
 
 def word_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return word_counts(tokenized(spark, tables_dir))
+    return word_counts(labeled_tokens(spark, tables_dir))
 
 
 WORD_COUNTS_SQL = f"WITH {DOCUMENTS_CTE} SELECT token, n FROM counts"
 
 
 def build_vocab_job(spark: SparkSession, tables_dir: str, min_count: int = 5) -> DataFrame:
-    return build_vocab(tokenized(spark, tables_dir), min_count=min_count)
+    return build_vocab(labeled_tokens(spark, tables_dir), min_count=min_count)
 
 
 BUILD_VOCAB_SQL = f"WITH {DOCUMENTS_CTE}{_vocab_cte(5)} SELECT token, token_id, n FROM vocab"
 
 
 def build_vocab_capped(spark: SparkSession, tables_dir: str, max_size: int = 20000) -> DataFrame:
-    return build_vocab(tokenized(spark, tables_dir), min_count=1, max_size=max_size)
+    return build_vocab(labeled_tokens(spark, tables_dir), min_count=1, max_size=max_size)
 
 
 BUILD_VOCAB_CAPPED_SQL = f"""WITH {DOCUMENTS_CTE}{_vocab_cte(1)}
@@ -196,7 +206,7 @@ SELECT token, token_id, n FROM vocab WHERE token_id < 20002"""
 
 
 def build_label_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_label_index(documents(spark, tables_dir))
+    return build_label_index(labeled_texts(spark, tables_dir))
 
 
 BUILD_LABEL_INDEX_SQL = f"WITH {DOCUMENTS_CTE}{LABELS_CTE} SELECT label, label_id, n FROM label_index"
@@ -204,7 +214,7 @@ BUILD_LABEL_INDEX_SQL = f"WITH {DOCUMENTS_CTE}{LABELS_CTE} SELECT label, label_i
 
 def corpus_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: documents, tokens, distinct words, true longest document, labels, empty documents."""
-    docs = tokenized(spark, tables_dir).select("label", F.size("tokens").alias("k"), "tokens")
+    docs = labeled_tokens(spark, tables_dir).select("label", F.size("tokens").alias("k"), "tokens")
     per_doc = docs.agg(
         F.count(F.lit(1)).alias("n_documents"),
         F.coalesce(F.sum("k"), F.lit(0)).cast("bigint").alias("n_tokens"),
@@ -362,7 +372,7 @@ def _first_k_reaching(share_num: int, share_den: int):
 
 def sequence_length_profile(spark: SparkSession, tables_dir: str, length: int = SEQUENCE_LENGTH) -> DataFrame:
     """Per label: counts, exact p50/p90 from a length histogram, longest, cut tokens and padding."""
-    docs = tokenized(spark, tables_dir).select("label", F.size("tokens").alias("k"))
+    docs = labeled_tokens(spark, tables_dir).select("label", F.size("tokens").alias("k"))
     hist = docs.groupBy("label", "k").agg(F.count(F.lit(1)).alias("c"))
     w = Window.partitionBy("label").orderBy("k")
     cum = hist.select(
@@ -404,7 +414,7 @@ COVERAGE_MIN_COUNTS = (1, 2, 5, 20)
 
 def vocab_coverage(spark: SparkSession, tables_dir: str, min_counts=COVERAGE_MIN_COUNTS) -> DataFrame:
     """Share of each label's tokens outside the vocabulary, for several minimum counts."""
-    docs = tokenized(spark, tables_dir)
+    docs = labeled_tokens(spark, tables_dir)
     per_label = docs.select("label", F.explode("tokens").alias("token")).groupBy("label", "token").agg(
         F.count(F.lit(1)).alias("c")
     )
@@ -466,7 +476,7 @@ FROM label_tokens lt CROSS JOIN mc"""
 
 def save_vocab_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build, store and reload the word vocabulary and label index of the corpus."""
-    docs = tokenized(spark, tables_dir)
+    docs = labeled_tokens(spark, tables_dir)
     folder = out_dir or job_folder(spark, "vocab")
     save_vocab(build_vocab(docs, min_count=1), build_label_index(docs), folder)
     words, labels = load_vocab(spark, folder)
@@ -490,7 +500,7 @@ def approx_top_words(spark: SparkSession, tables_dir: str, k: int = 100, error:
     import math
 
     tracked = max(10000, math.ceil(8 / error))
-    tokens = tokenized(spark, tables_dir).select(F.explode("tokens").alias("token"))
+    tokens = labeled_tokens(spark, tables_dir).select(F.explode("tokens").alias("token"))
     top = tokens.agg(F.expr(f"approx_top_k(token, {int(k)}, {int(tracked)})").alias("top"))
     return top.select(F.explode("top").alias("t")).select(
         F.col("t.item").alias("token"), F.col("t.count").cast("bigint").alias("n_est")
@@ -499,7 +509,7 @@ def approx_top_words(spark: SparkSession, tables_dir: str, k: int = 100, error:
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per label: exact document count and a HyperLogLog estimate of its distinct tokens."""
-    docs = tokenized(spark, tables_dir)
+    docs = labeled_tokens(spark, tables_dir)
     n_docs = docs.groupBy("label").agg(F.count(F.lit(1)).alias("n_docs"))
     distinct = docs.select("label", F.explode("tokens").alias("token")).groupBy("label").agg(
         F.approx_count_distinct("token", rsd).alias("distinct_est")
@@ -511,7 +521,7 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str, rsd: float = 0.0
 
 def approx_length_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
     """Per label: document count and approximate 50th, 90th and 99th percentiles of token counts."""
-    docs = tokenized(spark, tables_dir).select("label", F.size("tokens").alias("k"))
+    docs = labeled_tokens(spark, tables_dir).select("label", F.size("tokens").alias("k"))
     q = F.percentile_approx("k", [0.5, 0.9, 0.99], accuracy)
     return docs.groupBy("label").agg(F.count(F.lit(1)).alias("n_docs"), q.alias("q")).select(
         "label",
@@ -530,7 +540,7 @@ def label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     Shows spellings such as ``pos``, `` pos`` and ``Pos`` side by side before a
     label index treats them as distinct classes.
     """
-    docs = documents(spark, tables_dir)
+    docs = labeled_texts(spark, tables_dir)
     counts = docs.groupBy("label").agg(F.count(F.lit(1)).alias("n_docs"))
     folded = counts.withColumn("canonical", F.lower(F.trim(F.col("label"))))
     total = F.sum("n_docs").over(Window.partitionBy("canonical"))
@@ -549,7 +559,7 @@ FROM c"""
 
 def conflicting_text_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Texts that occur on several lines with more than one distinct label."""
-    docs = documents(spark, tables_dir)
+    docs = labeled_texts(spark, tables_dir)
     grouped = docs.groupBy("text").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.array_sort(F.collect_set("label")).alias("labels"),

@@ -34,35 +34,49 @@ def quarantine(lines: DataFrame) -> DataFrame:
     )
 
 
+def _placed_texts(lines: DataFrame) -> DataFrame:
+    """``place, label, text`` of every distinct well-formed line.
+
+    ``place`` is a struct of file and line number: it stays comparable where one of them is null.
+    """
+    return (
+        lines.select(F.struct("file", "line_no").alias("place"), "line")
+        .dropDuplicates(["place"])
+        .filter(malformed_reason("line").isNull())
+        .select("place", line_label("line").alias("label"), line_text("line").alias("text"))
+    )
+
+
+def labeled_lines(lines: DataFrame) -> DataFrame:
+    """``file, line_no, label, text`` of every distinct well-formed line, without numbering them."""
+    return _placed_texts(lines).select("place.file", "place.line_no", "label", "text")
+
+
 def read_labeled_text(
     lines: DataFrame, on_malformed: str = "drop", derive: dict | None = None
 ) -> DataFrame:
     """Documents of a line listing, numbered by (file, line_no) over all distinct lines.
 
+    Only the keys are numbered and checkpointed.  The texts are shuffled once,
+    to drop repeated lines, and meet their numbers in that partitioning.
     ``derive`` maps new column names to expressions over ``label`` and
-    ``text`` (for example the token list).  They are computed before the
-    numbering checkpoint, so later stages that reuse the documents read them
-    back instead of computing them again.
+    ``text`` (for example the token list).
     """
     if on_malformed not in ("drop", "error"):
         raise ValueError("on_malformed must be 'drop' or 'error'")
-    parsed = distinct_lines(lines.select("file", "line_no", "line")).select(
-        "file",
-        "line_no",
-        malformed_reason("line").alias("_sf_reason"),
-        line_label("line").alias("label"),
-        line_text("line").alias("text"),
-    )
-    for name, expr in (derive or {}).items():
-        parsed = parsed.withColumn(name, F.when(F.col("_sf_reason").isNull(), expr))
-    numbered = with_row_index(parsed, ["file", "line_no"], "doc_id")
     if on_malformed == "error":
-        bad = numbered.filter(F.col("_sf_reason").isNotNull()).select("file", "line_no").limit(1).collect()
+        bad = quarantine(lines).select("file", "line_no").limit(1).collect()
         if bad:
             raise MalformedLinesError(f"malformed line {bad[0]['line_no']} in {bad[0]['file']}")
-    extra = list(derive or {})
-    return numbered.filter(F.col("_sf_reason").isNull()).select(
-        "doc_id", "file", "line_no", "label", "text", *extra
+    keys = lines.select("file", "line_no").distinct()
+    numbers = with_row_index(keys, ["file", "line_no"], "doc_id").select(
+        F.struct("file", "line_no").alias("place"), "doc_id"
+    )
+    return (
+        _placed_texts(lines)
+        .join(numbers, "place")
+        .select("doc_id", "place.file", "place.line_no", "label", "text")
+        .withColumns(derive or {})
     )
 
 
