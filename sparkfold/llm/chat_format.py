@@ -5,11 +5,12 @@ Records are cut where a line starts with a speaker marker ("User:", "### Assista
 each piece's marker, length, number of lines and question mark.  Its probabilities come
 from counts over all rows whose role is known.  Viterbi's best path gives the roles.
 
-A conversation may be of any length: it is cut into chunks, each summed up as a matrix of
-best scores between its first and last role; a pass over these matrices fixes the roles
-at the chunks' ends, and the chunks are then decoded on their own.
+A conversation may be of any length: all pieces are numbered in order and cut by number into
+chunks, each summed up as a matrix of best scores between its first and last role; a pass
+over these matrices fixes the roles at the chunks' ends, and the chunks are then decoded on
+their own.  Only features are gathered; the texts meet their roles by number.
 
-Defined results for odd rows: a null conv_id is a conversation of its own; null turns come
+Defined results for odd rows: rows with a null conv_id are one conversation; null turns come
 first; a null text is an empty piece; rows equal in place are ordered by text; roles the
 model does not know are not learned from; an empty table gives an empty result; extra
 columns are ignored.
@@ -24,7 +25,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkfold.session import checkpoint_dir, ship_package
+from sparkfold.operators.indexing import with_row_index
+from sparkfold.session import ship_package
 
 ROLES = ("system", "user", "assistant")
 #: Speaker names that transcripts use for each role.
@@ -37,6 +39,7 @@ NAMES = "|".join(n for names in MARKERS.values() for n in names)
 MARKER = rf"(?i)(?:[#*\s]*(?:{NAMES})[*\s]*:[*]*|#+[ ]*(?:{NAMES})[ ]*(?=\n|$)|<\|(?:{NAMES})\|>)[ ]*\n?"
 #: Weight of the belief that a marker names the role it stands for, in counted rows.
 MARKER_BELIEF = 1000.0
+#: Most pieces that are gathered in one chunk, whatever their turn numbers are.
 CHUNK_TURNS = 256
 FEATURES = ("marker", "length", "lines", "question")
 
@@ -154,12 +157,14 @@ def learn_roles(pieces: DataFrame) -> RoleModel:
 def recover_roles(pieces: DataFrame, model: RoleModel, chunk_turns: int = CHUNK_TURNS) -> DataFrame:
     """``conv_id, turn, piece, content, given_role, role`` with roles from the best path."""
     ship_package(pieces.sparkSession)
-    checkpoint_dir(pieces.sparkSession)
     place = ("turn", "piece", "content", "given_role")
+    # The last key spreads equal rows over the range partitions; which of them comes first makes no difference.
+    numbered = with_row_index(
+        pieces.withColumn("_copy", F.monotonically_increasing_id()), ["conv_id", *place, *FEATURES, "_copy"], "number"
+    )
     chunks = (
-        pieces.withColumn("chunk", F.floor(F.col("turn") / chunk_turns))
-        .groupBy("conv_id", "chunk")
-        .agg(F.array_sort(F.collect_list(F.struct(*place, *FEATURES))).alias("rows"))
+        numbered.groupBy("conv_id", F.floor(F.col("number") / chunk_turns).alias("chunk"))
+        .agg(F.array_sort(F.collect_list(F.struct("number", *FEATURES))).alias("rows"))
         .checkpoint()
     )
 
@@ -182,7 +187,8 @@ def recover_roles(pieces: DataFrame, model: RoleModel, chunk_turns: int = CHUNK_
                 [ROLES[k] for k in model.decode(model.scores(rows), first, last)]
                 for rows, first, last in zip(frame["rows"], frame["first"], frame["last"])
             ]
-            yield frame[["conv_id", "rows"]].assign(roles=roles)
+            numbers = [row["number"] for rows in frame["rows"] for row in rows]
+            yield pd.DataFrame({"number": numbers, "role": [role for path in roles for role in path]})
 
     conv = pieces.schema["conv_id"].dataType.simpleString()
     ends = (
@@ -194,14 +200,12 @@ def recover_roles(pieces: DataFrame, model: RoleModel, chunk_turns: int = CHUNK_
         .withColumnRenamed("chunk", "_chunk")
     )
     same = F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("chunk") == F.col("_chunk"))
-    rows = chunks.schema["rows"].dataType.simpleString()
-    return (
+    roles = (
         chunks.join(ends, same)
-        .select("conv_id", "rows", "first", "last")
-        .mapInPandas(decode, f"conv_id {conv}, rows {rows}, roles array<string>")
-        .select("conv_id", F.inline(F.arrays_zip("rows", "roles")))
-        .select("conv_id", *[f"rows.{c}" for c in place], F.col("roles").alias("role"))
+        .select("rows", "first", "last")
+        .mapInPandas(decode, "number long, role string")
     )
+    return numbered.join(roles, "number").select("conv_id", *place, "role")
 
 
 def render_turn(role: Column, content: Column) -> Column:

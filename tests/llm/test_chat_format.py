@@ -33,6 +33,25 @@ def test_held_out_roles_and_chunks(spark):
     assert sorted(map(str, chunked.collect())) == sorted(map(str, roles.collect()))
 
 
+def test_chunks_are_bounded_whatever_the_turns(spark):
+    class Bounded(chat.RoleModel):
+        def scores(self, features):
+            assert len(features) <= 16
+            return chat.RoleModel.scores(self, features)
+
+    # Made-up turns without a conversation or a number, half of them equal, and a long conversation that repeats one number.
+    texts = ["Same?" if i % 2 else f"User: {'word ' * (i % 40)}" for i in range(300)]
+    rows = [(c, t, None, text, "x") for c, t in ((None, None), (7, 3)) for text in texts]
+    pieces = chat.cut_pieces(spark.createDataFrame(rows, SCHEMA).repartition(5))
+    counts = ({"user": 5}, {("user", "assistant"): 9, ("assistant", "user"): 7}, {("question", "user", "true"): 3})
+    got = chat.recover_roles(pieces, Bounded(*counts), chunk_turns=16).collect()
+    model = chat.RoleModel(*counts)
+    for conv in (None, 7):
+        whole = sorted((r.asDict() for r in pieces.collect() if r.conv_id == conv), key=lambda r: (r["content"], r["marker"]))
+        want = [(r["content"], chat.ROLES[k]) for r, k in zip(whole, model.decode(model.scores(whole)))]
+        assert sorted((r.content, r.role) for r in got if r.conv_id == conv) == sorted(want)
+
+
 def test_viterbi_finds_the_best_of_all_paths():
     rng = np.random.default_rng(1)
     model = chat.RoleModel({"user": 5}, {("user", "assistant"): 9, ("assistant", "user"): 7}, {})
