@@ -1,12 +1,13 @@
-"""Remove repeated passages of three or more lines across a corpus.
+"""Remove repeated passages of three or more lines, and repeated shorter texts, across a corpus.
 
-Every run of three consecutive non-blank lines is hashed.  The first place of each
+Every run of three consecutive non-blank lines is hashed; a text of one or two is one
+shorter window, which only equal texts share.  The first place of each
 window (smallest doc_id, then line) stays; all later places are covered, and a line
 goes when any covered window holds it.  Only 128-bit hashes and positions are
 shuffled for the search; the texts move once, to meet their covered lines.
 
-Defined results for odd rows: a null text stays null and documents with fewer than
-three non-blank lines stay as they are; blank lines are never hashed and stay; of
+Defined results for odd rows: a null text stays null and documents without non-blank
+lines stay as they are; blank lines are never hashed and stay; of
 rows that share a doc_id the windows count as one document's; an empty table gives
 an empty result; extra columns pass through.
 """
@@ -25,25 +26,29 @@ def _has_word(line: Column) -> Column:
 
 
 def line_windows(docs: DataFrame) -> DataFrame:
-    """One row per three-line window: doc_id, ``at`` (its first line among the non-blank ones), two hashes."""
+    """One row per window: doc_id, ``at`` (its first line among the non-blank ones), two hashes."""
     lines = F.col("_lines")
+    width = F.least(F.size(lines), F.lit(WINDOW))
     hashed = F.transform(
-        F.sequence(F.lit(0), F.size(lines) - WINDOW),
+        F.sequence(F.lit(0), F.size(lines) - width),
         lambda i: F.struct(
             i.alias("at"),
             F.xxhash64(*[F.get(lines, i + k) for k in range(WINDOW)]).alias("h1"),
-            F.xxhash64(F.lit(WINDOW), *[F.get(lines, i + k) for k in range(WINDOW)]).alias("h2"),
+            F.xxhash64(width, *[F.get(lines, i + k) for k in range(WINDOW)]).alias("h2"),
         ),
     )
     return (
         docs.select("doc_id", F.filter(F.split("text", "\n"), _has_word).alias("_lines"))
-        .where(F.size("_lines") >= WINDOW)
+        .where(F.size("_lines") > 0)
         .select("doc_id", F.inline(hashed))
     )
 
 
 def covered_lines(docs: DataFrame) -> DataFrame:
-    """Per document, the non-blank lines that lie in a window seen earlier: doc_id, ``covered`` (sorted)."""
+    """Per document, the non-blank lines that lie in a window seen earlier: doc_id, ``covered`` (sorted).
+
+    Windows count as three lines here, so numbers can pass the end of a shorter text.
+    """
     windows = line_windows(docs)
     # Copies of a hot window collapse in the partial aggregate; the join back splits its skewed key.
     first = (
@@ -73,6 +78,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     shortened = F.array_join(F.transform(kept, lambda i: F.get(F.col("_split"), i)), "\n")
     return (
         split.withColumn("_places", places)
+        .withColumn("covered", F.filter("covered", lambda k: k < F.size("_places")))
         .withColumns(
             {
                 "text": F.when(F.col("covered").isNull(), F.col("text")).otherwise(shortened),

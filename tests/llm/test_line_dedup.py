@@ -43,5 +43,15 @@ def test_later_passages_go(spark):
     assert got[4].text is None
 
 
+def test_copies_of_short_texts_go(spark):
+    # Lines made up for the test.
+    texts = ["one", "one", "one\ntwo", "\none\n \ntwo", "two\none", "one\ntwo\nthree", "two", "one\n", "x\none\ntwo"]
+    rows = [(i, text, "x") for i, text in enumerate(texts)]
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
+    gone = {1: (1, 1, ""), 3: (2, 2, "\n "), 7: (1, 1, "")}
+    want = {i: gone.get(i, (len(t.split()), 0, t)) for i, t in enumerate(texts)}
+    assert {r.doc_id: (r.n_lines, r.n_removed, r.text) for r in got} == want
+
+
 def test_empty_table(spark):
     assert line_dedup.drop_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
