@@ -13,7 +13,8 @@ distinct (source, size), and rounding works on hashed groups of about a thousand
 documents, so that no source has to fit one task.
 
 Defined results for odd rows: a null source is a source of its own and comes last; null
-and blank texts have size 0 and take nothing; equal rows are separate documents; an
+and blank texts have size 0 and take nothing; equal rows, and rows that share a doc_id or
+have none, are separate documents; an
 empty table gives an empty result; extra columns are ignored by ``balance``.
 """
 
@@ -22,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkfold.llm.distinct import distinct_rows, row_hashes
 from sparkfold.session import checkpoint_dir
 
 WORDS = r"[^\x20\x09-\x0D]+"
@@ -135,11 +137,20 @@ def _whole_copies(group: Column) -> Column:
     return F.aggregate(group, start, give, lambda acc: acc["copies"])
 
 
-def balance(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, total_share: float = TOTAL_SHARE) -> DataFrame:
-    """``doc_id, size, source_size, target, rate, copies`` for every document."""
+def balance(
+    docs: DataFrame,
+    weights: tuple[float, ...] = WEIGHTS,
+    total_share: float = TOTAL_SHARE,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """``doc_id, size, source_size, target, rate, copies`` and ``keep`` for every document."""
     checkpoint_dir(docs.sparkSession)
     sized = docs.select(
-        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long").alias("size")
+        "doc_id",
+        "source",
+        F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long").alias("size"),
+        F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id")).alias("_spread"),
+        *keep,
     ).checkpoint()
     targets = source_targets(sized, weights, total_share).checkpoint()
     numbered = sized.join(targets, sized["source"].eqNullSafe(targets["source"])).drop("source")
@@ -148,8 +159,8 @@ def balance(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, total_share:
     groups = F.ceil(F.col("documents") / GROUP_ROWS).cast("long")
     rated = numbered.join(tilts, "number").select(
         "number",
-        F.pmod(F.xxhash64("doc_id"), groups).alias("group"),
-        F.struct("size", "doc_id", F.round(rate, 6).alias("rate"), "source_size", "target").alias("doc"),
+        F.pmod("_spread", groups).alias("group"),
+        F.struct("size", "doc_id", F.round(rate, 6).alias("rate"), "source_size", "target", *keep).alias("doc"),
     )
     return (
         rated.groupBy("number", "group")
@@ -161,12 +172,15 @@ def balance(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, total_share:
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, total_share: float = TOTAL_SHARE) -> DataFrame:
-    """The mixed corpus: each document as often as its copies say.  ``doc_id`` must be unique."""
-    copies = balance(docs, weights, total_share).where("copies > 0").select("doc_id", "copies")
+    """The mixed corpus: each document as often as its copies say; equal rows add up their copies."""
+    hashes = row_hashes(docs.columns)
+    balanced = balance(docs.withColumns(hashes), weights, total_share, tuple(hashes))
+    copies = balanced.groupBy(*hashes).agg(F.sum("copies").alias("_copies")).where("_copies > 0")
     return (
-        docs.join(copies.withColumnsRenamed({"doc_id": "_id", "copies": "_copies"}), F.col("doc_id") == F.col("_id"))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .drop("_id", "_copies", "_copy")
+        distinct_rows(docs)
+        .join(copies, list(hashes))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
+        .select(docs.columns)
     )
 
 

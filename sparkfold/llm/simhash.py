@@ -27,10 +27,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfold.llm.components import connected_components
+from sparkfold.llm.distinct import distinct_rows, row_hashes
 from sparkfold.session import checkpoint_dir, ship_package
 
 SHINGLE_WORDS = 4
@@ -64,16 +65,18 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(counts.ravel() * 2 > len(hashes), bitorder="little").tobytes(), "little")
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, fp``: each document's fingerprint as a signed long."""
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id, fp`` and ``keep``: each document's fingerprint as a signed long."""
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [fingerprint(t.as_py(), shingle_words) for t in batch.column(1)]
-            yield pa.record_batch([batch.column(0), np.array(found, np.uint64).view(np.int64)], ["doc_id", "fp"])
+            columns = [batch.column(0), np.array(found, np.uint64).view(np.int64), *batch.columns[2:]]
+            yield pa.record_batch(columns, ["doc_id", "fp", *keep])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, fp long")
+    schema = ", ".join(["doc_id long", "fp long", *(f"{c} {docs.schema[c].dataType.simpleString()}" for c in keep)])
+    return docs.select("doc_id", "text", *keep).mapInArrow(run, schema)
 
 
 @functools.cache
@@ -188,19 +191,38 @@ def similar_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataF
     )
 
 
+def _classes(marked: DataFrame, value: Column, max_bits: int) -> DataFrame:
+    """``fp, first, component``: each fingerprint's smallest ``value`` and its group."""
+    classes = marked.groupBy("fp").agg(F.min(value).alias("first"))
+    components = connected_components(similar_fingerprints(classes, max_bits)).withColumnRenamed("node", "fp")
+    return classes.join(components, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id, fp, component_id``: the smallest doc_id reachable over links between fingerprints."""
     checkpoint_dir(docs.sparkSession)
     marked = fingerprints(docs, shingle_words).checkpoint()
-    classes = marked.groupBy("fp").agg(F.min("doc_id").alias("first"))
-    components = connected_components(similar_fingerprints(classes, max_bits)).withColumnRenamed("node", "fp")
-    classes = classes.join(components, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+    classes = _classes(marked, F.col("doc_id"), max_bits)
     smallest = classes.groupBy("component").agg(F.min("first").alias("component_id"))
     return marked.join(classes.join(smallest, "component").select("fp", "component_id"), "fp").select(
         "doc_id", "fp", "component_id"
     )
 
 
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """Exactly one row of each group of near copies: the one with the smallest doc_id.
+
+    Rows that share this doc_id are told apart by their hashes, and equal rows count as
+    one.  A row without a doc_id stays only if no row of its group has one.
+    """
+    checkpoint_dir(docs.sparkSession)
+    hashes = row_hashes(docs.columns)
+    marked = fingerprints(docs.withColumns(hashes), shingle_words, tuple(hashes)).checkpoint()
+    classes = _classes(marked, F.struct(F.col("doc_id").isNull(), "doc_id", *hashes), max_bits)
+    first = classes.groupBy("component").agg(F.min("first").alias("first")).select(*[f"first.{h}" for h in hashes])
+    return distinct_rows(docs).join(first, list(hashes), "left_semi").select(docs.columns)
+
+
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's fingerprint in hexadecimal and its group of near copies."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")

@@ -52,5 +52,18 @@ def test_sources_meet_their_targets(spark):
     assert words == sum(taken.values())
 
 
+def test_repeated_and_missing_ids_take_their_own_copies(spark):
+    # Made-up documents: equal rows, rows that share an id, and rows without one.
+    rows = [(1, "same " * 20, "a", "x")] * 5 + [(2, f"w{i} " * (5 + i), "a", "x") for i in range(20)]
+    rows += [(None, f"n{i} " * (5 + i), "b", None) for i in range(20)]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(4)
+    taken = mixing.balance(docs).agg(F.sum(F.col("copies") * F.col("size"))).first()[0]
+    mixed = mixing.mix(docs).collect()
+    assert sum(len(r.text.split()) for r in mixed) == taken
+    assert {r.doc_id for r in mixed} == {1, 2, None}
+    for text in {r.text for r in mixed}:
+        assert sum(r.text == text for r in mixed) <= 2 * sum(row[1] == text for row in rows)
+
+
 def test_empty_table(spark):
     assert mixing.balance(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -46,6 +46,16 @@ def test_documents(spark):
     assert {d: r.component_id for d, r in got.items()} == plain_components(fps)
 
 
+def test_one_row_of_each_group_stays(spark):
+    # Texts made up for the test; ids repeat or are missing.
+    a, b, c, d = (" ".join(f"{w}{i}" for i in range(50)) for w in "abcd")
+    rows = [(1, a, "x"), (1, a, "x"), (1, a, None), (2, a, "x"), (None, a, "x")]
+    rows += [(1, b, "x"), (None, c, "x"), (None, c, "x"), (None, d, "x"), (7, d, "x")]
+    got = simhash.drop_near_duplicates(spark.createDataFrame(rows, SCHEMA).repartition(3))
+    assert got.columns == spark.createDataFrame([], SCHEMA).columns
+    assert sorted((r.text, r.doc_id) for r in got.collect()) == [(a, 1), (b, 1), (c, None), (d, 7)]
+
+
 def test_every_near_pair_shares_a_key():
     rng = np.random.default_rng(1)
     a = rng.integers(0, 2**64, 20_000, np.uint64)
