@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from collections.abc import Iterator
 from itertools import chain
 
@@ -34,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from sparkfold.llm.byte_bpe import SPLIT, Vocabulary, split_words
+from sparkfold.llm.byte_bpe import ASCII_SPLIT, SPLIT, Vocabulary
 from sparkfold.session import job_folder, ship_package
 
 BYTE_FILE = "byte_bpe_50k.json"
@@ -49,9 +50,33 @@ HELD_PAIRS = 2_000_000
 SHARDS = 64
 BRANCHES = 8
 
+_LETTERS, _DIGITS, _BLANKS = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼-¾", r"\t-\r \x85\xa0"
+#: The words of byte-level BPE vocabularies in Latin-1 texts, for the standard library's faster matcher.
+LATIN_SPLIT = re.compile(
+    rf"'(?:[stmd]|re|ve|ll)| ?[{_LETTERS}]+| ?[{_DIGITS}]+| ?[^{_BLANKS}{_LETTERS}{_DIGITS}]+"
+    rf"|[{_BLANKS}]+(?![^{_BLANKS}])|[{_BLANKS}]+"
+)
+
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 
 
+def split_words(text: str) -> list[str]:
+    """The words and blanks that tokenizer A encodes on their own."""
+    if text.isascii():
+        return ASCII_SPLIT.findall(text)
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return SPLIT.findall(text)
+    return LATIN_SPLIT.findall(text)
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Distinct values in order, by sorting in place."""
+    values.sort()
+    return values[np.r_[True, values[1:] != values[:-1]]] if len(values) else values
+
+
 def _mixed(keys: np.ndarray, seed: int) -> np.ndarray:
     """Well-mixed 64-bit hashes."""
     x = keys.astype(np.uint64) + np.uint64((seed + 1) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF)
@@ -165,6 +190,7 @@ class Aligner:
 
     def _reset(self) -> None:
         self.index: dict[str, int] = {}
+        self.joined: set[str] = set()
         self.sizes = np.zeros((0, 7), np.int64)
         self.pairs, self.ends = np.zeros(0, np.int64), np.zeros(1, np.int64)
         self.texts: list[str] = []
@@ -179,6 +205,7 @@ class Aligner:
                     joined[-1] += word
                 else:
                     joined.append(word)
+            self.joined.update(set(joined).difference(words))
             return joined
         return words
 
@@ -187,8 +214,10 @@ class Aligner:
         words = [self.words(t) if t else [] for t in texts]
         new = set().union(*words).difference(self.index)
         if len(self.index) + len(new) > CACHE_WORDS:
+            joined = self.joined
             self._reset()
             new = set().union(*words)
+            self.joined = joined & new
         if new:
             self._learn(list(new))
         return (
@@ -199,7 +228,7 @@ class Aligner:
 
     def _learn(self, words: list[str]) -> None:
         """Columns of ``sizes``: tokens of A and B, groups, links, best links, sum of counts, whether bytes differ."""
-        split = [split_words(w) for w in words]
+        split = [split_words(w) if w in self.joined else (w,) for w in words]
         merged = self.vocabulary.merge([w.encode() for w in chain.from_iterable(split)])
         a = np.frombuffer(b"".join(merged), "<u4").astype(np.int64)
         n_a = np.add.reduceat([len(m) // 4 for m in merged], np.cumsum([0, *map(len, split)])[:-1])
@@ -252,11 +281,11 @@ class Aligner:
         text = np.repeat(np.arange(len(texts)), lengths)
         whole = np.bincount(text, self.sizes[numbers, 6], len(texts)) == 0
         known = len(self.index)
-        text, number = np.divmod(np.unique((text * known + numbers)[whole[text]]), max(1, known))
+        text, number = np.divmod(_distinct((text * known + numbers)[whole[text]]), max(1, known))
         count = self.ends[number + 1] - self.ends[number]
         at = np.arange(count.sum()) + np.repeat(self.ends[number] - np.cumsum(count) + count, count)
         pairs, code = np.unique(self.pairs[at], return_inverse=True)
-        held = np.unique(np.repeat(text, count) * len(pairs) + code)
+        held = _distinct(np.repeat(text, count) * len(pairs) + code)
         return pairs, np.bincount(held % max(1, len(pairs)), minlength=len(pairs))
 
     def describe(self, texts: list[str]) -> tuple[np.ndarray, list[str]]:
