@@ -116,3 +116,10 @@ def maxpool_backward(dout: np.ndarray, idx: np.ndarray, x_shape, k: int) -> np.n
 def xavier(rng: np.random.Generator, fan_in: int, fan_out: int, shape) -> np.ndarray:
     """Normal initialisation with variance 2 / (fan_in + fan_out)."""
     return rng.normal(0.0, np.sqrt(2.0 / (fan_in + fan_out)), size=shape)
+
+
+def blocks(*arrays: np.ndarray, values: int = 1 << 20):
+    """Views of the same ``values`` neighbours in arrays of one shape, to update them in place with small temporaries."""
+    flat = [a.reshape(-1) for a in arrays]
+    for start in range(0, flat[0].size, values):
+        yield tuple(a[start : start + values] for a in flat)

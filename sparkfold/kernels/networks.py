@@ -13,14 +13,15 @@ outputs mean squared error.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
 import numpy as np
 
 from . import layers as L
 
-# Largest input projection (all steps of a batch at once) that prediction computes in one product.
-PROJECTION_BYTES = 64 * 1024 * 1024
+# Steps of an LSTM run are kept at a time as long as they take no more than this.
+SPAN_BYTES = 64 * 1024 * 1024
 # Padded tokens (documents times steps) that one LSTM training pass holds at most; a longer document has its own pass.
 PASS_TOKENS = 4096
 
@@ -160,8 +161,11 @@ class Network:
         if self.l2:
             for name, w in params.items():
                 if self.is_weight(name):
-                    loss += 0.5 * self.l2 * float((w * w).sum())
-                    grads[name] += self.l2 * w
+                    # Block by block: an embedding can be most of the memory that a worker has.
+                    grads[name] = np.ascontiguousarray(grads[name])
+                    for part, grad in L.blocks(w, grads[name]):
+                        loss += 0.5 * self.l2 * float((part * part).sum())
+                        grad += self.l2 * part
         return loss, grads
 
     def _feed_forward(self, params, x):
@@ -195,7 +199,7 @@ class Network:
 
     def predict(self, params, inputs) -> np.ndarray:
         if self.kind == "lstm":
-            z = self._lstm_forward(params, *inputs, keep_cache=False)[0]
+            z = self._lstm_forward(params, *inputs)
         else:
             z, _ = self._feed_forward(params, inputs)
         return L.softmax(z) if self.classifier else z
@@ -233,29 +237,26 @@ class Network:
         return self._regularise(params, loss, grads)
 
     # --- LSTM ----------------------------------------------------------------------
-    def _lstm_forward(self, params, ids, mask, keep_cache: bool = True):
-        """ids, mask: [B, T].  Returns output logits, the per-step cache and the last state.
+    def _lstm_span(self, documents: int, steps: int) -> int:
+        """Steps that are run and kept at a time: the square root of all, or more if they fit in ``SPAN_BYTES``."""
+        values = documents * (self.layers[0].n_out + 16 * self.layers[1].n_out)
+        return max(math.isqrt(max(steps - 1, 0)) + 1, SPAN_BYTES // (8 * values))
 
-        For training the input projections of all steps are one matrix product
-        and every step is cached for the backward pass.  Prediction keeps no
-        cache, and projects step by step once all steps together would exceed
-        ``PROJECTION_BYTES``, so memory does not grow with document length.
+    def _lstm_steps(self, params, ids, mask, h, c, cache: list | None = None):
+        """Run steps from state ``h, c`` and return the state after them.
+
+        ids, mask: [B, steps].  The steps' input projections are one matrix product.
+        ``cache`` receives what the backward run needs of each step.
         """
         emb, w, rw, b = params["0_W"], params["1_W"], params["1_RW"], params["1_b"]
         hsize = self.layers[1].n_out
         act = self.layers[1].activation or "softsign"
         r, p_i, p_f, p_o = rw[:, : 4 * hsize], rw[:, 4 * hsize], rw[:, 4 * hsize + 1], rw[:, 4 * hsize + 2]
         bsz, steps = ids.shape
-        batched = keep_cache or bsz * steps * (4 * hsize + emb.shape[1]) * 8 <= PROJECTION_BYTES
-        xs = emb[ids] if batched else None
-        xw = (xs.reshape(bsz * steps, -1) @ w).reshape(bsz, steps, 4 * hsize) + b if batched else None
-        h = np.zeros((bsz, hsize))
-        c = np.zeros((bsz, hsize))
-        cache = []
+        xw = (emb[ids].reshape(bsz * steps, -1) @ w).reshape(bsz, steps, 4 * hsize) + b
         for t in range(steps):
             m = mask[:, t : t + 1]
-            zx = xw[:, t] if batched else emb[ids[:, t]] @ w + b
-            z = zx + h @ r
+            z = xw[:, t] + h @ r
             zi, zf, zo, zg = (z[:, k * hsize : (k + 1) * hsize] for k in range(4))
             i = L.sigmoid(zi + p_i * c)
             f = L.sigmoid(zf + p_f * c)
@@ -264,12 +265,20 @@ class Network:
             o = L.sigmoid(zo + p_o * c_new)
             sc = L.activate(act, c_new)
             h_new = o * sc
-            if keep_cache:
+            if cache is not None:
                 cache.append((h, c, zg, i, f, g, o, c_new, sc, m))
             h = m * h_new + (1.0 - m) * h
             c = m * c_new + (1.0 - m) * c
-        z = h @ params["2_W"] + params["2_b"]
-        return z, (xs, cache), h
+        return h, c
+
+    def _lstm_forward(self, params, ids, mask):
+        """Output logits of documents, in memory that does not grow with their length."""
+        bsz, steps = ids.shape
+        h = c = np.zeros((bsz, self.layers[1].n_out))
+        span = self._lstm_span(bsz, steps)
+        for at in range(0, steps, span):
+            h, c = self._lstm_steps(params, ids[:, at : at + span], mask[:, at : at + span], h, c)
+        return h @ params["2_W"] + params["2_b"]
 
     def _lstm_loss_grad(self, params, inputs, targets):
         """Loss and gradients of a minibatch of whole documents.
@@ -282,29 +291,46 @@ class Network:
         loss, grads = 0.0, {name: np.zeros_like(p) for name, p in params.items()}
         for rows in length_groups(lengths):
             steps = lengths[rows].max()
-            part, part_grads = self._lstm_pass(params, (ids[rows, :steps], mask[rows, :steps]), targets[rows])
             share = len(rows) / len(ids)
-            loss += share * part
-            for name, grad in part_grads.items():
-                grads[name] += share * grad
+            loss += share * self._lstm_pass(params, ids[rows, :steps], mask[rows, :steps], targets[rows], share, grads)
         return self._regularise(params, loss, grads)
 
-    def _lstm_pass(self, params, inputs, targets):
-        """Mean loss and gradients of documents run together, without the weight penalty."""
-        ids, mask = inputs
-        z, (xs, cache), h_last = self._lstm_forward(params, ids, mask)
-        loss, dz = self._output_loss(z, targets)
+    def _lstm_pass(self, params, ids, mask, targets, share, grads):
+        """Mean loss of documents run together, without the weight penalty; adds ``share`` of their gradients.
+
+        The forward run keeps only the state before every span of steps.  The backward run
+        repeats one span after another to see its steps, so a document of T tokens takes
+        memory for about the square root of T steps.
+        """
+        bsz, steps = ids.shape
+        span = self._lstm_span(bsz, steps)
+        h = c = np.zeros((bsz, self.layers[1].n_out))
+        starts, cache = [], []
+        for at in range(0, steps, span):
+            starts.append((at, h, c))
+            last = cache if at + span >= steps else None
+            h, c = self._lstm_steps(params, ids[:, at : at + span], mask[:, at : at + span], h, c, last)
+        loss, dz = self._output_loss(h @ params["2_W"] + params["2_b"], targets)
+        dz = dz * share
+        grads["2_W"] += h.T @ dz
+        grads["2_b"] += dz.sum(axis=0)
+        dh, dc = dz @ params["2_W"].T, np.zeros_like(h)
+        for at, h, c in reversed(starts):
+            part = ids[:, at : at + span], mask[:, at : at + span]
+            if not cache:
+                self._lstm_steps(params, *part, h, c, cache)
+            dh, dc = self._lstm_backward(params, part[0], cache, dh, dc, grads)
+            cache = []
+        return loss
+
+    def _lstm_backward(self, params, ids, cache, dh, dc, grads):
+        """Go back through the cached steps of ``ids``, adding to ``grads``; returns the state's gradients before them."""
         hsize = self.layers[1].n_out
         act = self.layers[1].activation or "softsign"
-        grads = {name: np.zeros_like(p) for name, p in params.items()}
-        grads["2_W"] = h_last.T @ dz
-        grads["2_b"] = dz.sum(axis=0)
         w, rw = params["1_W"], params["1_RW"]
         r = rw[:, : 4 * hsize]
         p_i, p_f, p_o = rw[:, 4 * hsize], rw[:, 4 * hsize + 1], rw[:, 4 * hsize + 2]
         bsz, steps = ids.shape
-        dh = dz @ params["2_W"].T
-        dc = np.zeros_like(dh)
         d_p = np.zeros((3, hsize))
         dz_all = np.zeros((bsz, steps, 4 * hsize))
         h_prev_all = np.zeros((bsz, steps, hsize))
@@ -330,12 +356,12 @@ class Network:
             dh = m * (dzs @ r.T) + (1.0 - m) * dh
             dc = m * dc_prev + (1.0 - m) * dc
         flat_dz = dz_all.reshape(bsz * steps, 4 * hsize)
-        grads["1_W"] = xs.reshape(bsz * steps, -1).T @ flat_dz
-        grads["1_b"] = flat_dz.sum(axis=0)
-        d_r = h_prev_all.reshape(bsz * steps, hsize).T @ flat_dz
+        grads["1_W"] += params["0_W"][ids].reshape(bsz * steps, -1).T @ flat_dz
+        grads["1_b"] += flat_dz.sum(axis=0)
+        grads["1_RW"][:, : 4 * hsize] += h_prev_all.reshape(bsz * steps, hsize).T @ flat_dz
+        grads["1_RW"][:, 4 * hsize :] += d_p.T
         np.add.at(grads["0_W"], ids.reshape(-1), flat_dz @ w.T)
-        grads["1_RW"] = np.concatenate([d_r, d_p.T], axis=1)
-        return loss, grads
+        return dh, dc
 
 
 def length_groups(lengths: np.ndarray, most: int | None = None) -> list[list[int]]:

@@ -10,6 +10,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from .layers import blocks
+
 
 @dataclass
 class Updater:
@@ -38,10 +40,13 @@ class Updater:
             m, v = state["m"], state["v"]
             c1 = 1.0 - self.beta1**step
             c2 = 1.0 - self.beta2**step
-            for k, g in grads.items():
-                m[k] = self.beta1 * m[k] + (1.0 - self.beta1) * g
-                v[k] = self.beta2 * v[k] + (1.0 - self.beta2) * g * g
-                params[k] -= lr * (m[k] / c1) / (np.sqrt(v[k] / c2) + self.epsilon)
+            for k in grads:
+                for p, g, mean, square in blocks(params[k], grads[k], m[k], v[k]):
+                    mean *= self.beta1
+                    mean += (1.0 - self.beta1) * g
+                    square *= self.beta2
+                    square += (1.0 - self.beta2) * g * g
+                    p -= lr * (mean / c1) / (np.sqrt(square / c2) + self.epsilon)
         elif self.name == "nesterov":
             mu = 0.9 if self.momentum is None else self.momentum
             vel = state["velocity"]

@@ -1,5 +1,7 @@
 """Finite-difference gradient checks and hand-computed update steps for the network kernels."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -88,6 +90,42 @@ def test_lstm_passes_add_up_to_the_minibatch(monkeypatch):
         np.testing.assert_allclose(grads[name], grad, atol=1e-12)
 
 
+def _long_document(steps):
+    layers = [Layer("embedding", 8, activation="identity"), Layer("lstm", 16, activation="softsign"),
+              Layer("output", 3, activation="softmax")]
+    net = Network("lstm", (None,), layers, "mcxent", l2=0.01, seed=7, n_vocab=50)
+    ids = np.random.default_rng(5).integers(1, 50, (1, steps))
+    return net, net.init(), (ids, np.ones(ids.shape)), np.array([1])
+
+
+@pytest.mark.parametrize("steps", [1, 2, 99, 100, 101])
+def test_repeated_spans_give_the_gradients_of_one_run(monkeypatch, steps):
+    net, params, inputs, target = _long_document(steps)
+    whole_loss, whole = net.loss_grad(params, inputs, target)
+    probs = net.predict(params, inputs)
+    monkeypatch.setattr(networks, "SPAN_BYTES", 0)
+    loss, grads = net.loss_grad(params, inputs, target)
+    assert loss == pytest.approx(whole_loss, abs=1e-12)
+    for name, grad in whole.items():
+        np.testing.assert_allclose(grads[name], grad, atol=1e-12)
+    np.testing.assert_allclose(net.predict(params, inputs), probs, atol=1e-12)
+
+
+def test_memory_grows_with_the_root_of_a_document(monkeypatch):
+    def peak(steps):
+        net, params, inputs, target = _long_document(steps)
+        tracemalloc.start()
+        net.loss_grad(params, inputs, target)
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    whole = peak(10_000)
+    monkeypatch.setattr(networks, "SPAN_BYTES", 0)
+    assert peak(10_000) < whole / 10
+    assert peak(10_000) < 5 * peak(1_000)
+
+
 @pytest.mark.parametrize("name", ["sgd", "adam", "nesterov"])
 def test_update_rules_by_hand(name):
     w = {"a_W": np.array([1.0, -2.0])}
