@@ -4,111 +4,56 @@ One epoch:
 
 1. ``assign_batches`` deals examples to ``workers`` by a seeded hash and
    numbers their minibatches and averaging rounds.
-2. The examples are hash-partitioned by worker once, sorted by round and
-   persisted, so a round is a filter on the cached table, never a rescan or a
-   reshuffle of the input.
-3. Each round is one Spark job: the current weights and optimizer state are
-   broadcast, every worker's task runs its minibatches of that round in order
-   (``mapInArrow``), and the resulting parameter chunks are averaged per
-   (tensor, slot, chunk) group, weighted by the examples each worker saw.
-   Parameters move as Arrow list arrays built straight from NumPy buffers.
-   Only the averaged copy returns to the driver.
-
-The driver holds the model and small per-minibatch loss rows, never examples.
+2. The numbered examples are written to the shared folder by rounds, so a round
+   reads its own rows and survives lost executors.
+3. Each round is one Spark job.  Every worker gets a task of its own, which reads
+   the model that the round before left in the shared folder and then runs the
+   worker's minibatches in order.  The workers' copies are averaged chunk by chunk
+   on the executors, weighted by the examples each worker saw, and written as the
+   next model, with a row for the loss of every minibatch.
+
+The driver holds paths, numbers of rounds and an epoch's mean loss: neither examples
+nor weights nor single losses.
 """
 
 from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.arrays import is_finite
 from ..kernels.networks import Network, length_groups
 from ..kernels.updaters import Updater
 from ..session import job_folder, ship_package
+from ..sources.tables import remove_written
 from .batching import assign_batches
+from .weights import (
+    CHUNKS,
+    LOSS_TENSOR,
+    ModelState,
+    StoredModel,
+    StoredWeights,
+    chunk_batch,
+    params_frame,
+    rows_of,
+    state_batches,
+    write_chunks,
+)
 
 LOG = logging.getLogger(__name__)
 
-CHUNK_VALUES = 65536
-# Epochs of more examples than this are staged as Parquet bucketed by round instead of cached.
-STAGE_ABOVE_ROWS = 2_000_000
 ROUNDS_PER_BUCKET = 16
-# Worker copies holding at most this many values in total are averaged on the driver.
-DRIVER_AVERAGE_VALUES = 4_000_000
-UPDATER_TENSOR = "_updater"
-LOSS_TENSOR = "_loss"
-
-WORKER_OUTPUT = (
-    "tensor string, slot string, chunk int, worker int, step int, n bigint, "
-    "loss double, values array<double>"
-)
-
-
-# --- model state -------------------------------------------------------------------
-
-@dataclass
-class ModelState:
-    """Weights, optimizer slots and the optimizer's step counter."""
-
-    weights: dict
-    slots: dict
-    step: int = 0
-
-    def copy(self) -> "ModelState":
-        return ModelState(
-            {k: v.copy() for k, v in self.weights.items()},
-            {s: {k: v.copy() for k, v in d.items()} for s, d in self.slots.items()},
-            self.step,
-        )
-
-    def chunk_rows(self, chunk_values: int = CHUNK_VALUES, as_list: bool = True) -> list[tuple]:
-        """Rows of (tensor, slot, chunk, shape, values) for storage or averaging."""
-        rows = []
-        for slot, tensors in [("weight", self.weights), *self.slots.items()]:
-            for name in sorted(tensors):
-                arr = tensors[name]
-                flat = arr.reshape(-1)
-                for c, start in enumerate(range(0, max(flat.size, 1), chunk_values)):
-                    piece = flat[start : start + chunk_values]
-                    rows.append((name, slot, c, list(arr.shape), piece.tolist() if as_list else piece))
-        step = np.array([float(self.step)])
-        rows.append((UPDATER_TENSOR, "step", 0, [1], step.tolist() if as_list else step))
-        return rows
-
-    @staticmethod
-    def from_chunks(rows, shapes: dict) -> "ModelState":
-        """Rebuild from rows with tensor, slot, chunk and values (any order)."""
-        parts: dict = {}
-        step = 0
-        for r in rows:
-            tensor, slot, chunk, values = r["tensor"], r["slot"], r["chunk"], r["values"]
-            if tensor == UPDATER_TENSOR:
-                step = int(round(values[0]))
-                continue
-            parts.setdefault((slot, tensor), []).append((chunk, values))
-        weights: dict = {}
-        slots: dict = {}
-        for (slot, tensor), pieces in parts.items():
-            flat = np.concatenate([np.asarray(v, dtype=np.float64) for _, v in sorted(pieces)])
-            arr = flat.reshape(shapes[tensor])
-            (weights if slot == "weight" else slots.setdefault(slot, {}))[tensor] = arr
-        return ModelState(weights, slots, step)
-
-
-def params_frame(spark: SparkSession, state: ModelState) -> DataFrame:
-    """The model as a table of parameter chunks."""
-    return spark.createDataFrame(
-        state.chunk_rows(), "tensor string, slot string, chunk int, shape array<int>, values array<double>"
-    )
 
 
 # --- batches of pandas rows -------------------------------------------------------------
@@ -132,123 +77,130 @@ def prepare_targets(net: Network, pdf: pd.DataFrame):
     return np.stack([np.asarray(t, dtype=np.float64) for t in pdf["target"]])
 
 
-def _chunk_batch(tensors, slots, chunks, workers, steps, ns, losses, pieces) -> pa.RecordBatch:
-    """Worker output as one Arrow batch; ``values`` is built from NumPy buffers without per-float objects."""
-    lengths = np.array([len(p) for p in pieces], dtype=np.int64)
-    offsets = np.zeros(len(pieces) + 1, dtype=np.int32)
-    np.cumsum(lengths, out=offsets[1:])
-    flat = np.concatenate(pieces) if pieces else np.zeros(0)
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array(tensors, pa.string()),
-            pa.array(slots, pa.string()),
-            pa.array(chunks, pa.int32()),
-            pa.array(workers, pa.int32()),
-            pa.array(steps, pa.int32()),
-            pa.array(ns, pa.int64()),
-            pa.array(losses, pa.float64()),
-            pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat, pa.float64())),
-        ],
-        names=["tensor", "slot", "chunk", "worker", "step", "n", "loss", "values"],
-    )
-
-
-def _worker_task(bc, description: dict, updater: Updater, rate: float, keep_state: bool = True):
-    def run(batches):
-        frames = [b.to_pandas() for b in batches if b.num_rows]
+def _worker_task(description: dict, updater: Updater, rate: float, keep_state: bool):
+    """Train one worker: its rows are the model's chunks, followed by its examples in order."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        net = Network.from_description(description)
+        state, frames = ModelState({}, {}), []
+        for batch in batches:
+            chunks = pc.is_valid(batch.column("tensor"))
+            for *key, values in rows_of(batch.filter(chunks)):
+                state.put(*key, values, net.shapes)
+            if (examples := batch.filter(pc.invert(chunks))).num_rows:
+                frames.append(examples.to_pandas())
         if not frames:
             return
-        net = Network.from_description(description)
-        start: ModelState = bc.value
-        pdf = pd.concat(frames, ignore_index=True)
-        for worker, rows in pdf.groupby("worker", sort=True):
-            rows = rows.sort_values("rank")
-            state = start.copy()
-            if not keep_state:
-                state.slots = updater.init_state(state.weights)
-                state.step = 0
-            cols = ([], [], [], [], [], [], [], [])
-            for step, batch in rows.groupby("step", sort=True):
-                loss, grads = net.loss_grad(state.weights, prepare_inputs(net, batch), prepare_targets(net, batch))
-                state.step = updater.apply(state.weights, grads, state.slots, state.step, rate)
-                for col, v in zip(cols, (LOSS_TENSOR, "loss", 0, int(worker), int(step), len(batch),
-                                         float(loss), np.zeros(0))):
-                    col.append(v)
-            if not keep_state:
-                state.slots, state.step = {}, 0
-            for t, sl, c, _, v in state.chunk_rows(as_list=False):
-                for col, x in zip(cols, (t, sl, c, int(worker), -1, len(rows), None, v)):
-                    col.append(x)
-            yield _chunk_batch(*cols)
+        rows = pd.concat(frames, ignore_index=True)
+        worker, losses = int(rows["worker"].iloc[0]), []
+        if not keep_state:
+            state.slots, state.step = {}, 0
+        for slot, zeros in updater.init_state(state.weights).items():
+            state.slots.setdefault(slot, zeros)
+        for step, batch in rows.groupby("step", sort=True):
+            loss, grads = net.loss_grad(state.weights, prepare_inputs(net, batch), prepare_targets(net, batch))
+            state.step = updater.apply(state.weights, grads, state.slots, state.step, rate)
+            losses.append((LOSS_TENSOR, "loss", worker, worker, int(step), len(batch), float(loss), np.zeros(0)))
+        yield chunk_batch(losses)
+        if not keep_state:
+            state.slots, state.step = {}, 0
+        yield from state_batches(state, worker, len(rows))
 
     return run
 
 
 def _average_group(table: pa.Table) -> pa.Table:
     """Weighted mean of one (tensor, slot, chunk) over workers (maximum for the step counter)."""
-    first = table.slice(0, 1).to_pylist()[0]
-    if first["tensor"] == LOSS_TENSOR:
+    tensor, slot, chunk = (table.column(c)[0].as_py() for c in ("tensor", "slot", "chunk"))
+    if tensor == LOSS_TENSOR:
         return table
     order = np.argsort(table.column("worker").to_numpy(), kind="stable")
     n = table.column("n").to_numpy().astype(np.float64)[order]
-    lists = table.column("values").combine_chunks()
-    flat = lists.values.to_numpy(zero_copy_only=False)
-    offsets = lists.offsets.to_numpy()
-    vals = np.stack([flat[offsets[i] : offsets[i + 1]] for i in order])
-    out = vals.max(axis=0) if first["slot"] == "step" else (vals * n[:, None]).sum(axis=0) / n.sum()
-    batch = _chunk_batch([first["tensor"]], [first["slot"]], [first["chunk"]], [len(n)], [-1],
-                         [int(n.sum())], [None], [out])
-    return pa.Table.from_batches([batch])
-
-
-def _average_on_driver(rows: list[dict]) -> list[dict]:
-    """The same weighted means as ``_average_group``, over collected worker copies in worker order."""
-    groups: dict = {}
-    out = []
-    for r in rows:
-        if r["tensor"] == LOSS_TENSOR:
-            out.append(r)
-        else:
-            groups.setdefault((r["tensor"], r["slot"], r["chunk"]), []).append(r)
-    for (tensor, slot, chunk), items in groups.items():
-        items.sort(key=lambda r: r["worker"])
-        n = np.array([r["n"] for r in items], dtype=np.float64)
-        vals = np.stack([np.asarray(r["values"], dtype=np.float64) for r in items])
-        value = vals.max(axis=0) if slot == "step" else (vals * n[:, None]).sum(axis=0) / n.sum()
-        out.append({"tensor": tensor, "slot": slot, "chunk": chunk, "worker": len(items), "step": -1,
-                    "n": int(n.sum()), "loss": None, "values": value})
-    return out
-
-
-def _arrow_rows(table) -> list[dict]:
-    """Rows of an Arrow table as dicts, with ``values`` as NumPy arrays (no per-float objects)."""
-    cols = {c: table.column(c).to_pylist() for c in table.column_names if c != "values"}
-    lists = table.column("values").combine_chunks()
-    offsets = lists.offsets.to_numpy()
-    flat = lists.values.to_numpy(zero_copy_only=False)
-    return [
-        {**{c: v[i] for c, v in cols.items()}, "values": flat[offsets[i] : offsets[i + 1]]}
-        for i in range(table.num_rows)
-    ]
+    values = [v for batch in table.to_batches() for *_, v in rows_of(batch)]
+    copies = np.stack([values[i] for i in order])
+    mean = copies.max(axis=0) if slot == "step" else (copies * n[:, None]).sum(axis=0) / n.sum()
+    return pa.Table.from_batches([chunk_batch([(tensor, slot, chunk, len(n), -1, int(n.sum()), None, mean)])])
 
 
 # --- the training loop ----------------------------------------------------------------------
 
+LOSS_HISTORY_SCHEMA = "epoch int, round int, worker int, step int, n bigint, loss double"
+
+
 @dataclass
 class TrainResult:
+    """What a run of training left in the shared folder."""
+
     network: Network
-    state: ModelState
+    updater: Updater
+    model: StoredModel
+    folder: str
     epochs_done: int
-    loss_rows: list = field(default_factory=list)
-    round_weights: list = field(default_factory=list)
+    rounds: list[tuple[int, int]] = field(default_factory=list)
     epoch_rows: list = field(default_factory=list)
 
+    @cached_property
+    def state(self) -> ModelState:
+        """The trained model in the driver's memory, for networks that fit there."""
+        state = ModelState.from_frame(self.model.chunks(), self.network.shapes)
+        for slot, zeros in self.updater.init_state(state.weights).items():
+            state.slots.setdefault(slot, zeros)
+        return state
+
+    @property
+    def loss_history(self) -> DataFrame:
+        """One row per worker minibatch."""
+        spark = self.model.spark
+        if not self.rounds:
+            return spark.createDataFrame([], LOSS_HISTORY_SCHEMA)
+        return self._rounds("loss").select("epoch", "round", "worker", "step", "n", "loss")
+
+    @property
+    def loss_rows(self) -> list[tuple]:
+        return [tuple(r) for r in self.loss_history.collect()]
+
+    @property
+    def round_weights(self) -> list[tuple[int, int, dict]]:
+        """(epoch, round, weights) of every round of a small network trained with ``keep_round_weights``."""
+        stored = self._rounds("weight").select("epoch", "round", "tensor", "slot", "chunk", "values").toArrow()
+        states = {key: ModelState({}, {}) for key in self.rounds}
+        for batch in stored.to_batches():
+            places = zip(batch.column("epoch").to_pylist(), batch.column("round").to_pylist())
+            for place, chunk in zip(places, rows_of(batch)):
+                states[place].put(*chunk, self.network.shapes)
+        return [(*key, state.weights) for key, state in states.items()]
+
+    def _rounds(self, kind: str) -> DataFrame:
+        """What all rounds left of a kind, with their epoch and round."""
+        stored = self.model.spark.read.schema(f"{CHUNKS}, epoch int, round int").option("basePath", self.folder)
+        return stored.parquet(f"{self.folder}/epoch=*/round=*/kind={kind}")
+
+
+def _round_path(folder: str, epoch: int, rnd: int) -> str:
+    return f"{folder}/epoch={epoch}/round={rnd}"
+
 
 def one_task_per_worker(examples: DataFrame, workers: int) -> DataFrame:
     """Partition examples so that each worker number has a partition of its own."""
     return examples.repartitionById(max(workers, 1), "worker")
 
 
+def _start(spark: SparkSession, network: Network, state: ModelState | DataFrame | None, zero_init: bool, path: str) -> StoredModel:
+    """Store the model that training starts from; new weights are drawn on an executor."""
+    if state is None:
+        description = network.describe()
+
+        def draw(batches):
+            for _ in batches:
+                yield from state_batches(ModelState(Network.from_description(description).init(zero=zero_init), {}))
+
+        chunks = spark.range(0, 1, 1, 1).mapInArrow(draw, CHUNKS)
+    else:
+        chunks = params_frame(spark, state) if isinstance(state, ModelState) else state
+    write_chunks(chunks, path)
+    return StoredModel(spark, path, network.shapes)
+
+
 def fit_averaged(
     examples: DataFrame,
     network: Network,
@@ -260,125 +212,91 @@ def fit_averaged(
     workers: int,
     averaging_frequency: int = 5,
     seed: int = 12345,
-    state: ModelState | None = None,
+    state: ModelState | DataFrame | None = None,
     start_epoch: int = 0,
     zero_init: bool = False,
     lr_decay_factor: float | None = None,
     checkpoint_dir: str | None = None,
     keep_round_weights: bool = False,
-    on_epoch: Callable[[int, ModelState], list] | None = None,
-    driver_average_values: int = DRIVER_AVERAGE_VALUES,
+    on_epoch: Callable[[int, StoredModel], list] | None = None,
     keep_optimizer_state: bool = True,
-    staging: str = "auto",
+    staging: str = "parquet",
 ) -> TrainResult:
     """Train ``network`` on ``examples`` by averaging worker copies every ``averaging_frequency`` minibatches.
 
     ``examples`` holds ``id_col`` and the model's input and target columns.
-    Passing ``state`` (a stored model) resumes training at ``start_epoch``.
+    Passing ``state`` (a stored model, or its table of parameter chunks) resumes training at ``start_epoch``.
     With ``checkpoint_dir`` the averaged weights of every round are written
-    there.  ``on_epoch(epoch, state)`` may return metric rows kept per epoch.
+    there.  ``on_epoch(epoch, model)`` may return metric rows kept per epoch.
 
     With ``keep_optimizer_state`` the optimizer's moments and step counter are
     averaged and carried between rounds like the weights; without it every
     round starts the optimizer afresh on each worker.
 
-    ``staging`` decides how an epoch's examples are kept between rounds:
-    ``"cache"`` partitions them by worker once and persists them; ``"parquet"``
-    writes them to the shared folder bucketed by round, so each round reads
-    only its own bucket and shuffles only its own rows to the workers;
-    ``"auto"`` stages epochs of more than ``STAGE_ABOVE_ROWS`` examples.
-
-    Worker copies are averaged on the driver when all of them together hold at
-    most ``driver_average_values`` values (the bound is known before training);
-    larger models are averaged by Spark per (tensor, slot, chunk) group.
+    ``staging`` says how an epoch's numbered examples are kept between rounds:
+    ``"parquet"`` writes them to the shared folder in buckets of rounds, ``"cache"``
+    persists them on the executors.
     """
     spark = examples.sparkSession
     ship_package(spark)
-    sc = spark.sparkContext
-    if state is None:
-        weights = network.init(zero=zero_init)
-        state = ModelState(weights, updater.init_state(weights), 0)
-    result = TrainResult(network, state.copy(), start_epoch)
-    rate = updater.learning_rate
-    previous_loss = None
-    model_values = network.n_params() * (1 + (len(updater.slots) if keep_optimizer_state else 0))
-    description = network.describe()
+    folder = job_folder(spark, "training")
+    model = _start(spark, network, state, zero_init, f"{folder}/start")
+    result = TrainResult(network, updater, model, f"{folder}/rounds", start_epoch)
+    rate, previous_loss = updater.learning_rate, None
+    kept = epochs > 1 and not examples.is_cached
+    if kept:
+        examples = examples.persist(StorageLevel.MEMORY_AND_DISK)
     for epoch in range(start_epoch, start_epoch + epochs):
         batched = assign_batches(examples, id_col, batch_size, workers, averaging_frequency, seed, epoch)
-        if staging == "auto":
-            staged = batched.count() > STAGE_ABOVE_ROWS
+        if staging == "parquet":
+            bucketed = batched.withColumn("_sf_bucket", F.floor(F.col("round") / ROUNDS_PER_BUCKET).cast("int"))
+            bucketed.write.partitionBy("_sf_bucket").parquet(f"{folder}/examples-{epoch}")
+            stored = spark.read.schema(bucketed.schema).parquet(f"{folder}/examples-{epoch}")
         else:
-            staged = staging == "parquet"
-        if staged:
-            folder = f"{job_folder(spark, 'epoch')}/examples"
-            bucketed = batched.withColumn("_sf_bucket", F.floor(F.col("round") / ROUNDS_PER_BUCKET))
-            bucketed.write.partitionBy("_sf_bucket").parquet(folder)
-            stored = spark.read.schema(bucketed.schema).parquet(folder)
-            cached = None
-            last_round = stored.agg(F.max("round")).collect()[0][0]
-        else:
-            cached = (
-                one_task_per_worker(batched, workers)
-                .sortWithinPartitions("worker", "round", "rank")
-                .persist(StorageLevel.MEMORY_AND_DISK)
-            )
-            last_round = cached.agg(F.max("round")).collect()[0][0]
-        epoch_loss, epoch_n = 0.0, 0
+            stored = batched.withColumn("_sf_bucket", F.lit(None)).persist(StorageLevel.MEMORY_AND_DISK)
+        last_round = stored.agg(F.max("round")).first()[0]
         for rnd in range(0 if last_round is None else last_round + 1):
             started = time.time()
-            bc = sc.broadcast(result.state)
-            task = _worker_task(bc, description, updater, rate, keep_optimizer_state)
-            if staged:
-                rows_of_round = (
-                    stored.filter((F.col("_sf_bucket") == rnd // ROUNDS_PER_BUCKET) & (F.col("round") == rnd))
-                    .drop("_sf_bucket")
-                )
-                rows_of_round = one_task_per_worker(rows_of_round, workers).sortWithinPartitions("worker", "rank")
-            else:
-                rows_of_round = cached.filter(F.col("round") == rnd)
-            out = rows_of_round.mapInArrow(task, WORKER_OUTPUT)
-            if model_values * workers <= driver_average_values:
-                rows = _average_on_driver(_arrow_rows(out.toArrow()))
-            else:
-                averaged = out.groupBy("tensor", "slot", "chunk").applyInArrow(_average_group, WORKER_OUTPUT)
-                rows = _arrow_rows(averaged.toArrow())
-            bc.unpersist()
-            params = [r for r in rows if r["tensor"] != LOSS_TENSOR]
-            if params:
-                result.state = ModelState.from_chunks(params, network.shapes)
-                if not keep_optimizer_state:
-                    result.state.slots = updater.init_state(result.state.weights)
-            for r in rows:
-                if r["tensor"] == LOSS_TENSOR:
-                    result.loss_rows.append((epoch, rnd, r["worker"], r["step"], r["n"], r["loss"]))
-                    if r["loss"] is not None and np.isfinite(r["loss"]):
-                        epoch_loss += r["loss"] * r["n"]
-                        epoch_n += r["n"]
-            LOG.info("epoch %d round %d: %.2fs", epoch, rnd, time.time() - started)
-            if keep_round_weights:
-                result.round_weights.append((epoch, rnd, {k: v.copy() for k, v in result.state.weights.items()}))
+            mine = F.col("round") == rnd
+            if staging == "parquet":
+                mine &= F.col("_sf_bucket") == rnd // ROUNDS_PER_BUCKET
+            everyone = F.explode(F.sequence(F.lit(0), F.lit(workers - 1))).alias("worker")
+            copies = result.model.chunks().select("tensor", "slot", "chunk", "values", everyone)
+            inputs = stored.where(mine).drop("_sf_bucket").unionByName(copies, allowMissingColumns=True)
+            trained = (
+                one_task_per_worker(inputs, workers)
+                .sortWithinPartitions(F.col("rank").asc_nulls_first())
+                .mapInArrow(_worker_task(network.describe(), updater, rate, keep_optimizer_state), CHUNKS)
+            )
+            path = _round_path(result.folder, epoch, rnd)
+            write_chunks(trained.groupBy("tensor", "slot", "chunk").applyInArrow(_average_group, CHUNKS), path)
+            if not keep_round_weights and not result.model.is_shared:
+                for kind in ("weight", "state"):
+                    remove_written(spark, f"{result.model.path}/kind={kind}")
+            result.model = StoredModel(spark, path, network.shapes)
+            result.rounds.append((epoch, rnd))
             if checkpoint_dir:
-                params_frame(spark, result.state).write.parquet(f"{checkpoint_dir}/epoch={epoch}/round={rnd}")
-        if cached is not None:
-            cached.unpersist()
+                result.model.params().write.parquet(f"{checkpoint_dir}/epoch={epoch}/round={rnd}")
+            LOG.info("epoch %d round %d: %.2fs", epoch, rnd, time.time() - started)
+        if staging == "parquet":
+            remove_written(spark, f"{folder}/examples-{epoch}")
+        else:
+            stored.unpersist()
         result.epochs_done = epoch + 1
         if on_epoch is not None:
-            result.epoch_rows.extend(on_epoch(epoch, result.state))
-        mean_loss = epoch_loss / epoch_n if epoch_n else None
-        if lr_decay_factor is not None and previous_loss is not None and mean_loss is not None:
-            if mean_loss >= previous_loss:
-                rate *= lr_decay_factor
-        previous_loss = mean_loss if mean_loss is not None else previous_loss
+            result.epoch_rows.extend(on_epoch(epoch, result.model))
+        if lr_decay_factor is not None:
+            losses = result.loss_history.where((F.col("epoch") == epoch) & is_finite(F.col("loss")))
+            mean_loss = losses.agg(F.sum(F.col("loss") * F.col("n")) / F.sum("n")).first()[0]
+            if mean_loss is not None:
+                if previous_loss is not None and mean_loss >= previous_loss:
+                    rate *= lr_decay_factor
+                previous_loss = mean_loss
+    if kept:
+        examples.unpersist()
     return result
 
 
-LOSS_HISTORY_SCHEMA = "epoch int, round int, worker int, step int, n bigint, loss double"
-
-
-def loss_history_frame(spark: SparkSession, result: TrainResult) -> DataFrame:
-    return spark.createDataFrame(result.loss_rows, LOSS_HISTORY_SCHEMA)
-
-
 # --- scoring ----------------------------------------------------------------------------------
 
 SCORE_BATCH = 1024
@@ -387,19 +305,21 @@ SCORE_BATCH = 1024
 def score(
     df: DataFrame,
     network: Network,
-    weights: dict,
+    weights: dict | StoredWeights,
     keep: list[str],
     output: str | None = None,
 ) -> DataFrame:
-    """Score every row with broadcast ``weights``; no shuffle.
+    """Score every row; no shuffle.
 
+    Stored weights are fetched by the executors and shared by their workers; a dict, meant for
+    small networks, is broadcast.
     Classifiers add ``probs`` (array<double>) and ``prediction`` (most likely
     class, ties to the lowest id); regressors add ``output`` (first output).
     Rows without input (null features, or no token ids) get nulls.
     """
     spark = df.sparkSession
     ship_package(spark)
-    bc = spark.sparkContext.broadcast(weights)
+    shared = weights if isinstance(weights, StoredWeights) else spark.sparkContext.broadcast(weights)
     description = network.describe()
     input_col = "ids" if network.kind == "lstm" else "features"
     if network.classifier:
@@ -410,7 +330,7 @@ def score(
 
     def run(batches):
         net = Network.from_description(description)
-        w = bc.value
+        w = shared.load() if isinstance(shared, StoredWeights) else shared.value
         for pdf in batches:
             for start in range(0, len(pdf), SCORE_BATCH):
                 part = pdf.iloc[start : start + SCORE_BATCH]

@@ -9,7 +9,8 @@ from ..functions.arrays import is_finite
 from ..kernels.networks import Network, from_spec
 from ..kernels.updaters import Updater
 from ..kernels.updaters import from_spec as updater_from_spec
-from ..operators.training import ModelState, TrainResult, loss_history_frame, params_frame
+from ..operators.training import TrainResult
+from ..operators.weights import ModelState
 from ..sources.models import load_described_params, load_params, save_params
 from ..sources.tables import read_table, write_versioned
 
@@ -38,15 +39,15 @@ def build(spec: dict, n_vocab: int | None = None, n_outputs: int | None = None,
 def save_model(spark: SparkSession, result: TrainResult, folder: str, extra: dict | None = None) -> str:
     """Store weights with optimizer state, the description and the loss of every minibatch."""
     description = {"network": result.network.describe(), "epochs_done": result.epochs_done, **(extra or {})}
-    version = save_params(params_frame(spark, result.state), folder, description)
-    write_versioned(loss_history_frame(spark, result), f"{folder.rstrip('/')}/loss_history")
+    version = save_params(result.model.params(), folder, description)
+    write_versioned(result.loss_history, f"{folder.rstrip('/')}/loss_history")
     return version
 
 
 def load_model(spark: SparkSession, folder: str) -> tuple[Network, ModelState, dict]:
     description, params = load_described_params(spark, folder)
     network = Network.from_description(description["network"])
-    return network, ModelState.from_chunks(params.collect(), network.shapes), description
+    return network, ModelState.from_frame(params, network.shapes), description
 
 
 def tensor_summary(params: DataFrame) -> DataFrame:

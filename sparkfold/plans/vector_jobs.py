@@ -63,7 +63,7 @@ def fit_averaged_linear(
         seed=12345,
         zero_init=True,
         keep_round_weights=True,
-        checkpoint_dir=checkpoint_dir or f"{job_folder(spark, 'linear')}/rounds",
+        checkpoint_dir=checkpoint_dir,
     )
     return _round_rows(spark, result)
 

@@ -95,3 +95,9 @@ def read_text_file(spark: SparkSession, path: str) -> str:
         return data[:length].decode("utf-8")
     finally:
         stream.close()
+
+
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job wrote earlier in the same run."""
+    fs, hpath, _ = _fs(spark, path)
+    fs.delete(hpath, True)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sparkfold.kernels.networks import Layer, Network
 from sparkfold.kernels.updaters import Updater
+from sparkfold.operators.batching import assign_batches
 from sparkfold.operators.training import fit_averaged, one_task_per_worker, score
 
 
@@ -99,20 +100,41 @@ def test_scoring_fixed_dense_network_gives_xor(spark):
     assert out == {0: 0.0, 1: 1.0, 2: 1.0, 3: 0.0, 4: None}
 
 
-def test_driver_and_distributed_averaging_agree(spark):
+def test_optimizer_state_is_averaged_like_weights(spark):
     rng = np.random.default_rng(8)
     rows = [(k, rng.normal(size=3).tolist(), [float(rng.normal())]) for k in range(60)]
     df = spark.createDataFrame(rows, "id long, features array<double>, target array<double>")
     net = Network("dense", (3,), [Layer("dense", 4, activation="relu"), Layer("output", 1, activation="identity")],
                   "mse", seed=2)
-    settings = dict(id_col="id", epochs=2, batch_size=4, workers=3, averaging_frequency=2)
-    local = fit_averaged(df, net, Updater("adam", 0.01), **settings)
-    spread = fit_averaged(df, net, Updater("adam", 0.01), driver_average_values=0, **settings)
-    assert local.state.step == spread.state.step
-    for k in local.state.weights:
-        np.testing.assert_array_equal(local.state.weights[k], spread.state.weights[k])
-        np.testing.assert_array_equal(local.state.slots["m"][k], spread.state.slots["m"][k])
-    assert sorted(local.loss_rows) == sorted(spread.loss_rows)
+    settings = dict(id_col="id", batch_size=4, workers=3, averaging_frequency=2)
+    result = fit_averaged(df, net, Updater("adam", 0.01), epochs=2, **settings)
+    updater, losses = Updater("adam", 0.01), []
+    mean = (net.init(), updater.init_state(net.init()), 0)
+    for epoch in range(2):
+        batches = assign_batches(df, "id", 4, 3, 2, 12345, epoch).orderBy("rank").toPandas()
+        for rnd, of_round in batches.groupby("round"):
+            copies = []
+            for worker, of_worker in of_round.groupby("worker"):
+                weights, slots = ({k: v.copy() for k, v in d.items()} for d in (mean[0], {}))
+                slots = {s: {k: v.copy() for k, v in d.items()} for s, d in mean[1].items()}
+                step = mean[2]
+                for number, batch in of_worker.groupby("step"):
+                    x, y = np.stack(batch["features"]), np.stack(batch["target"])
+                    loss, grads = net.loss_grad(weights, x, y)
+                    step = updater.apply(weights, grads, slots, step)
+                    losses.append((epoch, rnd, worker, number, len(batch), loss))
+                copies.append((len(of_worker), weights, slots, step))
+            n = sum(c[0] for c in copies)
+            mean = (
+                {k: sum(c[0] * c[1][k] for c in copies) / n for k in mean[0]},
+                {s: {k: sum(c[0] * c[2][s][k] for c in copies) / n for k in d} for s, d in mean[1].items()},
+                max(c[3] for c in copies),
+            )
+    assert result.state.step == mean[2]
+    for k in mean[0]:
+        np.testing.assert_allclose(result.state.weights[k], mean[0][k], rtol=1e-10, atol=1e-14)
+        np.testing.assert_allclose(result.state.slots["m"][k], mean[1]["m"][k], rtol=1e-10, atol=1e-14)
+    np.testing.assert_allclose(sorted(result.loss_rows), sorted(losses), rtol=1e-10)
 
 
 def test_optimizer_state_can_restart_every_round(spark):
