@@ -7,11 +7,13 @@ at any scale.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.hashing import hash_fraction_below, seeded_hash
-from .indexing import with_row_index
+
+# Ids hash to 32 bits; this many neighbouring hashes are ranked together.
+HASHES_PER_RANGE = 1 << 20
 
 
 def train_test_split(
@@ -35,17 +37,30 @@ def assign_batches(
 
     ``worker`` is the hash of seed:epoch:id modulo ``workers``; inside a worker
     rows are ranked by (hash, id), ``step`` is rank div batch_size and
-    ``round`` is step div averaging_frequency.  The rank is a distributed
-    numbering restarted per worker, so a worker's rows are never gathered
-    into one task to be counted.
+    ``round`` is step div averaging_frequency.  The hashes are uniform, so equal
+    ranges of them hold about equal numbers of rows: a row's rank is its place in
+    its range plus the rows of the worker's earlier ranges.  Rows are shuffled once,
+    and a worker's rows are never gathered into one task.
     """
     h = seeded_hash(seed, epoch, F.col(id_col))
-    hashed = df.withColumn("_sf_h", h).withColumn("worker", (F.col("_sf_h") % workers).cast("int"))
-    ranked = with_row_index(hashed, ["_sf_h", id_col], "_sf_rank", partition_by=["worker"], max_groups=workers)
-    step = F.floor(F.col("_sf_rank") / batch_size).cast("int")
+    hashed = (
+        df.withColumn("_sf_h", h)
+        .withColumn("worker", (F.col("_sf_h") % workers).cast("int"))
+        .withColumn("_sf_range", F.floor(F.col("_sf_h") / HASHES_PER_RANGE).cast("int"))
+    )
+    earlier = Window.partitionBy("worker").orderBy("_sf_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        hashed.groupBy("worker", "_sf_range")
+        .count()
+        .select("worker", "_sf_range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_sf_before"))
+    )
+    place = F.row_number().over(Window.partitionBy("worker", "_sf_range").orderBy("_sf_h", id_col)) - 1
+    rank = F.col("_sf_before") + F.col("_sf_place")
     return (
-        ranked.withColumn("step", step)
+        hashed.withColumn("_sf_place", place)
+        .join(starts, ["worker", "_sf_range"])
+        .withColumn("step", F.floor(rank / batch_size).cast("int"))
         .withColumn("round", F.floor(F.col("step") / averaging_frequency).cast("int"))
-        .withColumn("rank", F.col("_sf_rank"))
-        .drop("_sf_h", "_sf_rank")
+        .withColumn("rank", rank)
+        .select(*df.columns, "worker", "step", "round", "rank")
     )

@@ -243,7 +243,7 @@ def fit_averaged(
     model = _start(spark, network, state, zero_init, f"{folder}/start")
     result = TrainResult(network, updater, model, f"{folder}/rounds", start_epoch)
     rate, previous_loss = updater.learning_rate, None
-    kept = epochs > 1 and not examples.is_cached
+    kept = not examples.is_cached
     if kept:
         examples = examples.persist(StorageLevel.MEMORY_AND_DISK)
     for epoch in range(start_epoch, start_epoch + epochs):

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import line_label, line_text, malformed_reason
-from ..operators.indexing import with_row_index
+
+# Line numbers of a file that are ranked together.
+BLOCK_LINES = 10_000
 
 
 class MalformedLinesError(ValueError):
@@ -57,8 +59,9 @@ def read_labeled_text(
 ) -> DataFrame:
     """Documents of a line listing, numbered by (file, line_no) over all distinct lines.
 
-    Only the keys are numbered and checkpointed.  The texts are shuffled once,
-    to drop repeated lines, and meet their numbers in that partitioning.
+    Lines are dealt out by file and by blocks of line numbers, which drops repeated
+    lines and ranks the others within their block in one shuffle of the texts.  A
+    line's number adds the lines of the file's earlier blocks and of earlier files.
     ``derive`` maps new column names to expressions over ``label`` and
     ``text`` (for example the token list).
     """
@@ -68,14 +71,29 @@ def read_labeled_text(
         bad = quarantine(lines).select("file", "line_no").limit(1).collect()
         if bad:
             raise MalformedLinesError(f"malformed line {bad[0]['line_no']} in {bad[0]['file']}")
-    keys = lines.select("file", "line_no").distinct()
-    numbers = with_row_index(keys, ["file", "line_no"], "doc_id").select(
-        F.struct("file", "line_no").alias("place"), "doc_id"
+    # Structs stay comparable where a file or a number is null.
+    block = F.struct("file", F.floor(F.col("line_no") / BLOCK_LINES).alias("block")).alias("block")
+    place = F.struct("file", "line_no").alias("place")
+    ranked = (
+        lines.select(block, place, "line")
+        .repartition("block")
+        .dropDuplicates(["block", "place"])
+        .withColumn("rank", F.row_number().over(Window.partitionBy("block").orderBy("place")) - 1)
     )
+    sizes = lines.select(block, place).distinct().groupBy("block").count()
+    earlier = [Window.unboundedPreceding, -1]
+    in_file = F.sum("count").over(Window.partitionBy("block.file").orderBy("block").rowsBetween(*earlier))
+    files = sizes.groupBy(F.struct("block.file").alias("in_file")).agg(F.sum("count").alias("n"))
+    files = files.select("in_file", F.sum("n").over(Window.orderBy("in_file").rowsBetween(*earlier)).alias("before_file"))
+    starts = sizes.select("block", F.struct("block.file").alias("in_file"), in_file.alias("before")).join(files, "in_file")
+    number = F.col("rank") + F.coalesce("before", F.lit(0)) + F.coalesce("before_file", F.lit(0))
     return (
-        _placed_texts(lines)
-        .join(numbers, "place")
-        .select("doc_id", "place.file", "place.line_no", "label", "text")
+        ranked.where(malformed_reason("line").isNull())
+        .join(starts.drop("in_file"), "block")
+        .select(
+            number.cast("bigint").alias("doc_id"), "place.file", "place.line_no",
+            line_label("line").alias("label"), line_text("line").alias("text"),
+        )
         .withColumns(derive or {})
     )
 
