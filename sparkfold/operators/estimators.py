@@ -45,7 +45,7 @@ class TextCoding:
 
     def examples(self, dataset: DataFrame) -> DataFrame:
         """Rows that can be trained on: those with a token and a known label."""
-        docs = encode_labels(self.encode(dataset), self.labels, self.columns["label"])
+        docs = encode_labels(self.encode(dataset.select(*self.columns.values())), self.labels, self.columns["label"])
         return docs.select(self.columns["id"], "ids", "label_id").where("size(ids) > 0 AND label_id IS NOT NULL")
 
 

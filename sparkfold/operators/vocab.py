@@ -83,14 +83,20 @@ def encode_tokens(
     Unlisted tokens become 1 with ``use_unk``, else they are dropped.  With
     ``max_tokens`` only the first tokens are encoded, which keeps the exploded
     table small when sequences are cut to a fixed length anyway.  Documents are
-    hash-partitioned on ``key_col`` once; exploding, a broadcast lookup and the
-    regrouping then stay inside those partitions.
+    hash-partitioned on ``key_col``, which must be unique, once; exploding, a broadcast
+    lookup and the regrouping then stay inside those partitions.  A document's other
+    columns go with its first token, so its row is neither read twice nor joined.
     """
     tokens = F.col(tokens_col)
     if max_tokens is not None:
         tokens = F.slice(tokens, 1, max_tokens)
-    base = docs.repartition(key_col)
-    exploded = base.select(key_col, F.posexplode_outer(tokens).alias("_sf_pos", "token"))
+    rest = [c for c in docs.columns if c != key_col]
+    row = F.when(F.coalesce("_sf_pos", F.lit(0)) == 0, F.struct(F.lit(0).alias("_sf_none"), *rest))
+    exploded = (
+        docs.repartition(key_col)
+        .select("*", F.posexplode_outer(tokens).alias("_sf_pos", "_sf_token"))
+        .select(key_col, row.alias("_sf_row"), "_sf_pos", F.col("_sf_token").alias("token"))
+    )
     lookup = broadcast_if_small(
         vocab.select("token", F.col("token_id").alias("_sf_id")), broadcast_rows
     )
@@ -101,13 +107,10 @@ def encode_tokens(
         F.struct(F.col("_sf_pos"), token_id.alias("_sf_id")),
     )
     grouped = joined.groupBy(key_col).agg(
-        F.array_sort(F.collect_list(pair)).alias("_sf_pairs")
-    )
-    return (
-        base.join(grouped, key_col)
-        .withColumn(id_col, F.transform("_sf_pairs", lambda p: p["_sf_id"]))
-        .drop("_sf_pairs")
+        F.array_sort(F.collect_list(pair)).alias("_sf_pairs"), F.first("_sf_row", ignorenulls=True).alias("_sf_row")
     )
+    kept = [F.col(c) if c == key_col else F.col("_sf_row")[c].alias(c) for c in docs.columns if c != id_col]
+    return grouped.select(*kept, F.transform("_sf_pairs", lambda p: p["_sf_id"]).alias(id_col))
 
 
 def encode_labels(docs: DataFrame, label_index: DataFrame, label_col: str = "label") -> DataFrame:

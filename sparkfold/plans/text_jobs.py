@@ -240,8 +240,8 @@ SELECT (SELECT count(*) FROM documents)::BIGINT AS n_documents,
 # --- encoding ---------------------------------------------------------------
 
 def _encoded(spark, tables_dir, min_count=5, use_unk=True, max_tokens=None):
-    docs = tokenized(spark, tables_dir)
-    vocab = build_vocab(docs, min_count=min_count)
+    docs = tokenized(spark, tables_dir).select("doc_id", "tokens")
+    vocab = build_vocab(labeled_tokens(spark, tables_dir), min_count=min_count)
     return encode_tokens(docs, vocab, use_unk=use_unk, max_tokens=max_tokens)
 
 
@@ -331,9 +331,9 @@ def masked_sequences(
     spark: SparkSession, tables_dir: str, length: int = SEQUENCE_LENGTH, out_dir: str | None = None
 ) -> DataFrame:
     """Fixed-length id rows with masks and label ids; stores the vocabulary and label index used."""
-    docs = tokenized(spark, tables_dir)
-    vocab = build_vocab(docs, min_count=1)
-    index = build_label_index(docs)
+    docs = tokenized(spark, tables_dir).select("doc_id", "label", "tokens")
+    words = labeled_tokens(spark, tables_dir)
+    vocab, index = build_vocab(words, min_count=1), build_label_index(words)
     save_vocab(vocab, index, out_dir or job_folder(spark, "masked_sequences"))
     enc = encode_labels(encode_tokens(docs, vocab, id_col="_sf_ids", max_tokens=length), index)
     return enc.select(
