@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -17,3 +17,12 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     """One of each set of equal rows, with its ``row_hashes``."""
     hashes = row_hashes(df.columns)
     return df.withColumns(hashes).dropDuplicates(list(hashes))
+
+
+def numbered_copies(docs: DataFrame) -> DataFrame:
+    """Every row as the struct ``row``, hashes of its id and text, and ``copy``: its number among rows equal in both."""
+    hashes = row_hashes(["doc_id", "text"])
+    equal = Window.partitionBy(*hashes).orderBy(F.xxhash64("row"))
+    return docs.select(F.struct("*").alias("row"), *[h.alias(name) for name, h in hashes.items()]).withColumn(
+        "copy", F.row_number().over(equal)
+    )

@@ -53,5 +53,19 @@ def test_copies_of_short_texts_go(spark):
     assert {r.doc_id: (r.n_lines, r.n_removed, r.text) for r in got} == want
 
 
+def test_rows_with_repeated_or_missing_ids(spark):
+    # Lines made up for the test; the extra columns bear names used inside the job.
+    first, other = "a\nb\nc\nd", "k\nl\nm\nn"
+    rows = [(1, first), (2, first), (2, other), (3, other), (4, "p\nq\nr"), (4, "p\nq\nr"), (None, "p\nq\nr"), (None, "s\nt\nu"), (None, None), (5, None), (5, None)]
+    docs = spark.createDataFrame([(*r, i, "x") for i, r in enumerate(rows)], "doc_id long, text string, covered long, `row` string")
+    got = line_dedup.drop_repeated_lines(docs.repartition(4))
+    assert got.columns == [*docs.columns, "n_lines", "n_removed"]
+    got = {r.covered: (r.doc_id, r.text, r.n_removed) for r in got.collect()}
+    gone = {1: 4, 3: 4, 4: 3, 5: 3}
+    assert got == {i: (d, "" if i in gone else t, gone.get(i, 0)) for i, (d, t) in enumerate(rows)}
+    twice = docs.where("covered = 4").unionAll(docs.where("covered = 4")).unionAll(docs.where("covered = 5"))
+    assert sorted(r.n_removed for r in line_dedup.drop_repeated_lines(twice).collect()) == [0, 3, 3]
+
+
 def test_empty_table(spark):
     assert line_dedup.drop_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
