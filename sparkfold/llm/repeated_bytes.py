@@ -13,8 +13,10 @@ different runs are dealt out again by each window's own hash, so no group has to
 task.
 
 Defined results for odd rows: a null text has no bytes; texts under 100 bytes stay as they
-are; of equal texts the one with the smallest doc_id stays (``doc_id`` must be unique);
-an empty table gives an empty result; extra columns are ignored.
+are; of equal texts the one with the smallest doc_id stays; rows without a doc_id come
+first; rows that share a doc_id but not their text are documents of their own, in the order
+of a hash; of rows equal in both, one stays and the others are its copies; very long texts
+are compared whole; an empty table gives an empty result; extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -24,9 +26,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkfold.llm.distinct import row_hashes
 from sparkfold.session import checkpoint_dir, ship_package
 
 LENGTH = 100
@@ -86,15 +89,16 @@ def window_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+        for doc, row, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
             data = np.frombuffer((text.as_py() or "").encode("utf-8", "replace"), np.uint8)
             for at in range(0, max(0, len(data) - LENGTH + 1), SLICE_BYTES):
                 starts, counts, anchors, runs = window_runs(data[at : at + SLICE_BYTES + LENGTH - 1])
-                columns = [anchors.view(np.int64), runs.view(np.int64), np.full(len(starts), doc), starts + at, counts]
-                yield pa.record_batch(columns, ["anchor", "run", "doc_id", "at", "windows"])
+                owner = np.full(len(starts), doc), np.full(len(starts), row)
+                columns = [anchors.view(np.int64), runs.view(np.int64), *owner, starts + at, counts]
+                yield pa.record_batch(columns, ["anchor", "run", "id", "row", "at", "windows"])
 
 
-RUNS = "anchor long, run long, doc_id long, at long, windows long"
+RUNS = "anchor long, run long, id long, row long, at long, windows long"
 
 
 def _batches_by(batches: Iterator[pa.RecordBatch], least_rows: int) -> Iterator[pa.Table]:
@@ -118,13 +122,18 @@ def _batches_by(batches: Iterator[pa.RecordBatch], least_rows: int) -> Iterator[
 def _first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Over runs sorted by anchor, run and place: mark copies, and first runs whose anchor has other runs.
 
-    Only one row is carried from batch to batch, so a run with millions of copies streams through.
+    Rows stored twice bring the same place twice, which counts once.  Only one row is carried from
+    batch to batch, so a run with millions of copies streams through.
     """
     last = None
     for batch in itertools.chain(batches, [None]):
-        rows = None if batch is None else np.stack([c.to_numpy() for c in batch.columns], 1)
-        if rows is not None and not len(rows):
-            continue
+        rows = None
+        if batch is not None:
+            rows = np.stack([c.to_numpy() for c in batch.columns], 1)
+            before = np.concatenate([~rows[:1] if last is None else last, rows[:-1]])[: len(rows)]
+            rows = rows[(rows != before).any(1)]
+            if not len(rows):
+                continue
         parts = [r for r in (last, rows) if r is not None]
         if not parts:
             return
@@ -140,7 +149,7 @@ def _first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         end = len(block) if rows is None else len(block) - 1
         out = np.flatnonzero((copy | contested)[:end])
         columns = [*block[out].T, copy[out]]
-        yield pa.record_batch([pa.array(np.ascontiguousarray(c)) for c in columns], [*"abcde", "copy"])
+        yield pa.record_batch([pa.array(np.ascontiguousarray(c)) for c in columns], [*"abcdef", "copy"])
         last, carried = block[-1:], (same_anchor[-1], copy[-1])
 
 
@@ -149,9 +158,7 @@ def _sorted_by(df: DataFrame, key: str, *more: str) -> DataFrame:
 
 
 def _marked_runs(runs: DataFrame) -> DataFrame:
-    return _sorted_by(runs, "anchor", "run", "doc_id", "at").mapInArrow(
-        _first_of_each, "anchor long, run long, doc_id long, at long, windows long, copy boolean"
-    )
+    return _sorted_by(runs, "anchor", "run", "id", "row", "at").mapInArrow(_first_of_each, f"{RUNS}, copy boolean")
 
 
 def _suffix_order(data: np.ndarray) -> np.ndarray:
@@ -212,7 +219,7 @@ def equal_windows(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _later_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Over runs with their bytes, sorted by anchor: windows that an earlier place also has."""
     for table in _batches_by(batches, BLOCK_BYTES // 128):
-        docs, at = table.column("doc_id").to_numpy(), table.column("at").to_numpy()
+        docs, rows, at = (table.column(c).to_numpy() for c in ("id", "row", "at"))
         texts = table.column("bytes").to_pylist()
         lengths = np.array([len(t) + 1 for t in texts])
         data = np.frombuffer(b"\xff".join(texts) + b"\xff", np.uint8).astype(np.int64)  # no UTF-8 text has 0xff
@@ -223,54 +230,69 @@ def _later_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         order, group = order[whole], group[whole]
         shared = np.bincount(group)[group] > 1
         order, group = order[shared], group[shared]
-        doc, place = docs[owner[order]], at[owner[order]] + offset[order]
-        by_place = np.lexsort((place, doc, group))
+        doc, row, place = docs[owner[order]], rows[owner[order]], at[owner[order]] + offset[order]
+        by_place = np.lexsort((place, row, doc, group))
         later = by_place[1:][group[by_place][1:] == group[by_place][:-1]]
-        doc, place = doc[later], place[later]
-        by_place = np.lexsort((place, doc))
-        doc, place = doc[by_place], place[by_place]
-        starts = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (place[1:] > place[:-1] + 1)][: len(doc)])
+        later = later[np.lexsort((place[later], row[later], doc[later]))]
+        doc, row, place = doc[later], row[later], place[later]
+        apart = (doc[1:] != doc[:-1]) | (row[1:] != row[:-1]) | (place[1:] > place[:-1] + 1)
+        starts = np.flatnonzero(np.r_[True, apart][: len(doc)])
         ends = np.r_[starts[1:], len(doc)] - 1
-        yield pa.record_batch([doc[starts], place[starts], place[ends[: len(starts)]] + LENGTH], ["doc_id", "start", "end"])
+        columns = [doc[starts], row[starts], place[starts], place[ends[: len(starts)]] + LENGTH]
+        yield pa.record_batch(columns, ["id", "row", "start", "end"])
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fetch the bytes of each document's runs."""
     for batch in batches:
-        for doc, text, runs in zip(*(batch.column(k) for k in range(3))):
+        for doc, row, text, runs in zip(*(batch.column(k) for k in range(4))):
             data, runs = text.as_py().encode("utf-8", "replace"), runs.values.flatten()
             anchor, at, windows = (r.to_numpy() for r in runs)
             pieces = [data[a : a + w + LENGTH - 1] for a, w in zip(at.tolist(), windows.tolist())]
-            yield pa.record_batch([anchor, np.full(len(at), doc.as_py()), at, pa.array(pieces, pa.binary())], ["anchor", "doc_id", "at", "bytes"])
+            owner = np.full(len(at), doc.as_py()), np.full(len(at), row.as_py())
+            yield pa.record_batch([anchor, *owner, at, pa.array(pieces, pa.binary())], ["anchor", "id", "row", "at", "bytes"])
 
 
 def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Deal runs out as single windows, keyed by two hashes of their bytes."""
     for batch in batches:
-        for doc, at, text in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+        for doc, row, at, text in zip(*(batch.column(k).to_pylist() for k in range(1, 5))):
             data = np.frombuffer(text, np.uint8)
             starts = np.arange(len(data) - LENGTH + 1)
             hashes = _Hashes(data).of(starts, LENGTH), _Hashes(data[::-1]).of(starts[::-1], LENGTH)
-            columns = [*(h.view(np.int64) for h in hashes), np.full(len(starts), doc), starts + at, np.ones(len(starts), np.int64)]
-            yield pa.record_batch(columns, ["anchor", "run", "doc_id", "at", "windows"])
+            owner = np.full(len(starts), doc), np.full(len(starts), row)
+            columns = [*(h.view(np.int64) for h in hashes), *owner, starts + at, np.ones(len(starts), np.int64)]
+            yield pa.record_batch(columns, ["anchor", "run", "id", "row", "at", "windows"])
+
+
+def _keyed_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id, text`` with the key of each document: ``id`` (never null) and ``row``, a hash of id and text."""
+    row = row_hashes(["doc_id", "text"])["_hash1"]
+    return docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(-(1 << 63))).alias("id"), row.alias("row"))
+
+
+def _with_copy_numbers(texts: DataFrame) -> DataFrame:
+    """Add ``copy``, the number of a row among those equal in id and text."""
+    return texts.withColumn("copy", F.row_number().over(Window.partitionBy("id", "row").orderBy("row")))
 
 
-def repeated_spans(docs: DataFrame, hot_runs: int = HOT_RUNS) -> DataFrame:
-    """Spans ``doc_id, start, end`` (bytes) whose every byte lies in a string that starts earlier, too."""
-    ship_package(docs.sparkSession)
-    checkpoint_dir(docs.sparkSession)
-    texts = docs.select("doc_id", "text")
+def repeated_spans(texts: DataFrame, hot_runs: int = HOT_RUNS) -> DataFrame:
+    """Spans ``id, row, start, end`` (bytes) whose every byte lies in a string that starts earlier, too."""
+    ship_package(texts.sparkSession)
+    checkpoint_dir(texts.sparkSession)
+    texts = texts.select("id", "row", "text")
     marked = _marked_runs(texts.mapInArrow(_runs, RUNS)).checkpoint()
     first = marked.where("not copy")
-    spans = lambda df: df.where("copy").select("doc_id", F.col("at").alias("start"), F.expr(f"at + windows + {LENGTH - 1}").alias("end"))
-    wanted = first.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "at", "windows")).alias("runs"))
-    pieces = texts.join(wanted, "doc_id").mapInArrow(_cut_out, "anchor long, doc_id long, at long, bytes binary").checkpoint()
+    spans = lambda df: df.where("copy").select("id", "row", F.col("at").alias("start"), F.expr(f"at + windows + {LENGTH - 1}").alias("end"))
+    wanted = first.groupBy("id", "row").agg(F.collect_list(F.struct("anchor", "at", "windows")).alias("runs"))
+    single_rows = _with_copy_numbers(texts.join(wanted, ["id", "row"])).where("copy = 1").drop("copy")
+    pieces = single_rows.mapInArrow(_cut_out, "anchor long, id long, row long, at long, bytes binary").checkpoint()
     hot = first.groupBy("anchor").count().where(F.col("count") > hot_runs).select("anchor")
     usual = _sorted_by(pieces.join(hot, "anchor", "left_anti"), "anchor")
     single = pieces.join(hot, "anchor", "left_semi").mapInArrow(_single_windows, RUNS)
     return (
         spans(marked)
-        .unionAll(usual.mapInArrow(_later_windows, "doc_id long, start long, end long"))
+        .unionAll(usual.mapInArrow(_later_windows, "id long, row long, start long, end long"))
         .unionAll(spans(_marked_runs(single)))
     )
 
@@ -278,9 +300,9 @@ def repeated_spans(docs: DataFrame, hot_runs: int = HOT_RUNS) -> DataFrame:
 def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
-        for text, spans in zip(batch.column(1), batch.column(2)):
+        for text, spans, copy in zip(*(batch.column(k) for k in range(1, 4))):
             data = (text.as_py() or "").encode("utf-8", "replace")
-            merged: list[list[int]] = []
+            merged: list[list[int]] = [[0, len(data)]] if copy.as_py() > 1 and len(data) >= LENGTH else []
             for start, end in sorted((s["start"], s["end"]) for s in spans.as_py() or ()):
                 if merged and start <= merged[-1][1]:
                     merged[-1][1] = max(merged[-1][1], end)
@@ -296,11 +318,13 @@ def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def remove_repeated_bytes(docs: DataFrame, hot_runs: int = HOT_RUNS) -> DataFrame:
     """``doc_id, n_bytes, n_removed, spans`` (removed runs) and ``kept`` (remaining bytes) of every document."""
-    spans = repeated_spans(docs, hot_runs).distinct()
-    by_doc = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    texts = _keyed_texts(docs)
+    spans = repeated_spans(texts, hot_runs).distinct()
+    by_doc = spans.groupBy("id", "row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return (
-        docs.select("doc_id", "text")
-        .join(by_doc, "doc_id", "left")
+        _with_copy_numbers(texts)
+        .join(by_doc, ["id", "row"], "left")
+        .select("doc_id", "text", "spans", "copy")
         .mapInArrow(_without_spans, "doc_id long, n_bytes long, n_removed long, spans array<array<long>>, kept binary")
     )
 

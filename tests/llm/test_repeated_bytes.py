@@ -50,6 +50,17 @@ def test_removed_bytes_equal_a_plain_search(spark, hot_runs):
         assert (row.n_bytes, row.n_removed, len(row.spans), bytes(row.kept)) == want, doc
 
 
+def test_rows_with_repeated_or_missing_ids(spark):
+    rng = random.Random(6)  # texts made up for the test
+    a, b, c, d = ("".join(rng.choice("abcde fgh") for _ in range(400)) for _ in range(4))
+    rows = [(1, a), (2, a), (2, b), (3, b + c), (4, c[:150] + d), (4, c[:150] + d), (4, c[:150] + d), (None, d), (None, None), (5, "short"), (5, "short")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, spans string").repartition(4)
+    for hot_runs in (repeated_bytes.HOT_RUNS, 0):
+        got = repeated_bytes.remove_repeated_bytes(docs, hot_runs).collect()
+        want = [(1, a), (2, ""), (2, b), (3, c), *[(4, "")] * 3, (-1, d), (-1, ""), (5, "short"), (5, "short")]
+        assert sorted((-1 if r.doc_id is None else r.doc_id, bytes(r.kept).decode()) for r in got) == sorted(want)
+
+
 def test_groups_of_equal_windows():
     rng = np.random.default_rng(2)
     data = np.tile(rng.integers(0, 3, 150), 3)
