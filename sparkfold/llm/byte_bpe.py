@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import functools
 import heapq
+import itertools
 import json
 import os
 import re
@@ -189,10 +190,18 @@ class Encoder:
 
 
 def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS) -> list[str]:
-    """The most frequent words of all texts; ties go by the word."""
+    """The most frequent words of all texts, at most ``limit``.
+
+    Words are graded by count (sixteen grades for each doubling).  Whole grades are taken from the
+    top while they fit, so that the driver receives a short histogram and the chosen words only.
+    """
+    checkpoint_dir(docs.sparkSession)
     words = docs.select(F.explode(F.regexp_extract_all("text", F.lit(JVM_WORDS), F.lit(0))).alias("word"))
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(limit)
-    return [r.word for r in top.collect()]
+    grade = F.floor(16 * F.log2("count")).cast("int")
+    graded = words.groupBy("word").count().select("word", grade.alias("grade")).checkpoint()
+    sizes = sorted(graded.groupBy("grade").count().collect(), reverse=True)
+    taken = [g for (g, _), total in zip(sizes, itertools.accumulate(n for _, n in sizes)) if total <= limit]
+    return sorted(r.word for r in graded.where(F.col("grade") >= taken[-1]).collect()) if taken else []
 
 
 def _read_text(spark: SparkSession, path: str) -> str:

@@ -57,3 +57,13 @@ def test_lexicon_finds_its_words_and_no_others():
     # Shared endings keep the automaton smaller than the sum of its words.
     assert len(lexicon.arcs) < sum(map(len, words)) / 2
     assert Lexicon(compile_lexicon({})).find([b"a", b""]).tolist() == [-1, -1]
+
+
+def test_frequent_words_come_in_whole_grades(spark):
+    texts = ["a b c d"] * 8 + ["a b e"] * 4 + ["a f g h"] + [None, ""]  # made up for the test
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    chosen = lambda limit: {w.strip() for w in byte_bpe.frequent_words(docs, limit)}
+    assert chosen(100) == set("abcdefgh")
+    assert "a" in chosen(3) and len(byte_bpe.frequent_words(docs, 3)) <= 3
+    assert "f" not in chosen(7)
+    assert byte_bpe.frequent_words(docs, 0) == byte_bpe.frequent_words(docs.limit(0)) == []
