@@ -38,6 +38,8 @@ SLICE_BYTES = 1 << 20
 BLOCK_BYTES = 1 << 20
 #: Different runs with one anchor beyond which they are dealt out by window.
 HOT_RUNS = 20_000
+#: Low bits of a run's ``place`` that hold its number of windows; the rest is its first window.
+COUNT_BITS = 21
 
 _POSITION = np.uint64((1 << 22) - 1)
 _BASE = 0x9E3779B97F4A7C15
@@ -94,11 +96,11 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for at in range(0, max(0, len(data) - LENGTH + 1), SLICE_BYTES):
                 starts, counts, anchors, runs = window_runs(data[at : at + SLICE_BYTES + LENGTH - 1])
                 owner = np.full(len(starts), doc), np.full(len(starts), row)
-                columns = [anchors.view(np.int64), runs.view(np.int64), *owner, starts + at, counts]
-                yield pa.record_batch(columns, ["anchor", "run", "id", "row", "at", "windows"])
+                columns = [anchors.view(np.int64), runs.view(np.int64), *owner, starts + at << COUNT_BITS | counts]
+                yield pa.record_batch(columns, ["anchor", "run", "id", "row", "place"])
 
 
-RUNS = "anchor long, run long, id long, row long, at long, windows long"
+RUNS = "anchor long, run long, id long, row long, place long"
 
 
 def _batches_by(batches: Iterator[pa.RecordBatch], least_rows: int) -> Iterator[pa.Table]:
@@ -149,7 +151,7 @@ def _first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         end = len(block) if rows is None else len(block) - 1
         out = np.flatnonzero((copy | contested)[:end])
         columns = [*block[out].T, copy[out]]
-        yield pa.record_batch([pa.array(np.ascontiguousarray(c)) for c in columns], [*"abcdef", "copy"])
+        yield pa.record_batch([pa.array(np.ascontiguousarray(c)) for c in columns], [*"abcde", "copy"])
         last, carried = block[-1:], (same_anchor[-1], copy[-1])
 
 
@@ -158,7 +160,7 @@ def _sorted_by(df: DataFrame, key: str, *more: str) -> DataFrame:
 
 
 def _marked_runs(runs: DataFrame) -> DataFrame:
-    return _sorted_by(runs, "anchor", "run", "id", "row", "at").mapInArrow(_first_of_each, f"{RUNS}, copy boolean")
+    return _sorted_by(runs, "anchor", "run", "id", "row", "place").mapInArrow(_first_of_each, f"{RUNS}, copy boolean")
 
 
 def _suffix_order(data: np.ndarray) -> np.ndarray:
@@ -247,7 +249,8 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for doc, row, text, runs in zip(*(batch.column(k) for k in range(4))):
             data, runs = text.as_py().encode("utf-8", "replace"), runs.values.flatten()
-            anchor, at, windows = (r.to_numpy() for r in runs)
+            anchor, place = (r.to_numpy() for r in runs)
+            at, windows = place >> COUNT_BITS, place & (1 << COUNT_BITS) - 1
             pieces = [data[a : a + w + LENGTH - 1] for a, w in zip(at.tolist(), windows.tolist())]
             owner = np.full(len(at), doc.as_py()), np.full(len(at), row.as_py())
             yield pa.record_batch([anchor, *owner, at, pa.array(pieces, pa.binary())], ["anchor", "id", "row", "at", "bytes"])
@@ -261,8 +264,8 @@ def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             starts = np.arange(len(data) - LENGTH + 1)
             hashes = _Hashes(data).of(starts, LENGTH), _Hashes(data[::-1]).of(starts[::-1], LENGTH)
             owner = np.full(len(starts), doc), np.full(len(starts), row)
-            columns = [*(h.view(np.int64) for h in hashes), *owner, starts + at, np.ones(len(starts), np.int64)]
-            yield pa.record_batch(columns, ["anchor", "run", "id", "row", "at", "windows"])
+            columns = [*(h.view(np.int64) for h in hashes), *owner, starts + at << COUNT_BITS | 1]
+            yield pa.record_batch(columns, ["anchor", "run", "id", "row", "place"])
 
 
 def _keyed_texts(docs: DataFrame) -> DataFrame:
@@ -283,8 +286,10 @@ def repeated_spans(texts: DataFrame, hot_runs: int = HOT_RUNS) -> DataFrame:
     texts = texts.select("id", "row", "text")
     marked = _marked_runs(texts.mapInArrow(_runs, RUNS)).checkpoint()
     first = marked.where("not copy")
-    spans = lambda df: df.where("copy").select("id", "row", F.col("at").alias("start"), F.expr(f"at + windows + {LENGTH - 1}").alias("end"))
-    wanted = first.groupBy("id", "row").agg(F.collect_list(F.struct("anchor", "at", "windows")).alias("runs"))
+    start = F.shiftright("place", COUNT_BITS)
+    end = start + F.col("place").bitwiseAND((1 << COUNT_BITS) - 1) + LENGTH - 1
+    spans = lambda df: df.where("copy").select("id", "row", start.alias("start"), end.alias("end"))
+    wanted = first.groupBy("id", "row").agg(F.collect_list(F.struct("anchor", "place")).alias("runs"))
     single_rows = _with_copy_numbers(texts.join(wanted, ["id", "row"])).where("copy = 1").drop("copy")
     pieces = single_rows.mapInArrow(_cut_out, "anchor long, id long, row long, at long, bytes binary").checkpoint()
     hot = first.groupBy("anchor").count().where(F.col("count") > hot_runs).select("anchor")
