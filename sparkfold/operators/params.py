@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.arrays import is_finite
@@ -48,6 +48,15 @@ def average_chunks(
     )
 
 
+def round_checkpoints(spark: SparkSession, folder: str) -> DataFrame:
+    """The chunks that training left in its checkpoint ``folder``, with ``at``: their epoch and averaging round.
+
+    ``tensor_stats(round_checkpoints(spark, folder), ["at"])`` follows the weights from round to round.
+    """
+    at = F.struct("epoch", "round").alias("at")
+    return spark.read.parquet(folder).select(at, "tensor", "slot", "chunk", "values")
+
+
 def tensor_stats(
     averaged: DataFrame, group_cols: Sequence[str] = ("run_id", "round"), bins: int = 20
 ) -> DataFrame:
@@ -55,28 +64,49 @@ def tensor_stats(
     mean absolute change since the previous round, non-finite count and an equal-width histogram.
 
     ``group_cols`` ends with the round column; rounds are compared within the
-    remaining columns (the run).
+    remaining columns (the run).  Whole chunks are shuffled and joined; single weights
+    only meet in partial aggregates.
     """
     g = list(group_cols)
     run_cols, round_col = g[:-1], g[-1]
-    elems = averaged.filter(F.col("slot") == "weight").select(
-        *g, "tensor", "chunk", F.posexplode("values").alias("pos", "v")
+    order = Window.partitionBy(*run_cols).orderBy(round_col) if run_cols else Window.orderBy(round_col)
+    previous = averaged.select(*g).distinct().withColumn("_sf_previous", F.lag(round_col).over(order))
+    by_round = Window.partitionBy(*run_cols, "tensor", "chunk").orderBy(round_col)
+    chunks = averaged.filter(F.col("slot") == "weight").select(*g, "tensor", "chunk", "values")
+    # A chunk that skipped the previous round has nothing to be compared with.
+    old = F.when(F.lag(round_col).over(by_round) == F.col("_sf_previous"), F.lag("values").over(by_round))
+    elems = (
+        chunks.join(previous, g)
+        .withColumn("_sf_old", old)
+        .select(
+            *g,
+            "tensor",
+            F.inline(
+                F.transform("values", lambda v, i: F.struct(v.alias("v"), F.get("_sf_old", i).alias("v_prev")))
+            ),
+        )
     )
     fin = is_finite(F.col("v"))
     basic = elems.groupBy(*g, "tensor").agg(
         F.avg(F.when(fin, F.col("v"))).alias("mean"),
         F.stddev_pop(F.when(fin, F.col("v"))).alias("std"),
         F.avg(F.when(fin, F.abs("v"))).alias("mean_abs"),
+        F.avg(F.when(fin & is_finite(F.col("v_prev")), F.abs(F.col("v") - F.col("v_prev")))).alias("update_mean_abs"),
         F.count(F.when(~fin, 1)).cast("bigint").alias("n_nonfinite"),
         F.min(F.when(fin, F.col("v"))).alias("lo"),
         F.max(F.when(fin, F.col("v"))).alias("hi"),
     )
-    finite = elems.filter(fin).join(basic.select(*g, "tensor", "lo", "hi"), [*g, "tensor"])
     width = F.col("hi") - F.col("lo")
     bin_ = F.when(width == 0, F.lit(0)).otherwise(
         F.least(F.floor(F.lit(float(bins)) * (F.col("v") - F.col("lo")) / width), F.lit(bins - 1))
     ).cast("int")
-    counts = finite.groupBy(*g, "tensor", bin_.alias("bin")).agg(F.count(F.lit(1)).alias("c"))
+    counts = (
+        chunks.join(basic.select(*g, "tensor", "lo", "hi"), [*g, "tensor"])
+        .select(*g, "tensor", "lo", "hi", F.explode("values").alias("v"))
+        .filter(fin)
+        .groupBy(*g, "tensor", bin_.alias("bin"))
+        .agg(F.count(F.lit(1)).alias("c"))
+    )
     hist = counts.groupBy(*g, "tensor").agg(
         F.map_from_entries(F.collect_list(F.struct("bin", "c"))).alias("_h")
     ).select(
@@ -87,36 +117,13 @@ def tensor_stats(
             lambda b: F.coalesce(F.element_at(F.col("_h"), b), F.lit(0)).cast("bigint"),
         ).alias("histogram"),
     )
-    rounds = averaged.select(*g).distinct()
-    order = Window.partitionBy(*run_cols).orderBy(round_col) if run_cols else Window.orderBy(round_col)
-    prev = rounds.withColumn("prev_round", F.lag(round_col).over(order))
-    cur = elems.join(prev, g).filter(F.col("prev_round").isNotNull())
-    old = elems.select(
-        *run_cols,
-        F.col(round_col).alias("prev_round"),
+    return basic.join(hist, [*g, "tensor"], "left").select(
+        *g,
         "tensor",
-        "chunk",
-        "pos",
-        F.col("v").alias("v_prev"),
-    )
-    both = cur.join(old, [*run_cols, "prev_round", "tensor", "chunk", "pos"])
-    both_fin = is_finite(F.col("v")) & is_finite(F.col("v_prev"))
-    updates = both.groupBy(*g, "tensor").agg(
-        F.avg(F.when(both_fin, F.abs(F.col("v") - F.col("v_prev")))).alias("update_mean_abs")
-    )
-    return (
-        basic.join(hist, [*g, "tensor"], "left")
-        .join(updates, [*g, "tensor"], "left")
-        .select(
-            *g,
-            "tensor",
-            "mean",
-            "std",
-            "mean_abs",
-            "update_mean_abs",
-            "n_nonfinite",
-            F.coalesce(
-                "histogram", F.array_repeat(F.lit(0).cast("bigint"), bins)
-            ).alias("histogram"),
-        )
+        "mean",
+        "std",
+        "mean_abs",
+        "update_mean_abs",
+        "n_nonfinite",
+        F.coalesce("histogram", F.array_repeat(F.lit(0).cast("bigint"), bins)).alias("histogram"),
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sparkfold.kernels.networks import Layer, Network
 from sparkfold.kernels.updaters import Updater
 from sparkfold.operators.batching import assign_batches
+from sparkfold.operators.params import round_checkpoints, tensor_stats
 from sparkfold.operators.training import fit_averaged, one_task_per_worker, score
 
 
@@ -179,3 +180,20 @@ def test_every_worker_has_a_task_of_its_own(spark, workers):
     rows = spark.range(100).withColumn("worker", (F.col("id") % workers).cast("int"))
     placed = one_task_per_worker(rows, workers).select("worker", F.spark_partition_id().alias("task")).distinct()
     assert placed.count() == workers == placed.select("task").distinct().count()
+
+
+def test_statistics_follow_the_round_checkpoints(spark, tmp_path):
+    rng = np.random.default_rng(6)
+    ids, x = list(range(40)), rng.normal(size=(40, 2))
+    y = x @ np.array([1.0, -2.0])
+    df = spark.createDataFrame([(i, x[i].tolist(), [float(y[i])]) for i in ids], "id long, features array<double>, target array<double>")
+    net = Network("dense", (2,), [Layer("output", 1, activation="identity")], "mse", seed=1)
+    settings = dict(epochs=2, batch_size=4, workers=2, averaging_frequency=2, seed=1, zero_init=True)
+    fit_averaged(df, net, Updater("sgd", 0.05), id_col="id", checkpoint_dir=str(tmp_path), **settings)
+    weights = np.array(_brute_force(ids, x, y, 2, 4, 2, 1, 2, 0.05))[:, :2]
+    stats = tensor_stats(round_checkpoints(spark, str(tmp_path)), ["at"]).where("tensor = '0_W'").orderBy("at").collect()
+    assert len(stats) == len(weights) > 3
+    assert np.allclose([r["mean"] for r in stats], weights.mean(1))
+    assert np.allclose([r["std"] for r in stats], weights.std(1))
+    assert stats[0].update_mean_abs is None
+    assert np.allclose([r.update_mean_abs for r in stats[1:]], np.abs(np.diff(weights, axis=0)).mean(1))
