@@ -51,9 +51,9 @@ class Updater:
             mu = 0.9 if self.momentum is None else self.momentum
             vel = state["velocity"]
             for k, g in grads.items():
-                prev = vel[k]
-                vel[k] = mu * prev - lr * g
-                params[k] += -mu * prev + (1.0 + mu) * vel[k]
+                new = mu * vel[k] - lr * g
+                params[k] += -mu * vel[k] + (1.0 + mu) * new
+                vel[k][...] = new
         else:
             raise ValueError(f"unknown updater {self.name}")
         return step

@@ -6,6 +6,7 @@ copy of them passes through the driver.  ``ModelState`` is the same model in mem
 
 from __future__ import annotations
 
+import itertools
 import os
 import uuid
 from collections.abc import Iterator
@@ -26,7 +27,7 @@ CHUNK_VALUES = 65536
 BATCH_CHUNKS = 64
 UPDATER_TENSOR = "_updater"
 LOSS_TENSOR = "_loss"
-CHUNKS = "tensor string, slot string, chunk int, worker int, step int, n bigint, loss double, values array<double>"
+CHUNKS = "tensor string, slot string, chunk int, round int, worker int, step int, n bigint, loss double, values array<double>"
 
 
 @dataclass
@@ -75,26 +76,32 @@ def rows_of(batch: pa.RecordBatch) -> Iterator[tuple[str, str, int, np.ndarray]]
         yield *key, flat[offsets[i] : offsets[i + 1]]
 
 
-def chunk_batch(rows: list[tuple]) -> pa.RecordBatch:
-    """Rows of ``CHUNKS`` as one Arrow batch; ``values`` is built from NumPy buffers."""
-    *columns, pieces = zip(*rows)
-    kinds = [pa.string(), pa.string(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.float64()]
-    offsets = np.cumsum([0, *map(len, pieces)], dtype=np.int32)
-    values = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(pieces), pa.float64()))
-    names = ["tensor", "slot", "chunk", "worker", "step", "n", "loss", "values"]
-    return pa.RecordBatch.from_arrays([*map(pa.array, columns, kinds), values], names=names)
+_FIELDS = pa.schema([
+    ("tensor", pa.string()), ("slot", pa.string()), ("chunk", pa.int32()), ("round", pa.int32()), ("worker", pa.int32()),
+    ("step", pa.int32()), ("n", pa.int64()), ("loss", pa.float64()), ("values", pa.list_(pa.float64())),
+])
 
 
-def state_batches(state: ModelState, worker: int = 0, n: int = 0) -> Iterator[pa.RecordBatch]:
-    """A model's chunks as they leave a task."""
-    rows = []
-    for tensor, slot, chunk, values in state.pieces():
-        rows.append((tensor, slot, chunk, worker, -1, n, None, values))
-        if len(rows) == BATCH_CHUNKS:
-            yield chunk_batch(rows)
-            rows = []
-    if rows:
-        yield chunk_batch(rows)
+def _batch(rows: int, **columns) -> pa.RecordBatch:
+    """Rows of ``CHUNKS``; columns that aren't given are null."""
+    filled = [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(rows, f.type) for f in _FIELDS]
+    return pa.RecordBatch.from_arrays(filled, schema=_FIELDS)
+
+
+def loss_batch(losses: list[tuple]) -> pa.RecordBatch:
+    """Minibatches ``(round, worker, step, n, loss)`` as rows of ``CHUNKS``."""
+    rnd, worker, step, n, loss = zip(*losses)
+    return _batch(len(losses), tensor=[LOSS_TENSOR] * len(losses), round=rnd, worker=worker, step=step, n=n, loss=loss)
+
+
+def state_batches(state: ModelState, rnd: int | None = None) -> Iterator[pa.RecordBatch]:
+    """A model's chunks as they leave a task, for the history of rounds if ``rnd`` is given; ``values`` stay NumPy buffers."""
+    pieces = state.pieces()
+    while rows := list(itertools.islice(pieces, BATCH_CHUNKS)):
+        tensor, slot, chunk, values = zip(*rows)
+        offsets = np.cumsum([0, *map(len, values)], dtype=np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(values), pa.float64()))
+        yield _batch(len(rows), tensor=tensor, slot=slot, chunk=chunk, round=[rnd] * len(rows), values=lists)
 
 
 def shape_of(shapes: dict) -> Column:
@@ -113,8 +120,13 @@ def params_frame(spark: SparkSession, state: ModelState) -> DataFrame:
 
 
 def write_chunks(chunks: DataFrame, path: str) -> None:
-    """Store rows of ``CHUNKS``: weights, optimizer state and losses in a folder each."""
-    kind = F.when(F.col("tensor") == LOSS_TENSOR, "loss").when(F.col("slot") == "weight", "weight").otherwise("state")
+    """Store rows of ``CHUNKS``: losses, the weights of single rounds, and the model's weights and state, in a folder each."""
+    kind = (
+        F.when(F.col("tensor") == LOSS_TENSOR, "loss")
+        .when(F.col("round").isNotNull(), "round")
+        .when(F.col("slot") == "weight", "weight")
+        .otherwise("state")
+    )
     chunks.withColumn("kind", kind).write.partitionBy("kind").parquet(path)
 
 
@@ -138,6 +150,11 @@ class StoredModel:
         """The model as ``tensor, slot, chunk, shape, values``."""
         return self.chunks().select("tensor", "slot", "chunk", shape_of(self.shapes).alias("shape"), "values")
 
+    def rounds(self) -> DataFrame:
+        """The model after every round of the job that wrote it, with ``round``."""
+        chunks = self.spark.read.schema(CHUNKS).parquet(f"{self.path}/kind=round")
+        return chunks.select("round", "tensor", "slot", "chunk", shape_of(self.shapes).alias("shape"), "values")
+
     @cached_property
     def weights(self) -> StoredWeights:
         """The weights as files that executors fetch."""

@@ -197,3 +197,31 @@ def test_statistics_follow_the_round_checkpoints(spark, tmp_path):
     assert np.allclose([r["std"] for r in stats], weights.std(1))
     assert stats[0].update_mean_abs is None
     assert np.allclose([r.update_mean_abs for r in stats[1:]], np.abs(np.diff(weights, axis=0)).mean(1))
+
+
+def test_rounds_need_no_jobs_of_their_own(spark):
+    df = spark.range(480).selectExpr("id", "array(id / 480D, 1D) AS features", "array(id / 240D) AS target").cache()
+    net = Network("dense", (2,), [Layer("output", 1, activation="identity")], "mse", seed=1)
+    tracker, jobs = spark.sparkContext.statusTracker(), []
+    for rounds in (2, 60):
+        group = f"rounds-{rounds}"
+        spark.sparkContext.setJobGroup(group, group)
+        result = fit_averaged(df, net, Updater("sgd", 0.05), id_col="id", epochs=1, batch_size=2, workers=2,
+                              averaging_frequency=240 // 2 // rounds)
+        jobs.append(len(tracker.getJobIdsForGroup(group)))
+        assert result.loss_history.select("round").distinct().count() >= rounds
+    spark.sparkContext.setJobGroup("tests", "tests")
+    assert jobs[1] <= jobs[0]
+
+
+def test_more_workers_than_cores(spark):
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(90, 2))
+    y = x @ np.array([1.5, -0.5])
+    df = spark.createDataFrame([(i, x[i].tolist(), [float(y[i])]) for i in range(90)], "id long, features array<double>, target array<double>")
+    net = Network("dense", (2,), [Layer("output", 1, activation="identity")], "mse")
+    result = fit_averaged(df, net, Updater("sgd", 0.05), id_col="id", epochs=1, batch_size=3, workers=7, averaging_frequency=2,
+                          zero_init=True, keep_round_weights=True)
+    want = _brute_force(range(90), x, y, 7, 3, 2, 12345, 1, 0.05)
+    got = [np.append(w["0_W"][:, 0], w["0_b"]) for _, _, w in result.round_weights]
+    np.testing.assert_allclose(got, want, rtol=1e-10, atol=1e-12)
