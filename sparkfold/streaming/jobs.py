@@ -13,6 +13,8 @@ streaming state is spread over (by default the session's shuffle partitions).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +24,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from ..functions.arrays import argmax_lowest, is_finite
 from ..functions.text import line_label, line_text, malformed_reason
 from ..operators.metrics import is_nonfinite
-from ..session import ship_package
+from ..session import ship_package, shuffle_partitions
 from ..sources.idx import IMAGE_HEADER, LABEL_HEADER, classify_files
 from .sinks import KeyedTable, read_batches, write_batch
 
@@ -124,20 +126,27 @@ PAIR_STATE = (
 )
 
 
-def _decode_rows(source, content, count, labels, n_labels) -> pd.DataFrame:
+# Rows that Spark hands to or takes from Python at a time: whole files go in, slices of their images come out.
+FILES_PER_BATCH = 8
+IMAGES_PER_SLICE = 512
+
+
+def _decode_rows(source, content, count, labels, n_labels) -> Iterator[pd.DataFrame]:
     record = 28 * 28
     pixels = np.frombuffer(content, dtype=np.uint8, count=count * record, offset=IMAGE_HEADER)
     label_bytes = np.frombuffer(labels, dtype=np.uint8, count=n_labels, offset=LABEL_HEADER)
     n = min(count, len(label_bytes))
-    feats = (pixels[: n * record].astype(np.float32) / np.float32(255.0)).reshape(n, record)
-    return pd.DataFrame(
-        {
-            "source": [source] * n,
-            "position": np.arange(n, dtype=np.int32),
-            "label_id": label_bytes[:n].astype(np.int32),
-            "features": list(feats),
-        }
-    )
+    for start in range(0, n, IMAGES_PER_SLICE):
+        stop = min(start + IMAGES_PER_SLICE, n)
+        feats = pixels[start * record : stop * record].astype(np.float32) / np.float32(255.0)
+        yield pd.DataFrame(
+            {
+                "source": [source] * (stop - start),
+                "position": np.arange(start, stop, dtype=np.int32),
+                "label_id": label_bytes[start:stop].astype(np.int32),
+                "features": list(feats.reshape(stop - start, record)),
+            }
+        )
 
 
 def _pair_files(key, frames, state):
@@ -154,7 +163,7 @@ def _pair_files(key, frames, state):
             elif row.kind == "labels" and lab_path is None:
                 lab_path, lab, lab_n = row.path, bytes(row.content), int(row.complete_count)
     if not done and img is not None and lab is not None:
-        yield _decode_rows(source, img, img_n, lab, lab_n)
+        yield from _decode_rows(source, img, img_n, lab, lab_n)
         done, img, lab = True, None, None
     state.update((img_path, img, img_n, lab_path, lab, lab_n, done))
 
@@ -163,8 +172,10 @@ def start_decode_idx(spark, source, out_dir, checkpoint_dir, available_now=True,
     """Decode image and label files as they land; a pair is decoded when its second file arrives.
 
     Unpaired files wait in state; a file seen again under the same path is ignored.
+    A Python worker holds a few files at a time, however many arrive.
     """
-    spark = stream_session(spark, state_partitions, rocksdb_state)
+    spark = stream_session(spark, state_partitions or shuffle_partitions(spark), rocksdb_state)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(FILES_PER_BATCH))
     ship_package(spark)
     files = file_stream(spark, source, IDX_FILES_SCHEMA)
     classified = classify_files(files.select("path", "content")).filter(F.col("kind") != "other").select(

@@ -4,6 +4,9 @@ import datetime as dt
 import os
 import tempfile
 
+import numpy as np
+import pandas as pd
+
 from sparkfold.streaming import jobs as sj
 
 
@@ -60,3 +63,15 @@ def test_dedup_state_in_rocksdb(spark):
     sj.start_score_images(spark, f"{landing}/*", out, ckpt, state_partitions=2, rocksdb_state=True).awaitTermination()
     got = [(r.example_id, r.prediction, r.top_score) for r in sj.read_scores(spark, out).collect()]
     assert got == [(1, 0, 0.0)]
+
+
+def test_images_of_a_file_leave_in_slices():
+    count = 2 * sj.IMAGES_PER_SLICE + 5
+    # Made-up files: a header, then the image number as every pixel and as label (modulo 256).
+    numbers = (np.arange(count) % 256).astype(np.uint8)
+    images, labels = bytes(16) + np.repeat(numbers, 784).tobytes(), bytes(8) + numbers.tobytes()
+    slices = list(sj._decode_rows("made-up", images, count, labels, count))
+    assert max(map(len, slices)) == sj.IMAGES_PER_SLICE
+    rows = pd.concat(slices)
+    assert rows["position"].tolist() == list(range(count)) and rows["label_id"].tolist() == numbers.tolist()
+    assert np.allclose([f[783] for f in rows["features"]], numbers / 255)
