@@ -239,8 +239,17 @@ class Network:
     # --- LSTM ----------------------------------------------------------------------
     def _lstm_span(self, documents: int, steps: int) -> int:
         """Steps that are run and kept at a time: the square root of all, or more if they fit in ``SPAN_BYTES``."""
-        values = documents * (self.layers[0].n_out + 16 * self.layers[1].n_out)
-        return max(math.isqrt(max(steps - 1, 0)) + 1, SPAN_BYTES // (8 * values))
+        return max(math.isqrt(max(steps - 1, 0)) + 1, SPAN_BYTES // (8 * documents * self._step_values))
+
+    @property
+    def _step_values(self) -> int:
+        """About how many values a step of a document takes."""
+        return self.layers[0].n_out + 32 * self.layers[1].n_out
+
+    @property
+    def pass_tokens(self) -> int:
+        """Padded tokens that are scored together: small networks take many, as each step costs the same calls."""
+        return max(PASS_TOKENS, SPAN_BYTES // (8 * self._step_values))
 
     def _lstm_steps(self, params, ids, mask, h, c, cache: list | None = None):
         """Run steps from state ``h, c`` and return the state after them.
@@ -251,24 +260,32 @@ class Network:
         emb, w, rw, b = params["0_W"], params["1_W"], params["1_RW"], params["1_b"]
         hsize = self.layers[1].n_out
         act = self.layers[1].activation or "softsign"
-        r, p_i, p_f, p_o = rw[:, : 4 * hsize], rw[:, 4 * hsize], rw[:, 4 * hsize + 1], rw[:, 4 * hsize + 2]
+        r, p_if, p_o = np.ascontiguousarray(rw[:, : 4 * hsize]), rw[:, 4 * hsize : 4 * hsize + 2].T, rw[:, 4 * hsize + 2]
         bsz, steps = ids.shape
-        xw = (emb[ids].reshape(bsz * steps, -1) @ w).reshape(bsz, steps, 4 * hsize) + b
+        xw = (emb[ids.T].reshape(steps * bsz, -1) @ w).reshape(steps, bsz, 4 * hsize) + b
+        whole = mask.all(axis=0).tolist()
         for t in range(steps):
-            m = mask[:, t : t + 1]
-            z = xw[:, t] + h @ r
-            zi, zf, zo, zg = (z[:, k * hsize : (k + 1) * hsize] for k in range(4))
-            i = L.sigmoid(zi + p_i * c)
-            f = L.sigmoid(zf + p_f * c)
+            z = h @ r
+            z += xw[t]
+            z = z.reshape(bsz, 4, hsize)
+            gates = c[:, None] * p_if
+            gates += z[:, :2]
+            gates = L.sigmoid(gates)
+            i, f, zg = gates[:, 0], gates[:, 1], z[:, 3]
             g = L.activate(act, zg)
-            c_new = f * c + i * g
-            o = L.sigmoid(zo + p_o * c_new)
+            c_new = f * c
+            c_new += i * g
+            o = L.sigmoid(z[:, 2] + p_o * c_new)
             sc = L.activate(act, c_new)
             h_new = o * sc
             if cache is not None:
-                cache.append((h, c, zg, i, f, g, o, c_new, sc, m))
-            h = m * h_new + (1.0 - m) * h
-            c = m * c_new + (1.0 - m) * c
+                cache.append((h, c, zg, i, f, g, o, c_new, sc))
+            if whole[t]:
+                h, c = h_new, c_new
+            else:
+                m = mask[:, t : t + 1]
+                h = m * h_new + (1.0 - m) * h
+                c = m * c_new + (1.0 - m) * c
         return h, c
 
     def _lstm_forward(self, params, ids, mask):
@@ -319,48 +336,52 @@ class Network:
             part = ids[:, at : at + span], mask[:, at : at + span]
             if not cache:
                 self._lstm_steps(params, *part, h, c, cache)
-            dh, dc = self._lstm_backward(params, part[0], cache, dh, dc, grads)
+            dh, dc = self._lstm_backward(params, *part, cache, dh, dc, grads)
             cache = []
         return loss
 
-    def _lstm_backward(self, params, ids, cache, dh, dc, grads):
-        """Go back through the cached steps of ``ids``, adding to ``grads``; returns the state's gradients before them."""
+    def _lstm_backward(self, params, ids, mask, cache, dh, dc, grads):
+        """Go back through the cached steps of ``ids``, adding to ``grads``; returns the state's gradients before them.
+
+        All factors that don't depend on later steps are computed for every step at once.
+        """
         hsize = self.layers[1].n_out
         act = self.layers[1].activation or "softsign"
         w, rw = params["1_W"], params["1_RW"]
-        r = rw[:, : 4 * hsize]
+        r_t = np.ascontiguousarray(rw[:, : 4 * hsize].T)
         p_i, p_f, p_o = rw[:, 4 * hsize], rw[:, 4 * hsize + 1], rw[:, 4 * hsize + 2]
         bsz, steps = ids.shape
-        d_p = np.zeros((3, hsize))
-        dz_all = np.zeros((bsz, steps, 4 * hsize))
-        h_prev_all = np.zeros((bsz, steps, hsize))
+        h_prev, c_prev, zg, i, f, g, o, c, sc = (np.stack(x) for x in zip(*cache))
+        m = mask.T[:, :, None]
+        by_h = sc * o * (1.0 - o)
+        by_c = np.stack([g * i * (1.0 - i), c_prev * f * (1.0 - f), i * L.activate_grad(act, zg, g)], axis=2)
+        h_to_c = o * L.activate_grad(act, c, sc) + by_h * p_o
+        c_to_c = f + by_c[:, :, 0] * p_i + by_c[:, :, 1] * p_f
+        # Gates in the order of the weights: input, forget, output, candidate.
+        dz = np.empty((steps, bsz, 4, hsize))
+        whole = mask.all(axis=0).tolist()
         for t in range(steps - 1, -1, -1):
-            h_prev, c_prev, zg, i, f, g, o, c, sc, m = cache[t]
-            do = dh * sc
-            dct = dc + dh * o * L.activate_grad(act, c, sc)
-            da_o = do * o * (1.0 - o)
-            dct = dct + da_o * p_o
-            di = dct * g
-            df = dct * c_prev
-            dg = dct * i
-            da_i = di * i * (1.0 - i)
-            da_f = df * f * (1.0 - f)
-            dz_g = dg * L.activate_grad(act, zg, g)
-            dc_prev = dct * f + da_i * p_i + da_f * p_f
-            dzs = np.concatenate([da_i, da_f, da_o, dz_g], axis=1) * m
-            d_p[0] += (da_i * c_prev * m).sum(axis=0)
-            d_p[1] += (da_f * c_prev * m).sum(axis=0)
-            d_p[2] += (da_o * c * m).sum(axis=0)
-            dz_all[:, t] = dzs
-            h_prev_all[:, t] = h_prev
-            dh = m * (dzs @ r.T) + (1.0 - m) * dh
-            dc = m * dc_prev + (1.0 - m) * dc
-        flat_dz = dz_all.reshape(bsz * steps, 4 * hsize)
-        grads["1_W"] += params["0_W"][ids].reshape(bsz * steps, -1).T @ flat_dz
+            dct = dh * h_to_c[t]
+            dct += dc
+            step, now = dz[t], by_c[t]
+            np.multiply(dct[:, None], now[:, :2], out=step[:, :2])
+            np.multiply(dh, by_h[t], out=step[:, 2])
+            np.multiply(dct, now[:, 2], out=step[:, 3])
+            dct *= c_to_c[t]
+            if whole[t]:
+                dh, dc = step.reshape(bsz, -1) @ r_t, dct
+            else:
+                step *= m[t][:, None]
+                dh = m[t] * (step.reshape(bsz, -1) @ r_t) + (1.0 - m[t]) * dh
+                dc = m[t] * dct + (1.0 - m[t]) * dc
+        flat_dz = dz.reshape(steps * bsz, 4 * hsize)
+        tokens = ids.T.reshape(-1)
+        grads["1_W"] += params["0_W"][tokens].T @ flat_dz
         grads["1_b"] += flat_dz.sum(axis=0)
-        grads["1_RW"][:, : 4 * hsize] += h_prev_all.reshape(bsz * steps, hsize).T @ flat_dz
-        grads["1_RW"][:, 4 * hsize :] += d_p.T
-        np.add.at(grads["0_W"], ids.reshape(-1), flat_dz @ w.T)
+        grads["1_RW"][:, : 4 * hsize] += h_prev.reshape(steps * bsz, hsize).T @ flat_dz
+        for k, state in enumerate([c_prev, c_prev, c]):
+            grads["1_RW"][:, 4 * hsize + k] += (dz[:, :, k] * state).sum(axis=(0, 1))
+        np.add.at(grads["0_W"], tokens, flat_dz @ w.T)
         return dh, dc
 
 

@@ -490,8 +490,10 @@ def score(
         net = Network.from_description(description)
         w = shared.load() if isinstance(shared, StoredWeights) else shared.value
         for pdf in batches:
-            for start in range(0, len(pdf), SCORE_BATCH):
-                part = pdf.iloc[start : start + SCORE_BATCH]
+            # Texts are sorted by length: the more of them, the fuller the passes.
+            size = max(len(pdf), 1) if net.kind == "lstm" else SCORE_BATCH
+            for start in range(0, len(pdf), size):
+                part = pdf.iloc[start : start + size]
                 usable = part[input_col].map(lambda v: v is not None and len(v) > 0).to_numpy()
                 out = part[keep].copy()
                 if net.classifier:
@@ -501,7 +503,8 @@ def score(
                     chunks = [idx] if len(idx) else []
                     if net.kind == "lstm":
                         # Similar lengths share a pass, so little padding is computed.
-                        chunks = [idx[rows] for rows in length_groups(part[input_col].iloc[idx].map(len).to_numpy())]
+                        lengths = part[input_col].iloc[idx].map(len).to_numpy()
+                        chunks = [idx[rows] for rows in length_groups(lengths, net.pass_tokens)]
                     for chunk in chunks:
                         p = net.predict(w, prepare_inputs(net, part.iloc[chunk]))
                         for j, row in zip(chunk, p):

@@ -142,3 +142,13 @@ def test_update_rules_by_hand(name):
         vel = -0.1 * np.array([0.5, 0.25])
         expect = np.array([1.0, -2.0]) + 1.9 * vel
     np.testing.assert_allclose(w["a_W"], expect, rtol=1e-9)
+
+
+def test_small_networks_score_many_texts_at_once():
+    def lstm(width):
+        layers = [Layer("embedding", 3), Layer("lstm", width, activation="softsign"), Layer("output", 2, activation="softmax")]
+        return Network("lstm", (None,), layers, "mcxent", n_vocab=9)
+
+    lengths = np.full(2000, 50)
+    assert len(networks.length_groups(lengths, lstm(2).pass_tokens)) == 1
+    assert lstm(512).pass_tokens == networks.PASS_TOKENS
