@@ -41,3 +41,11 @@ def test_best_documents_equal_a_full_scan(spark):
         assert [d for _, d, _ in sorted(got.get(q, []))] == best, q
         assert all(abs(s - scores[d]) < 1e-6 for _, d, s in got.get(q, []))
     assert ranked_search.top_documents(docs.limit(0), queries.limit(0)).count() == 0
+
+
+def test_documents_are_sent_once(spark):
+    # However many shards and queries there are, neither is copied for the other.
+    docs = spark.createDataFrame([(i, f"word{i % 7} word{i % 5}") for i in range(200)], "doc_id long, text string")
+    found = ranked_search.top_documents(docs, docs.withColumnRenamed("doc_id", "query_id"), k=3, shard_chars=500)
+    assert "Generate" not in found._jdf.queryExecution().toString()
+    assert found.where("rank = 1").count() == 200
