@@ -4,7 +4,7 @@ One epoch:
 
 1. ``assign_batches`` deals examples to ``workers`` by a seeded hash and
    numbers their minibatches and averaging rounds.
-2. The numbered examples are written to the shared folder by groups of rounds.
+2. If an epoch takes several jobs, the numbered examples are written to the shared folder by groups of rounds.
 3. Each group is one Spark job.  Its barrier tasks hold a worker each and stay for all
    rounds of the group, so a round costs no job of its own.  A task reads the model that
    the job before left, and runs its worker's minibatches in order.  At the end of a
@@ -40,7 +40,7 @@ from ..kernels.networks import Network, length_groups
 from ..kernels.updaters import Updater
 from ..session import job_folder, ship_package
 from ..sources.tables import remove_written
-from .batching import assign_batches
+from .batching import assign_batches, count_rounds
 from .weights import (
     CHUNKS,
     LOSS_TENSOR,
@@ -383,7 +383,7 @@ def fit_averaged(
     averaged and carried between rounds like the weights; without it every
     round starts the optimizer afresh on each worker.
 
-    ``staging`` says how an epoch's numbered examples are kept between its jobs:
+    ``staging`` says how an epoch's numbered examples are kept between its jobs, if it has several:
     ``"parquet"`` writes them to the shared folder by the jobs that run them, ``"cache"``
     persists them on the executors.
     """
@@ -401,13 +401,15 @@ def fit_averaged(
     for epoch in range(start_epoch, start_epoch + epochs):
         batched = assign_batches(examples, id_col, batch_size, workers, averaging_frequency, seed, epoch)
         bucketed = batched.withColumn("_sf_bucket", F.floor(F.col("round") / ROUNDS_PER_JOB).cast("int"))
-        if staging == "parquet":
+        n_rounds = count_rounds(examples, id_col, batch_size, workers, averaging_frequency, seed, epoch)
+        kept_between = staging if n_rounds > ROUNDS_PER_JOB else None
+        if kept_between is None:
+            stored = bucketed
+        elif kept_between == "parquet":
             bucketed.write.partitionBy("_sf_bucket").parquet(f"{folder}/examples-{epoch}")
             stored = spark.read.schema(bucketed.schema).parquet(f"{folder}/examples-{epoch}")
         else:
             stored = bucketed.persist(StorageLevel.MEMORY_AND_DISK)
-        last_round = stored.agg(F.max("round")).first()[0]
-        n_rounds = 0 if last_round is None else last_round + 1
         for job, first_round in enumerate(range(0, n_rounds, ROUNDS_PER_JOB)):
             started = time.time()
             rounds = range(first_round, min(first_round + ROUNDS_PER_JOB, n_rounds))
@@ -436,9 +438,9 @@ def fit_averaged(
                 if not keep_round_weights:
                     remove_written(spark, f"{path}/kind=round")
             LOG.info("epoch %d rounds %d to %d: %.2fs", epoch, rounds[0], rounds[-1], time.time() - started)
-        if staging == "parquet":
+        if kept_between == "parquet":
             remove_written(spark, f"{folder}/examples-{epoch}")
-        else:
+        elif kept_between is not None:
             stored.unpersist()
         result.epochs_done = epoch + 1
         if on_epoch is not None:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from sparkfold.kernels.networks import Layer, Network
 from sparkfold.kernels.updaters import Updater
-from sparkfold.operators.batching import assign_batches
+from sparkfold.operators import training
+from sparkfold.operators.batching import assign_batches, count_rounds
 from sparkfold.operators.params import round_checkpoints, tensor_stats
 from sparkfold.operators.training import fit_averaged, one_task_per_worker, score
 
@@ -225,3 +226,18 @@ def test_more_workers_than_cores(spark):
     want = _brute_force(range(90), x, y, 7, 3, 2, 12345, 1, 0.05)
     got = [np.append(w["0_W"][:, 0], w["0_b"]) for _, _, w in result.round_weights]
     np.testing.assert_allclose(got, want, rtol=1e-10, atol=1e-12)
+
+
+def test_examples_are_stored_only_between_jobs(spark, monkeypatch):
+    df = spark.range(90).selectExpr("id", "array(id / 90D, 1D) AS features", "array(id / 45D) AS target")
+    net = Network("dense", (2,), [Layer("output", 1, activation="identity")], "mse", seed=1)
+    removed, weights = [], []
+    remove = training.remove_written
+    monkeypatch.setattr(training, "remove_written", lambda spark, path: (removed.append(path), remove(spark, path)))
+    for rounds_per_job in (training.ROUNDS_PER_JOB, 4):
+        monkeypatch.setattr(training, "ROUNDS_PER_JOB", rounds_per_job)
+        result = fit_averaged(df, net, Updater("sgd", 0.05), id_col="id", epochs=1, batch_size=3, workers=2, averaging_frequency=2)
+        weights.append(result.state.weights["0_W"])
+        assert any("/examples-" in path for path in removed) == (rounds_per_job == 4)
+        assert len(result.jobs) == (1 if rounds_per_job > 4 else -(-count_rounds(df, "id", 3, 2, 2) // 4))
+    np.testing.assert_array_equal(*weights)
