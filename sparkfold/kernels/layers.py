@@ -116,7 +116,7 @@ def maxpool_backward(dout: np.ndarray, idx: np.ndarray, x_shape, k: int) -> np.n
     ho, wo = dout.shape[2], dout.shape[3]
     dx = np.zeros((c, bsz, h, w), dtype=dout.dtype).transpose(1, 0, 2, 3)
     for pixel in range(k * k):
-        _shifted(dx, *divmod(pixel, k), k, ho, wo)[...] = dout * (idx == pixel)
+        np.multiply(dout, idx == pixel, out=_shifted(dx, *divmod(pixel, k), k, ho, wo))
     return dx
 
 

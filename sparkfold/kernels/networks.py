@@ -154,8 +154,7 @@ class Network:
             dz[np.arange(n), targets] -= 1.0
             return loss, dz / n
         diff = z - targets
-        loss = (diff**2).sum(axis=1).mean()
-        return loss, 2.0 * diff / n
+        return np.vdot(diff, diff) / n, diff * (2.0 / n)
 
     def _regularise(self, params, loss, grads):
         if self.l2:
@@ -164,12 +163,19 @@ class Network:
                     # Block by block: an embedding can be most of the memory that a worker has.
                     grads[name] = np.ascontiguousarray(grads[name])
                     for part, grad in L.blocks(w, grads[name]):
-                        loss += 0.5 * self.l2 * float((part * part).sum())
+                        loss += 0.5 * self.l2 * float(np.dot(part, part))
                         grad += self.l2 * part
         return loss, grads
 
+    def _pooled_activation(self, i: int) -> str | None:
+        """The activation that is left to pooling layer ``i``."""
+        return self.layers[i - 1].activation if i and self.layers[i - 1].kind == "conv" else None
+
     def _feed_forward(self, params, x):
-        """Returns output pre-activation and the cache for backward."""
+        """Returns output pre-activation and the cache for backward.
+
+        Activations never decrease, so a pooled layer is activated after its pooling, where fewer values are left.
+        """
         cache = []
         a = x
         if self.kind == "conv":
@@ -178,12 +184,14 @@ class Network:
         for i, layer in enumerate(self.layers):
             if layer.kind == "conv":
                 z, cols = L.conv2d(a, params[f"{i}_W"], params[f"{i}_b"], layer.stride or 1)
-                y = L.activate(layer.activation, z)
-                cache.append(("conv", a.shape, cols, z, y))
+                pooled = self.layers[i + 1].kind == "maxpool"
+                y = z if pooled else L.activate(layer.activation, z)
+                cache.append(("conv", a.shape, cols, None if pooled else z, y))
                 a = y
             elif layer.kind == "maxpool":
-                y, idx = L.maxpool(a, layer.kernel)
-                cache.append(("pool", a.shape, idx))
+                z, idx = L.maxpool(a, layer.kernel)
+                y = L.activate(self._pooled_activation(i), z)
+                cache.append(("pool", a.shape, idx, z, y))
                 a = y
             else:
                 flat_shape = a.shape
@@ -209,7 +217,7 @@ class Network:
             return self._lstm_loss_grad(params, inputs, targets)
         z, cache = self._feed_forward(params, inputs)
         loss, dz = self._output_loss(z, targets)
-        grads = {name: np.zeros_like(p) for name, p in params.items()}
+        grads = {}
         d = dz
         for i in range(len(self.layers) - 1, -1, -1):
             entry = cache[i]
@@ -224,13 +232,16 @@ class Network:
                 d = d.reshape(z.shape) * L.activate_grad(self.layers[i].activation, z, y)
                 grads[f"{i}_W"] = a2.T @ d
                 grads[f"{i}_b"] = d.sum(axis=0)
-                d = (d @ params[f"{i}_W"].T).reshape(shape)
+                if i:
+                    d = (d @ params[f"{i}_W"].T).reshape(shape)
             elif tag == "pool":
-                _, shape, idx = entry
-                d = L.maxpool_backward(d.reshape(idx.shape), idx, shape, self.layers[i].kernel)
+                _, shape, idx, z, y = entry
+                d = d.reshape(idx.shape) * L.activate_grad(self._pooled_activation(i), z, y)
+                d = L.maxpool_backward(d, idx, shape, self.layers[i].kernel)
             else:
                 _, shape, cols, z, y = entry
-                d = d.reshape(z.shape) * L.activate_grad(self.layers[i].activation, z, y)
+                if z is not None:
+                    d = d.reshape(z.shape) * L.activate_grad(self.layers[i].activation, z, y)
                 d, grads[f"{i}_W"], grads[f"{i}_b"] = L.conv2d_backward(
                     d, cols, shape, params[f"{i}_W"], self.layers[i].stride or 1, need_input=i > 0
                 )

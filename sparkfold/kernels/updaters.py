@@ -38,20 +38,22 @@ class Updater:
                 params[k] -= lr * g
         elif self.name == "adam":
             m, v = state["m"], state["v"]
-            c1 = 1.0 - self.beta1**step
-            c2 = 1.0 - self.beta2**step
+            # Corrections of both moments are moved into the rate and epsilon, so values are divided once.
+            unbiased = np.sqrt(1.0 - self.beta2**step)
+            lr, epsilon = lr * unbiased / (1.0 - self.beta1**step), self.epsilon * unbiased
             for k in grads:
                 for p, g, mean, square in blocks(params[k], grads[k], m[k], v[k]):
+                    change = g * (1.0 - self.beta1)
                     mean *= self.beta1
-                    mean += (1.0 - self.beta1) * g
+                    mean += change
+                    np.multiply(g, g, out=change)
+                    change *= 1.0 - self.beta2
                     square *= self.beta2
-                    square += (1.0 - self.beta2) * g * g
-                    root = square / c2
-                    np.sqrt(root, out=root)
-                    root += self.epsilon
-                    change = mean / c1
+                    square += change
+                    np.sqrt(square, out=change)
+                    change += epsilon
+                    np.divide(mean, change, out=change)
                     change *= lr
-                    change /= root
                     p -= change
         elif self.name == "nesterov":
             mu = 0.9 if self.momentum is None else self.momentum

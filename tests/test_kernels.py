@@ -5,7 +5,7 @@ import tracemalloc
 import numpy as np
 import pytest
 
-from sparkfold.kernels import networks
+from sparkfold.kernels import layers, networks
 from sparkfold.kernels.networks import Layer, Network
 from sparkfold.kernels.updaters import Updater
 
@@ -152,3 +152,11 @@ def test_small_networks_score_many_texts_at_once():
     lengths = np.full(2000, 50)
     assert len(networks.length_groups(lengths, lstm(2).pass_tokens)) == 1
     assert lstm(512).pass_tokens == networks.PASS_TOKENS
+
+
+def test_pooled_layers_are_activated_after_pooling(monkeypatch):
+    net = Network("conv", (12, 12, 1), [Layer("conv", 3, 5, 1, "relu"), Layer("maxpool", kernel=2), Layer("output", 2, activation="softmax")], "nll")
+    sizes, activate = [], layers.activate
+    monkeypatch.setattr(layers, "activate", lambda name, x: (sizes.append(x.size), activate(name, x))[1])
+    net.predict(net.init(), np.random.default_rng(3).normal(size=(2, 144)))
+    assert sizes == [2 * 3 * 4 * 4]
