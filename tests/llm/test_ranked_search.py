@@ -3,6 +3,9 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from sparkfold.llm import ranked_search
 
 SCHEMA = "doc_id long, text string, query_id string"
@@ -49,3 +52,27 @@ def test_documents_are_sent_once(spark):
     found = ranked_search.top_documents(docs, docs.withColumnRenamed("doc_id", "query_id"), k=3, shard_chars=500)
     assert "Generate" not in found._jdf.queryExecution().toString()
     assert found.where("rank = 1").count() == 200
+
+
+def test_even_parts_are_searched_where_they_are_read(spark):
+    even = spark.range(0, 400, 1, 4).selectExpr("id AS doc_id", "concat('word', id % 7, ' word', id % 5) AS text")
+    queries = even.where("doc_id < 20").withColumnRenamed("doc_id", "query_id")
+    # One part holds nearly all the text, so its documents are dealt out.
+    uneven = even.withColumn("text", F.when(F.col("doc_id") < 100, F.repeat(F.concat("text", F.lit(" ")), 50)).otherwise(F.col("text")))
+    for docs, moved in [(even, False), (uneven, True)]:
+        found = ranked_search.top_documents(docs, queries, k=3, shard_chars=500)
+        assert ("RepartitionByExpression" in found._jdf.queryExecution().toString()) == moved
+        rows = [(*r, "") for r in docs.collect()]
+        got = {(r.query_id, r.rank): r.doc_id for r in found.collect()}
+        for query in queries.collect():
+            scores = plain_scores(rows, query.text)
+            best = sorted(scores, key=lambda d: (-round(scores[d], 9), d))[:3]
+            assert [got[query.query_id, rank] for rank in (1, 2, 3)] == best
+
+
+def test_shards_stay_within_their_size():
+    texts = pa.array(["word " * 20, "", None, "word " * 30] * 50)
+    batch = pa.record_batch([pa.array(range(200)), texts], ["doc_id", "text"])
+    pieces = list(ranked_search._pieces(iter([batch, batch.slice(0, 0)]), 2000))
+    assert max(p.column("text").nbytes for p in pieces) < 2500
+    assert [i for p in pieces for i in p.column("doc_id").to_pylist()] == [i for i in range(200) if i % 4 in (0, 3)]
