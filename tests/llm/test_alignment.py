@@ -90,3 +90,26 @@ def test_empty_tables(spark):
         docs = spark.createDataFrame(rows, SCHEMA)
         aligned = alignment.align(docs, f"{folder}/{alignment.BYTE_FILE}", f"{folder}/{alignment.PIECE_FILE}")
         assert [tuple(r)[1:] for r in aligned.collect()] == [(0, 0, 0, 0, 0, 0, "")] * len(rows)
+
+
+def test_a_text_looks_each_word_up_once(tokenizers, monkeypatch):
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(f"{folder}/{alignment.BYTE_FILE}") as a, open(f"{folder}/{alignment.PIECE_FILE}", "rb") as b:
+        aligner = alignment.Aligner(a.read(), b.read())
+    asked = []
+
+    class Watched(type(aligner.index)):
+        def __getitem__(self, word):
+            asked.append(word)
+            return super().__getitem__(word)
+
+    aligner.index = Watched(getattr(aligner.index, "default_factory", None) or {})
+    texts = ["so it goes and so it went", "so it stays", ""]
+    pairs, counts = aligner.document_pairs(texts)
+    assert sorted(asked) == sorted([" so", " it", " goes", " and", " went", " so", " it", " stays"])
+    plain = Counter(p for t in texts for p in {(x, y) for a, b in plain_groups(t, tokenizers) for x in a for y in b})
+    assert {(p >> 32, p & 0xFFFFFFFF): n for p, n in zip(pairs.tolist(), counts.tolist())} == plain
+    # A full memory starts anew and gives the same results.
+    monkeypatch.setattr(alignment, "CACHE_WORDS", 3)
+    again = [aligner.document_pairs(texts) for _ in range(2)]
+    assert all(np.array_equal(p, pairs) and np.array_equal(n, counts) for p, n in again)
