@@ -128,5 +128,8 @@ def xavier(rng: np.random.Generator, fan_in: int, fan_out: int, shape) -> np.nda
 def blocks(*arrays: np.ndarray, values: int = 1 << 13):
     """Views of the same ``values`` neighbours in arrays of one shape: few enough to update them within the CPU's cache."""
     flat = [a.reshape(-1) for a in arrays]
+    if flat[0].size <= values:
+        yield flat
+        return
     for start in range(0, flat[0].size, values):
         yield tuple(a[start : start + values] for a in flat)

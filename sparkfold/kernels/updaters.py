@@ -6,6 +6,7 @@ slots are what workers send for averaging alongside the weights.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,7 +40,7 @@ class Updater:
         elif self.name == "adam":
             m, v = state["m"], state["v"]
             # Corrections of both moments are moved into the rate and epsilon, so values are divided once.
-            unbiased = np.sqrt(1.0 - self.beta2**step)
+            unbiased = math.sqrt(1.0 - self.beta2**step)
             lr, epsilon = lr * unbiased / (1.0 - self.beta1**step), self.epsilon * unbiased
             for k in grads:
                 for p, g, mean, square in blocks(params[k], grads[k], m[k], v[k]):

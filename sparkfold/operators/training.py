@@ -36,6 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.arrays import is_finite
+from ..kernels.dense import DenseGradients
 from ..kernels.networks import Network, length_groups
 from ..kernels.updaters import Updater
 from ..session import job_folder, ship_package
@@ -88,7 +89,7 @@ def prepare_inputs(net: Network, pdf: pd.DataFrame):
 def _lists(table: pa.Table, column: str) -> tuple[np.ndarray, np.ndarray]:
     """Offsets and values of a column of lists."""
     lists = table.column(column).combine_chunks()
-    return lists.offsets.to_numpy(), lists.values.to_numpy(zero_copy_only=False)
+    return lists.offsets.to_pylist(), lists.values.to_numpy(zero_copy_only=False)
 
 
 def _minibatches(net: Network, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -104,6 +105,7 @@ def _minibatches(net: Network, batches: Iterator[pa.RecordBatch]) -> Iterator[tu
             continue
         rounds, workers, steps = (table.column(c).to_numpy() for c in ("round", "worker", "step"))
         starts = np.flatnonzero((np.diff(workers) != 0) | (np.diff(steps) != 0)) + 1
+        rounds, workers, steps = rounds.tolist(), workers.tolist(), steps.tolist()
         ends = [*starts.tolist(), table.num_rows]
         if batch is not None:
             # The last minibatch may go on in the next batch of rows.
@@ -117,16 +119,17 @@ def _minibatches(net: Network, batches: Iterator[pa.RecordBatch]) -> Iterator[tu
             targets = table.column("label_id").to_numpy().astype(np.int64)
         else:
             target_at, target_values = _lists(table, "target")
+            target_values = target_values.astype(np.float64, copy=False)
         for a, b in zip([0, *ends], ends):
             if net.kind == "lstm":
                 inputs = pad_ids([values[at[i] : at[i + 1]] for i in range(a, b)])
             else:
-                inputs = values[at[a] : at[b]].reshape(b - a, -1).astype(np.float64)
+                inputs = values[at[a] : at[b]].reshape(b - a, -1).astype(np.float64, copy=False)
             if net.classifier:
                 target = targets[a:b]
             else:
-                target = target_values[target_at[a] : target_at[b]].reshape(b - a, -1).astype(np.float64)
-            yield (int(rounds[a]), int(workers[a])), int(steps[a]), inputs, target
+                target = target_values[target_at[a] : target_at[b]].reshape(b - a, -1)
+            yield (rounds[a], workers[a]), steps[a], inputs, target
 
 
 # --- one worker's part of a job -----------------------------------------------------------
@@ -141,6 +144,7 @@ class FlatModel:
         self.weights = {name: self.values[a:b].reshape(shapes[name]) for name, a, b in zip(shapes, ends, ends[1:])}
         self.flat = {"": self.values[:n]}
         self.slots = {slot: {"": self.values[n * k : n * (k + 1)]} for k, slot in enumerate(slots, 1)}
+        self.dense: DenseGradients | None = None
 
     def restart_optimizer(self) -> None:
         self.values[self.flat[""].size :] = 0.0
@@ -149,9 +153,13 @@ class FlatModel:
         return FlatModel(self.shapes, tuple(self.slots), self.values.copy())
 
     def train(self, net: Network, updater: Updater, rate: float, inputs, targets) -> float:
-        loss, grads = net.loss_grad(self.weights, inputs, targets)
         # Updates work value by value, so all tensors are updated as one.
-        together = {"": np.concatenate([grads[name].reshape(-1) for name in self.shapes])}
+        if net.kind == "dense":
+            self.dense = self.dense or DenseGradients(net, self.flat[""])
+            loss, together = self.dense(inputs, targets), {"": self.dense.grads}
+        else:
+            loss, grads = net.loss_grad(self.weights, inputs, targets)
+            together = {"": np.concatenate([grads[name].reshape(-1) for name in self.shapes])}
         self.values[-1] = updater.apply(self.flat, together, self.slots, int(self.values[-1]), rate)
         return float(loss)
 
@@ -249,19 +257,22 @@ def _worker_task(
         mean = FlatModel.of(state, net.shapes, updater.slots)
         del state
         minibatches = _minibatches(net, itertools.chain(first, batches))
-        ahead, losses = next(minibatches, None), []
+        ahead, losses, own = next(minibatches, None), [], None
         for rnd in rounds:
             if not keep_state:
                 mean.restart_optimizer()
             for worker in own_workers:
-                own, seen = None, 0
+                seen = 0
                 while ahead is not None and ahead[0] == (rnd, worker):
                     _, step, inputs, targets = ahead
-                    own = own or mean.copy()
+                    if own is None:
+                        own = mean.copy()
+                    elif not seen:
+                        own.values[:] = mean.values
                     losses.append((rnd, worker, step, len(targets), own.train(net, updater, rate, inputs, targets)))
                     seen += len(targets)
                     ahead = next(minibatches, None)
-                copies.put(rnd, worker, seen, own)
+                copies.put(rnd, worker, seen, own if seen else None)
             copies.average(rnd, mean)
             if keep_rounds and tasks.partitionId() == 0:
                 yield from state_batches(mean.state(keep_state), rnd)

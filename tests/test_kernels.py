@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from sparkfold.kernels import layers, networks
+from sparkfold.kernels.dense import DenseGradients
 from sparkfold.kernels.networks import Layer, Network
 from sparkfold.kernels.updaters import Updater
 
@@ -38,6 +39,24 @@ def test_dense_regression_gradients():
     _check(net, x, y)
 
 
+@pytest.mark.parametrize("activation, outputs", [("relu", "identity"), ("tanh", "softmax")])
+def test_dense_gradients_in_one_array_equal_those_of_single_tensors(activation, outputs):
+    net = Network("dense", (8,), [Layer("dense", 5, activation=activation), Layer("dense", 4, activation="sigmoid"),
+                                  Layer("output", 2, activation=outputs)], "mse", l2=0.01, seed=3)
+    rng = np.random.default_rng(6)
+    params = {name: rng.normal(size=shape) for name, shape in net.shapes.items()}
+    flat = np.concatenate([params[name].reshape(-1) for name in net.shapes])
+    gradients = DenseGradients(net, flat)
+    kept = gradients.grads
+    for examples in (1, 1, 7, 1):
+        x = rng.normal(size=(examples, 8))
+        y = rng.integers(0, 2, examples) if net.classifier else rng.normal(size=(examples, 2))
+        loss, grads = net.loss_grad(params, x, y)
+        assert gradients(x, y) == pytest.approx(loss, rel=1e-12)
+        assert gradients.grads is kept
+        np.testing.assert_allclose(kept, np.concatenate([grads[name].reshape(-1) for name in net.shapes]), atol=1e-12)
+
+
 def test_conv_classifier_gradients():
     layers = [
         Layer("conv", 3, 3, 1, "relu"),
