@@ -179,3 +179,16 @@ def test_pooled_layers_are_activated_after_pooling(monkeypatch):
     monkeypatch.setattr(layers, "activate", lambda name, x: (sizes.append(x.size), activate(name, x))[1])
     net.predict(net.init(), np.random.default_rng(3).normal(size=(2, 144)))
     assert sizes == [2 * 3 * 4 * 4]
+
+
+def test_pixels_of_all_images_are_neighbours_and_the_first_largest_wins():
+    rng = np.random.default_rng(8)
+    x, w = rng.normal(size=(3, 2, 9, 9)), rng.normal(size=(4, 2, 3, 3))
+    out, _ = layers.conv2d(x, w, np.zeros(4), 1)
+    assert out.strides[0] == out.itemsize
+    np.testing.assert_allclose(out[1, 2, 3, 4], (x[1, :, 3:6, 4:7] * w[2]).sum())
+    x = rng.integers(0, 3, (3, 2, 7, 7)).astype(float)
+    pooled, winners = layers.maxpool(x, 3)
+    windows = x[:, :, :6, :6].reshape(3, 2, 2, 3, 2, 3).transpose(0, 1, 2, 4, 3, 5).reshape(3, 2, 2, 2, 9)
+    np.testing.assert_array_equal(pooled, windows.max(axis=-1))
+    np.testing.assert_array_equal(winners, windows.argmax(axis=-1))
