@@ -192,3 +192,13 @@ def test_pixels_of_all_images_are_neighbours_and_the_first_largest_wins():
     windows = x[:, :, :6, :6].reshape(3, 2, 2, 3, 2, 3).transpose(0, 1, 2, 4, 3, 5).reshape(3, 2, 2, 2, 9)
     np.testing.assert_array_equal(pooled, windows.max(axis=-1))
     np.testing.assert_array_equal(winners, windows.argmax(axis=-1))
+
+
+def test_training_runs_no_padding(monkeypatch):
+    layout = [Layer("embedding", 4), Layer("lstm", 5, activation="softsign"), Layer("output", 3, activation="softmax")]
+    net = Network("lstm", (None,), layout, "mcxent", seed=7, n_vocab=9)
+    lengths, run, tokens = np.array([3, 40, 7, 7]), Network._lstm_steps, []
+    mask = (np.arange(40)[None, :] < lengths[:, None]).astype(float)
+    monkeypatch.setattr(Network, "_lstm_steps", lambda self, params, ids, *rest: (tokens.append(ids.size), run(self, params, ids, *rest))[1])
+    net.loss_grad(net.init(), (mask.astype(int), mask), np.array([0, 1, 2, 0]))
+    assert sum(tokens) == lengths.sum()
